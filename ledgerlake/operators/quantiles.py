@@ -31,14 +31,14 @@ def _at_rank(rank: F.Column) -> F.Column:
     return F.min(F.when(F.col("_cum") > rank, F.col("_v")))
 
 
-def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
-                    extra: dict[str, F.Column] | None = None) -> DataFrame:
-    """One row per group: ``n`` and one interpolated quantile per name in ``probs``.
+def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """One row per group: ``n`` and one interpolated quantile per name in ``probs``."""
+    return quantiles_of_histogram(value_histogram(df, groups, value), groups, probs)
 
-    ``extra`` adds aggregates over the ranked histogram (columns ``_v``,
-    ``_c``, ``_cum``, ``_n``), e.g. a minimum or a count of outliers.
-    """
-    ranked = _ranked(value_histogram(df, groups, value), groups)
+
+def quantiles_of_histogram(hist: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles from a (groups, ``_v``, ``_c``) histogram of distinct values."""
+    ranked = _ranked(hist, groups)
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = (F.col("_n") - 1) * F.lit(p)
@@ -46,14 +46,11 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
         aggs.append(_at_rank(lo).alias(f"_{name}_lo"))
         aggs.append(_at_rank(F.least(lo + 1, F.col("_n") - 1)).alias(f"_{name}_hi"))
         aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
-    for name, expr in (extra or {}).items():
-        aggs.append(expr.alias(name))
     out = ranked.groupBy(*groups).agg(*aggs)
     cols = [F.col(g) for g in groups] + [F.col("n")]
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
         cols.append(F.when(frac == 0, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    cols += [F.col(name) for name in (extra or {})]
     return out.select(*cols)
 
 

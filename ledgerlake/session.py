@@ -76,3 +76,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def run_timestamp() -> _dt.datetime:
     """One audit timestamp for all tables written by a run (naive UTC)."""
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def ship_by_value(*modules) -> None:
+    """Send these modules' functions to Python workers by value.
+
+    Functions used inside ``applyInPandas`` or ``mapInPandas`` then run on
+    executors that do not have this package installed.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)

@@ -72,18 +72,31 @@ def assert_same_rows(spark_df, sql: str, folder: str, ignore: tuple[str, ...] =
     assert_rows_match([tuple(r) for r in spark_df.collect()], ref, names, ignore, rel)
 
 
+def _split(row):
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
 def assert_rows_match(got_rows, want_rows, names, ignore=("created_date",), rel: float = 1e-9):
+    """Multiset equality: floats within ``rel``, everything else exactly."""
     skip = {i for i, n in enumerate(names) if n in ignore}
-    got = sorted(multiset(got_rows, 6, skip).elements(), key=_key)
-    want = sorted(multiset(want_rows, 6, skip).elements(), key=_key)
-    exact_got = sorted(multiset(got_rows, 17, skip).elements(), key=_key)
-    exact_want = sorted(multiset(want_rows, 17, skip).elements(), key=_key)
+    got = [_split(r) for r in multiset(got_rows, 17, skip).elements()]
+    want = [_split(r) for r in multiset(want_rows, 17, skip).elements()]
     if len(got) != len(want):
         raise AssertionError(f"{len(got)} rows, expected {len(want)}")
-    if got != want:
-        extra = list((Counter(got) - Counter(want)).items())[:5]
-        missing = list((Counter(want) - Counter(got)).items())[:5]
-        raise AssertionError(f"rows differ\nextra: {extra}\nmissing: {missing}")
-    for g, w in zip(exact_got, exact_want):
-        if not _close(g, w, rel):
-            raise AssertionError(f"values differ: {g} != {w}")
+    by_key: dict = {}
+    for exact, floats in want:
+        by_key.setdefault(exact, []).append(floats)
+    mine: dict = {}
+    for exact, floats in got:
+        mine.setdefault(exact, []).append(floats)
+    extra = [k for k in mine if k not in by_key or len(mine[k]) != len(by_key[k])]
+    if extra:
+        missing = [k for k in by_key if k not in mine or len(mine[k]) != len(by_key[k])]
+        raise AssertionError(f"rows differ\nextra: {extra[:5]}\nmissing: {missing[:5]}")
+    for k, floats in mine.items():
+        order = lambda t: tuple((math.isnan(x), x if not math.isnan(x) else 0) for x in t)
+        for g, w in zip(sorted(floats, key=order), sorted(by_key[k], key=order)):
+            if not _close(g, w, rel):
+                raise AssertionError(f"values differ for {k}: {g} != {w}")
