@@ -61,3 +61,18 @@ SALES_SUMMARY = T.StructType([
 ])
 
 STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "dim_invoice", "fact_sales"]
+
+# Columns of every table the lake writes, in table order.
+TABLE_COLUMNS = {
+    "silver": SILVER_COLUMNS,
+    "sales_summary": ["Country", "Month", "TotalOrders", "Revenue", "AverageOrderValue"],
+    "customer_metrics": ["CustomerID", "Country", "PurchaseFrequency", "TotalSpend", "AvgOrderValue",
+                         "LastPurchaseDate"],
+    "dim_customer": ["CustomerID", "Country", "created_date"],
+    "dim_product": ["stock_code", "description", "unit_price", "created_date"],
+    "dim_date": ["full_date", "date_id", "day_of_week", "day_name", "day_of_month", "day_of_year", "week_of_year",
+                 "month", "month_name", "quarter", "year", "created_date"],
+    "dim_invoice": ["invoice_id", "invoice_type", "created_date"],
+    "fact_sales": ["invoice_id", "customer_id", "stock_code", "date_id", "quantity", "unit_price", "total_amount",
+                   "created_date"],
+}
