@@ -17,7 +17,6 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -54,7 +53,7 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
 
 def csv_write(df: DataFrame, path: str) -> None:
     """Writes CSV files with a header into ``path``, replacing its content."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
