@@ -1,8 +1,9 @@
 """Parquet layers and CSV files.
 
 CSV options are chosen so that a write followed by a read gives back every
-value: nulls stay distinct from empty text, spaces are not trimmed, quotes are
-doubled, records may span lines, and timestamps keep their microseconds.
+value: nulls (written as \\N) stay distinct from empty text (written as ""),
+spaces are not trimmed, quotes are doubled, records may span lines, and
+timestamps keep their microseconds.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql.types import StructType
 
 # Text form of timestamps in CSV, with microseconds and the UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Text of a null field.  With an empty null text Spark would read empty text
+# back as null, so nulls are written as the customary \N and empty text as "".
+NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "nanValue": "NaN",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
