@@ -94,7 +94,7 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _rows_per_column(one, columns, ["d"], "column_name, distinct_values")
 
 
-def approx_distinct_counts(df: DataFrame, columns: list[str], relative_sd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(df: DataFrame, columns: list[str], relative_sd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimates of the distinct non-null values per column."""
     one = df.agg(*[F.approx_count_distinct(c, relative_sd).cast("double").alias(f"d_{i}")
                    for i, c in enumerate(columns)])

@@ -117,7 +117,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             xa, xb = F.when(both, vals[a]), F.when(both, vals[b])
             cov, sa, sb = F.covar_samp(xa, xb), F.stddev_samp(xa), F.stddev_samp(xb)
             r = F.try_divide(cov, sa * sb)
-            r = F.when(sa * sb > 0, F.lit(1.0)) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+            clamped = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))
+            r = F.when(sa * sb > 0, F.lit(1.0) if i == j else clamped)
             aggs.append(r.alias(f"r_{i}_{j}"))
             pairs.append((a, b, f"r_{i}_{j}"))
             if i != j:

@@ -44,9 +44,10 @@ def hourly_revenue(spark: SparkSession, landing: str, out: str, checkpoint: str,
     """Hourly sales windows on invoice time, closed once the watermark passes.
 
     Sales lines are those with a readable invoice time and positive quantity
-    and price.  A line whose invoice time is older than the watermark (the
-    latest invoice time seen minus ``lateness``) is dropped; each window is
-    written once, when it closes.
+    and price.  The watermark is the latest invoice time seen in earlier
+    batches minus ``lateness``; a window closes (is written once and its state
+    dropped) in the first batch that runs with the watermark past its end, and
+    lines that land for a closed window are dropped.
     """
     lines = landing_stream(spark, landing, max_files_per_trigger)
     sales = (lines.select(parse_invoice_time("InvoiceDate").alias("InvoiceTime"), "Quantity", "UnitPrice")
