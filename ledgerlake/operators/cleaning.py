@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.dates import parse_invoice_time
-from ledgerlake.functions.ordering import Order, asc, desc, first_per_key
+from ledgerlake.functions.ordering import Order, asc, desc, first_per_key, sort_fields
 from ledgerlake.schemas import SILVER_COLUMNS
 
 REQUIRED_KEYS = ["InvoiceNo", "StockCode", "CustomerID"]
@@ -158,7 +158,6 @@ def _stack(one_row: DataFrame, stages: list[str]) -> DataFrame:
 
 
 def _survivor_fields(df: DataFrame):
-    from ledgerlake.functions.ordering import sort_fields
     fields = sort_fields(df, SURVIVOR_ORDER)
     return fields + [F.col("Quantity").alias("q"), F.col("UnitPrice").alias("p")]
 

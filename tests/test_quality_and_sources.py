@@ -59,6 +59,7 @@ def test_parquet_overwrite_replaces_whole_folder(spark, tmp_path):
 
 
 def _tiny_workbook() -> bytes:
+    """A one-line workbook; the invoice, product and customer are made up for the test."""
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     sheet = (f'<worksheet {ns}><sheetData>'

@@ -1,12 +1,10 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.shapiro import shapiro_wilk
 from ledgerlake.operators import imputation, profiling, statistics
-from ledgerlake.operators.cleaning import with_occurrence
 from ledgerlake.plans.exploration import sheet_rows
 from ledgerlake.schemas import SHEET_NUMERIC_COLUMNS, SHEET_TEXT_COLUMNS
 
