@@ -144,7 +144,7 @@ def stored_as_of(spark: SparkSession, root: str, day: str | None = None) -> Data
     if through is not None and through <= day:
         base = spark.read.parquet(f"{root}/slot={progress['slot']}")
         more = _deltas(spark, root, through, day)
-        return _reduce(base if more is None else base.unionByName(more)) if more is not None else base
+        return base if more is None else _reduce(base.unionByName(more))
     return _reduce(_deltas(spark, root, None, day))
 
 
