@@ -1,17 +1,19 @@
-"""Deterministic "first row per key" without a window.
+"""Deterministic "first row per key".
 
 ``first_per_key`` keeps, for every key, the row that sorts first under an
-explicit order.  It is an aggregation of ``min(struct(sort fields, row))``, so
-Spark combines rows map-side before the shuffle: a key that holds a third of
-all rows still sends only one row per map task, where a ``row_number`` window
-would sort the whole key in one task.
+explicit order.  It is ``row_number() == 1`` over a window per key, which
+Spark plans with a partial ``WindowGroupLimit`` before the shuffle: each map
+task forwards at most one row per key, so a key holding a third of all rows
+still moves one row per task, and the final window ranks only those rows.
+The remaining columns end the order, so even rows tied on every sort field
+resolve the same way on every run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 
@@ -59,13 +61,26 @@ def sort_fields(df: DataFrame, order: list[Order]) -> list[Column]:
     return fields
 
 
+def window_order(df: DataFrame, order: list[Order]) -> list[Column]:
+    """Window sort expressions of ``order``: nulls last, NaN first when descending."""
+    return [F.col(o.column).desc_nulls_last() if o.descending else F.col(o.column).asc_nulls_last() for o in order]
+
+
 def first_per_key(df: DataFrame, keys: list[str], order: list[Order], tie_break: list[str] | None = None) -> DataFrame:
     """One row per distinct ``keys`` value: the first under ``order``.
 
     Null keys form groups of their own.  ``tie_break`` columns are appended to
     the order (ascending, nulls last) and dropped from the result.
     """
+    named = {o.column for o in order} | set(keys)
     full_order = list(order) + [asc(c) for c in (tie_break or [])]
-    payload = [c for c in df.columns if c not in (tie_break or [])]
-    best = F.min(F.struct(*sort_fields(df, full_order), F.struct(*payload).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select("_best._row.*")
+    full_order += [asc(c) for c in df.columns if c not in named and c not in (tie_break or [])
+                   and _orderable(df.schema[c].dataType)]
+    w = Window.partitionBy(*keys).orderBy(*window_order(df, full_order))
+    ranked = df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1)
+    return ranked.drop("_first", *(tie_break or []))
+
+
+def _orderable(dtype: T.DataType) -> bool:
+    """Whether Spark can sort by a column of this type."""
+    return not isinstance(dtype, (T.MapType, T.VariantType))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.dates import parse_invoice_time
-from ledgerlake.functions.ordering import Order, asc, desc, first_per_key, sort_fields
+from ledgerlake.functions.ordering import Order, asc, desc, first_per_key
 from ledgerlake.schemas import SILVER_COLUMNS
 
 REQUIRED_KEYS = ["InvoiceNo", "StockCode", "CustomerID"]
@@ -132,23 +132,24 @@ def silver_rejects(raw: DataFrame, occurrence: str = "_occurrence") -> DataFrame
 def cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows per cleaning stage: raw, kept, and each reason for a drop.
 
-    One aggregation over the survivors per key gives every count; no row needs
-    an identity because only the numbers of rows are reported.
+    The survivors per key give every count (duplicates are keyed rows minus
+    keys); no row needs an identity because only numbers of rows are reported.
     """
     has_keys = F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
-    totals = raw.agg(F.count(F.lit(1)).alias("raw"), F.count_if(~has_keys).alias("missing_key"))
-    per_key = (fill_defaults(raw.where(has_keys))
-               .groupBy(*LINE_KEY)
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.min(F.struct(*_survivor_fields(raw))).alias("best")))
-    keyed = per_key.agg(
-        F.sum(F.col("n") - 1).alias("duplicate_key"),
-        F.count_if(~(F.col("best.q") > 0)).alias("non_positive_quantity"),
-        F.count_if((F.col("best.q") > 0) & ~(F.col("best.p") > 0)).alias("non_positive_price"),
-        F.count_if((F.col("best.q") > 0) & (F.col("best.p") > 0)).alias("kept"),
-    )
-    return _stack(totals, ["raw", "missing_key"]).unionByName(
-        _stack(keyed, ["kept", "duplicate_key", "non_positive_quantity", "non_positive_price"]))
+    business = raw.select(*[c for c in raw.columns if c in SILVER_COLUMNS])
+    totals = business.agg(F.count(F.lit(1)).alias("raw"), F.count_if(~has_keys).alias("missing_key"),
+                          F.count_if(has_keys).alias("_keyed"))
+    survivors = first_per_key(fill_defaults(business.where(has_keys)), LINE_KEY, SURVIVOR_ORDER)
+    keyed = survivors.agg(
+        F.count(F.lit(1)).alias("_keys"),
+        F.count_if(~(F.col("Quantity") > 0)).alias("non_positive_quantity"),
+        F.count_if((F.col("Quantity") > 0) & ~(F.col("UnitPrice") > 0)).alias("non_positive_price"),
+        F.count_if((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)).alias("kept"))
+    dup = totals.select((F.col("_keyed")).alias("_keyed")).unionByName(
+        keyed.select((-F.col("_keys")).alias("_keyed"))).agg(F.sum("_keyed").alias("duplicate_key"))
+    return (_stack(totals, ["raw", "missing_key"])
+            .unionByName(_stack(keyed, ["kept", "non_positive_quantity", "non_positive_price"]))
+            .unionByName(_stack(dup, ["duplicate_key"])))
 
 
 def _stack(one_row: DataFrame, stages: list[str]) -> DataFrame:
@@ -157,11 +158,6 @@ def _stack(one_row: DataFrame, stages: list[str]) -> DataFrame:
     return one_row.selectExpr(f"stack({len(stages)}, {pairs}) as (stage, rows)")
 
 
-def _survivor_fields(df: DataFrame):
-    fields = sort_fields(df, SURVIVOR_ORDER)
-    return fields + [F.col("Quantity").alias("q"), F.col("UnitPrice").alias("p")]
-
-
 # Reference SQL (DuckDB dialect) over a view ``invoice_lines``, used by the
 # tests to check the operators above.
 
