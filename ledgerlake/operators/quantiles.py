@@ -2,16 +2,24 @@
 
 Exact quantiles use the linear interpolation of pandas and NumPy: the value at
 0-based position (n - 1) * p of the ascending values, interpolated between the
-two neighbouring values.  The values are first reduced to a histogram of
-distinct values with their counts (combined map-side), and cumulative counts
-over that histogram locate each position, so repeated values cost nothing and
-no group's raw rows are ever gathered in one place.
+two neighbouring values.
+
+The values are first reduced to a histogram of distinct values with their
+counts (combined map-side).  Positions are then found by distributed
+selection: the histogram is range-partitioned on (group, value) and frozen by
+a checkpoint, so each partition is a fixed slice of the global order; the
+count of every (partition, group) chunk gives each chunk's offset, and
+running counts inside a chunk (never larger than one partition) give every
+value's global rank.  A group with a huge number of distinct values is thus
+spread over many tasks instead of being ranked by one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlake.session import ensure_checkpoint_dir
+
 
 def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """(groups, value, count) of the non-null, non-NaN values, as double."""
@@ -21,9 +29,26 @@ def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
 
 
 def _ranked(hist: DataFrame, groups: list[str]) -> DataFrame:
-    running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*groups)
-    return hist.select("*", F.sum("_c").over(running).alias("_cum"), F.sum("_c").over(whole).alias("_n"))
+    """The histogram with each value's cumulative count ``_cum`` and group size ``_n``."""
+    spark = hist.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (hist.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], F.col("_v"))
+               .sortWithinPartitions(*groups, "_v"))
+    located = ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    inside = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding,
+                                                                           Window.currentRow)
+    local = located.withColumn("_lcum", F.sum("_c").over(inside))
+    chunks = located.groupBy("_pid", *groups).agg(F.sum("_c").alias("_cn"))
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_o_{g}") for g in groups],
+                            F.coalesce(F.sum("_cn").over(earlier), F.lit(0)).alias("_before"),
+                            F.sum("_cn").over(Window.partitionBy(*groups)).alias("_n"))
+    cond = F.col("_pid") == F.col("_opid")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*groups, "_v", "_c", (F.col("_before") + F.col("_lcum")).alias("_cum"), "_n")
 
 
 def _at_rank(rank: F.Column) -> F.Column:

@@ -124,3 +124,17 @@ def test_approximations_stay_within_their_bounds(spark, small_dir):
             assert (vals < v).sum() < p * n + 0.01 * n and (vals <= v).sum() >= p * n - 0.01 * n
     filled = imputation.impute_median_approx(rows, SHEET_NUMERIC_COLUMNS)
     assert filled.where(F.col("Quantity").isNull()).count() == 0
+
+
+def test_exact_quantiles_of_a_group_spread_over_partitions(spark):
+    from ledgerlake.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(2)
+    hot = [("hot", float(v)) for v in np.round(rng.normal(50, 20, 20000), 3)]
+    small = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), (None, 4.0), (None, 4.0)]
+    df = spark.createDataFrame(hot + small, "g string, x double").repartition(6)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", {"p25": 0.25, "p50": 0.5, "p75": 0.75}).collect()}
+    xs = np.array([v for _, v in hot])
+    for name, p in (("p25", 25), ("p50", 50), ("p75", 75)):
+        assert math.isclose(got["hot"][name], float(np.percentile(xs, p)), rel_tol=1e-12)
+    assert (got["a"]["p25"], got["a"]["p50"], got["a"]["p75"]) == (1.75, 2.5, 4.75)
+    assert got[None]["n"] == 2 and got[None]["p50"] == 4.0
