@@ -165,3 +165,23 @@ def late_arrivals_job(spark, tables_dir):
 
 def returns_by_country_month_job(spark, tables_dir):
     return reports.returns_by_country_month(_raw(spark, tables_dir))
+
+
+# Customer and product behaviour.
+
+def cohort_retention_job(spark, tables_dir):
+    """Monthly cohorts of first purchase and their activity in later months."""
+    from ledgerlake.operators.customers import cohort_retention
+    return cohort_retention(silver_of(spark, tables_dir))
+
+
+def rfm_scores_job(spark, tables_dir):
+    """Recency, frequency and monetary scores per customer-country pair."""
+    from ledgerlake.operators.customers import rfm_scores
+    return rfm_scores(silver_of(spark, tables_dir))
+
+
+def product_return_rate_job(spark, tables_dir):
+    """Returned over sold units per stock code, from raw lines."""
+    from ledgerlake.operators.customers import product_return_rate
+    return product_return_rate(_raw(spark, tables_dir))

@@ -3,7 +3,7 @@
 import pytest
 
 from comparison import assert_same_rows
-from ledgerlake.operators import cleaning, marts, profiling_sql as P, reports, star
+from ledgerlake.operators import cleaning, customers as C, marts, profiling_sql as P, reports, star
 from ledgerlake.plans import exploration as X, lake as L, reporting as R, verification as V, verification_sql as VS
 
 CASES = [
@@ -39,12 +39,14 @@ CASES = [
     (V.publish_tables_job, VS.PUBLISH_TABLES_SQL), (V.publish_view_job, VS.PUBLISH_VIEW_SQL),
     (V.marts_publish_job, VS.MARTS_PUBLISH_SQL), (V.csv_export_job, VS.CSV_EXPORT_SQL),
     (V.parquet_overwrite_job, VS.PARQUET_OVERWRITE_SQL),
+    (R.cohort_retention_job, C.COHORT_RETENTION_SQL), (R.rfm_scores_job, C.RFM_SCORES_SQL),
+    (R.product_return_rate_job, C.PRODUCT_RETURN_RATE_SQL),
 ]
 ODD_CASES = {R.dedup_by_key_job, L.silver_clean_job, L.silver_rejects_job, R.cleaning_funnel_job,
              R.sales_summary_job, R.customer_metrics_job, R.daily_sales_job, R.price_outliers_job,
              X.duplicate_rows_job, X.duplicate_values_job, X.describe_numeric_job, X.histogram_auto_job,
              X.box_stats_job, X.correlation_matrix_job, X.impute_mode_job, R.late_arrivals_job,
-             R.returns_by_country_month_job}
+             R.returns_by_country_month_job, R.rfm_scores_job, R.cohort_retention_job}
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[j.__name__ for j, _ in CASES])
