@@ -9,9 +9,11 @@ remembered either way.
 Each micro-batch is handled in ``foreachBatch``: the batch is reduced to one
 line per key (combined map-side), keys already remembered are removed with an
 anti-join, and the new keys and silver rows are written to folders named by
-the batch id.  A batch replayed after a failure reads only the keys of earlier
-batches and overwrites its own folders, so it writes the same rows again and
-never twice.
+the batch id.  Every ``snapshot_every`` batches the remembered keys are
+compacted into one snapshot, so a batch reads the latest snapshot plus the
+few key folders after it rather than one folder per earlier batch.  A batch
+replayed after a failure reads only keys of earlier batches and overwrites
+its own folders, so it writes the same rows again and never twice.
 
 The monthly country mart is kept current in the same batch: only the
 (Country, Month) groups touched by the batch's new rows are recomputed from
@@ -43,23 +45,39 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
 class SilverStream:
     """Folders of one streaming silver job below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, with_mart: bool):
+    def __init__(self, spark: SparkSession, root: str, with_mart: bool, snapshot_every: int = 20):
         self.spark = spark
         self.keys = f"{root}/state/keys"
+        self.snapshots = f"{root}/state/snapshots"
+        self.snapshot_every = snapshot_every
         self.silver = f"{root}/silver"
         self.mart = f"{root}/sales_summary"
         self.with_mart = with_mart
 
-    def _earlier(self, folder: str, batch_id: int) -> DataFrame | None:
-        done = [b for b in committed_batches(self.spark, folder) if b < batch_id]
-        if not done:
+    def _remembered(self, batch_id: int) -> DataFrame | None:
+        """Keys of all batches before ``batch_id``: a snapshot plus later key folders."""
+        snaps = [b for b in committed_batches(self.spark, self.snapshots, "through=") if b < batch_id]
+        base = snaps[-1] if snaps else -1
+        parts = []
+        if snaps:
+            parts.append(self.spark.read.parquet(f"{self.snapshots}/through={base}"))
+        later = [b for b in committed_batches(self.spark, self.keys) if base < b < batch_id]
+        if later:
+            parts.append(self.spark.read.parquet(self.keys)
+                         .where((F.col("batch_id") > base) & (F.col("batch_id") < batch_id)).drop("batch_id"))
+        if not parts:
             return None
-        return self.spark.read.parquet(folder).where(F.col("batch_id") < batch_id).drop("batch_id")
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _snapshot(self, batch_id: int) -> None:
+        keys = self._remembered(batch_id + 1)
+        if keys is not None:
+            keys.write.mode("overwrite").parquet(f"{self.snapshots}/through={batch_id}")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = fill_defaults(drop_null_keys(batch))
         first = first_per_key(lines, LINE_KEY, ARRIVAL_ORDER)
-        seen = self._earlier(self.keys, batch_id)
+        seen = self._remembered(batch_id)
         new = first if seen is None else first.join(seen, LINE_KEY, "left_anti")
         new = new.persist()
         try:
@@ -69,6 +87,8 @@ class SilverStream:
             rows.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(f"{self.silver}/batch_id={batch_id}")
         finally:
             new.unpersist()
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            self._snapshot(batch_id)
         if self.with_mart:
             self._update_mart(batch_id)
 
@@ -95,9 +115,9 @@ class SilverStream:
 
 
 def silver_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, with_mart: bool = False,
-                  max_files_per_trigger: int | None = None) -> SilverStream:
+                  max_files_per_trigger: int | None = None, snapshot_every: int = 20) -> SilverStream:
     """Runs the streaming silver job until no landed file is left."""
-    job = SilverStream(spark, root, with_mart)
+    job = SilverStream(spark, root, with_mart, snapshot_every)
     query = (landing_stream(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(job.process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

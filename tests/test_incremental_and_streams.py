@@ -53,11 +53,11 @@ def test_streams_resume_without_loss_or_repeats(spark, small_dir, tmp_path):
     job_root, ckpt = str(tmp_path / "silver"), str(tmp_path / "ckpt")
     _land(spark, raw, landing, months[:10])
     bronze.bronze_stream(spark, glob, str(tmp_path / "bronze"), str(tmp_path / "bckpt"), 3)
-    silver.silver_stream(spark, glob, job_root, ckpt, True, 3)
+    silver.silver_stream(spark, glob, job_root, ckpt, True, 3, snapshot_every=2)
     monitoring.null_counts_stream(spark, glob, str(tmp_path / "nulls"), str(tmp_path / "nckpt"), 3)
     _land(spark, raw, landing, months[10:])
     bronze.bronze_stream(spark, glob, str(tmp_path / "bronze"), str(tmp_path / "bckpt"), 4)
-    job = silver.silver_stream(spark, glob, job_root, ckpt, True, 4)
+    job = silver.silver_stream(spark, glob, job_root, ckpt, True, 4, snapshot_every=2)
     monitoring.null_counts_stream(spark, glob, str(tmp_path / "nulls"), str(tmp_path / "nckpt"), 4)
 
     assert_rows_match(_rows(bronze.read_bronze(spark, str(tmp_path / "bronze"))), _rows(raw), INVOICE_LINE_COLUMNS)
