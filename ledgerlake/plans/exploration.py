@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import imputation, profiling, statistics
 from ledgerlake.operators.cleaning import cast_measures, with_occurrence
+from ledgerlake.plans.lake import write_all
 from ledgerlake.schemas import SHEET_NUMERIC_COLUMNS as NUMERIC, SHEET_ROWS, SHEET_TEXT_COLUMNS as TEXT
 from ledgerlake.session import new_run_dir, use_lake_settings
 from ledgerlake.sources.files import read_table, table_path
@@ -61,13 +62,11 @@ def impute_and_profile(df: DataFrame, out_dir: str) -> DataFrame:
     ``df`` must carry the ``_occurrence`` identity used by the sample.
     """
     plain = df.drop("_occurrence")
-    for name, table in raw_profiles(plain).items():
-        table.write.mode("overwrite").parquet(f"{out_dir}/raw_profile/{name}")
+    write_all({name: (t, f"{out_dir}/raw_profile/{name}") for name, t in raw_profiles(plain).items()})
     filled = imputation.impute_mode(imputation.impute_median(df, NUMERIC), TEXT)
     filled.write.mode("overwrite").parquet(f"{out_dir}/filled")
     stored = with_occurrence(df.sparkSession.read.parquet(f"{out_dir}/filled").drop("_occurrence"))
-    for name, table in filled_profiles(stored).items():
-        table.write.mode("overwrite").parquet(f"{out_dir}/filled_profile/{name}")
+    write_all({name: (t, f"{out_dir}/filled_profile/{name}") for name, t in filled_profiles(stored).items()})
     log.info("exploration profiles written below %s", out_dir)
     return df.sparkSession.read.parquet(f"{out_dir}/filled").drop("_occurrence")
 

@@ -7,9 +7,10 @@ survivors, so re-applying a day changes nothing and row order never matters.
 
 Storage is log-structured, as in merge-on-read table formats:
 
-* each landing day's survivors are written to their own partition
-  ``deltas/landing_day=D``; all pending days are computed by one parallel
-  job, and a day written again is overwritten with the same rows;
+* each landing day's survivors are stored with their day, in partitions
+  ``deltas/landing_month=M``; all pending days are computed by one parallel
+  job that rewrites the months they fall in (from the month's first day), so
+  a day written again is overwritten with the same rows;
 * a compaction folds the deltas into a base table kept in two slots (read
   the live slot, write the other);
 * ``_progress.json`` records the last merged day, the live base slot and the
@@ -75,7 +76,8 @@ def write_progress(spark: SparkSession, root: str, progress: dict) -> None:
 def day_survivors(lines: DataFrame) -> DataFrame:
     """One pre-filter survivor per key and landing day of raw lines."""
     business = lines.select(*SURVIVOR_COLUMNS, F.to_date("ReceivedAt").alias("landing_day"))
-    return first_per_key(fill_defaults(drop_null_keys(business)), LINE_KEY + ["landing_day"], SURVIVOR_ORDER)
+    survivors = first_per_key(fill_defaults(drop_null_keys(business)), LINE_KEY + ["landing_day"], SURVIVOR_ORDER)
+    return survivors.withColumn("landing_month", F.trunc("landing_day", "month"))
 
 
 def _reduce(df: DataFrame) -> DataFrame:
@@ -85,16 +87,18 @@ def _reduce(df: DataFrame) -> DataFrame:
 def write_deltas(spark: SparkSession, root: str, raw: DataFrame, after_day: str | None) -> str | None:
     """Writes the survivors of every landing day after ``after_day``; returns the last day.
 
-    Only the partitions of those days are replaced (dynamic overwrite).
+    Only the months holding those days are replaced (dynamic overwrite); the
+    first of them is recomputed from its first day, which rewrites any
+    already merged days of that month with the same rows.
     """
     pending = raw
     if after_day is not None:
-        start = _dt.datetime.fromisoformat(after_day) + _dt.timedelta(days=1)
-        pending = raw.where(F.col("ReceivedAt") >= F.lit(start))
-    deltas = day_survivors(pending).hint("rebalance", "landing_day")
+        first = _dt.date.fromisoformat(after_day) + _dt.timedelta(days=1)
+        pending = raw.where(F.col("ReceivedAt") >= F.lit(_dt.datetime(first.year, first.month, 1)))
+    deltas = day_survivors(pending).hint("rebalance", "landing_month")
     obs = Observation(f"days_{uuid.uuid4().hex[:8]}")
     (deltas.observe(obs, F.max("landing_day").alias("last")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("landing_day").parquet(f"{root}/deltas"))
+     .option("partitionOverwriteMode", "dynamic").partitionBy("landing_month").parquet(f"{root}/deltas"))
     last = obs.get["last"]
     return last.isoformat() if last is not None else after_day
 
@@ -104,9 +108,11 @@ def _deltas(spark: SparkSession, root: str, after: str | None, through: str) ->
     if not fs.exists(p):
         return None
     d = spark.read.parquet(f"{root}/deltas").where(F.col("landing_day") <= F.lit(through).cast("date"))
+    d = d.where(F.col("landing_month") <= F.trunc(F.lit(through).cast("date"), "month"))
     if after is not None:
-        d = d.where(F.col("landing_day") > F.lit(after).cast("date"))
-    return d.drop("landing_day")
+        d = d.where((F.col("landing_day") > F.lit(after).cast("date"))
+                    & (F.col("landing_month") >= F.trunc(F.lit(after).cast("date"), "month")))
+    return d.drop("landing_day", "landing_month")
 
 
 def compact(spark: SparkSession, root: str, progress: dict) -> dict:

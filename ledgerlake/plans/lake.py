@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
@@ -43,6 +44,17 @@ def write_counted(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
+def write_all(tables: dict[str, tuple[DataFrame, str]], workers: int = 4) -> dict[str, int]:
+    """Writes independent tables as concurrent Spark jobs; returns rows per table.
+
+    Small tables then share the cluster instead of queueing one after another;
+    the first failed write raises after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tables)))) as pool:
+        futures = {name: pool.submit(write_counted, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def profile_metrics(df: DataFrame) -> list[F.Column]:
     """Row count and per-column null counts, as observable aggregates."""
     return [F.count(F.lit(1)).alias("__rows")] + [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]
@@ -74,7 +86,7 @@ def store_silver(bronze: DataFrame, silver_path: str, rejects_path: str | None =
 def gold_star(silver: DataFrame, gold_path: str, run_ts: _dt.datetime) -> dict[str, int]:
     """Writes the five star tables below ``gold_path``; returns their row counts."""
     tables = star_schema(silver, run_ts)
-    return {name: write_counted(tables[name], f"{gold_path}/{name}") for name in STAR_TABLES}
+    return write_all({name: (tables[name], f"{gold_path}/{name}") for name in STAR_TABLES})
 
 
 def lake_build(spark: SparkSession, raw: DataFrame, lake_root: str) -> dict[str, int]:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.operators import marts, quality
-from ledgerlake.plans.lake import gold_star, invoice_lines, store_silver
+from ledgerlake.operators.star import star_schema
+from ledgerlake.plans.lake import invoice_lines, store_silver, write_all
 from ledgerlake.schemas import COLUMN_REQUIREMENTS, SALES_SUMMARY, STAR_TABLES
 from ledgerlake.session import new_run_dir, run_timestamp, use_lake_settings
 from ledgerlake.sources import catalog
@@ -36,9 +37,9 @@ def build_checked_lake(spark: SparkSession, tables_dir: str, lake_root: str) ->
     use_lake_settings(spark)
     store_silver(invoice_lines(spark, tables_dir), f"{lake_root}/silver")
     silver = parquet_scan(spark, f"{lake_root}/silver")
-    gold_star(silver, f"{lake_root}/gold", run_timestamp())
-    parquet_overwrite(marts.sales_summary(silver), f"{lake_root}/gold/sales_summary")
-    parquet_overwrite(marts.customer_metrics(silver), f"{lake_root}/gold/customer_metrics")
+    tables = star_schema(silver, run_timestamp())
+    tables.update({"sales_summary": marts.sales_summary(silver), "customer_metrics": marts.customer_metrics(silver)})
+    write_all({name: (df, f"{lake_root}/gold/{name}") for name, df in tables.items()})
 
 
 def verify_lake(spark: SparkSession, lake_root: str, requirements: DataFrame,

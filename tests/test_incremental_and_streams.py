@@ -20,7 +20,7 @@ def _rows(df):
 def test_incremental_merge_equals_silver_after_each_restart(spark, small_dir, tmp_path):
     raw = invoice_lines(spark, small_dir)
     root = str(tmp_path / "inc")
-    cut = dt.datetime(2023, 9, 1)
+    cut = dt.datetime(2023, 9, 17)
     incremental.merge_landing_days(spark, raw.where(F.col("ReceivedAt") < F.lit(cut)), root)
     part = incremental.read_silver(spark, root)
     assert_rows_match(_rows(part), _rows(cleaning.silver_clean(raw.where(F.col("ReceivedAt") < F.lit(cut)))),
@@ -28,7 +28,7 @@ def test_incremental_merge_equals_silver_after_each_restart(spark, small_dir, tm
     incremental.merge_landing_days(spark, raw, root)
     incremental.merge_landing_days(spark, raw, root)
     assert_rows_match(_rows(incremental.read_silver(spark, root)), _rows(cleaning.silver_clean(raw)), SILVER_COLUMNS)
-    as_of = incremental.read_silver(spark, root, "2023-08-31")
+    as_of = incremental.read_silver(spark, root, "2023-09-16")
     assert_rows_match(_rows(as_of), _rows(part), SILVER_COLUMNS)
 
 
