@@ -28,14 +28,21 @@ def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
             .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
 
 
-def _ranked(hist: DataFrame, groups: list[str]) -> DataFrame:
-    """The histogram with each value's cumulative count ``_cum`` and group size ``_n``."""
+def frozen_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
+    """The histogram range-partitioned on (groups, value), sorted, and checkpointed.
+
+    ``_pid`` names each row's partition, a fixed slice of the global order.
+    """
     spark = hist.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (hist.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], F.col("_v"))
                .sortWithinPartitions(*groups, "_v"))
-    located = ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+    return ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+
+
+def _ranked(located: DataFrame, groups: list[str]) -> DataFrame:
+    """A frozen histogram with each value's cumulative count ``_cum`` and group size ``_n``."""
     inside = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
     local = located.withColumn("_lcum", F.sum("_c").over(inside))
@@ -63,7 +70,12 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
 
 def quantiles_of_histogram(hist: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
     """Quantiles from a (groups, ``_v``, ``_c``) histogram of distinct values."""
-    ranked = _ranked(hist, groups)
+    return quantiles_of_frozen(frozen_histogram(hist, groups), groups, probs)
+
+
+def quantiles_of_frozen(located: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
+    """Quantiles from a histogram prepared by ``frozen_histogram``."""
+    ranked = _ranked(located, groups)
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = (F.col("_n") - 1) * F.lit(p)
@@ -82,20 +94,51 @@ def quantiles_of_histogram(hist: DataFrame, groups: list[str], probs: dict[str,
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
+def join_groups(left: DataFrame, right: DataFrame, groups: list[str], how: str = "left") -> DataFrame:
+    """Joins two per-group tables on the group columns, nulls matching nulls."""
+    renamed = right.select(*[F.col(g).alias(f"_r_{g}") for g in groups],
+                           *[c for c in right.columns if c not in groups])
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col(f"_r_{g}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{g}" for g in groups])
+
+
+def moments_of_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
+    """count, mean, sample std, min and max per group from (value, count) pairs.
+
+    The variance is the two-pass sum of squared deviations from the mean, so
+    it stays accurate for values far from zero.
+    """
+    first = hist.groupBy(*groups).agg(F.sum("_c").alias("count"), (F.sum(F.col("_v") * F.col("_c")) / F.sum("_c"))
+                                      .alias("mean"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+    dev = (join_groups(hist, first.select(*groups, "mean"), groups, "inner").groupBy(*groups)
+           .agg(F.sum(F.col("_c") * (F.col("_v") - F.col("mean")) * (F.col("_v") - F.col("mean"))).alias("_ss")))
+    return join_groups(first, dev, groups).select(
+        *groups, F.col("count").cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"), "min", "max")
+
+
 def describe(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of ``value`` per group.
 
-    NaN counts as missing.  Moments come from one aggregation and quartiles
-    from the histogram; the two small per-group results are joined.
+    NaN counts as missing.  Everything comes from one frozen histogram of
+    distinct values (missing values kept as their own entry, so a group with
+    no values still gets a row with count 0); the input is read once.
     """
+    if not groups:
+        raise ValueError("describe needs at least one group column")
     v = F.col(value).cast("double")
-    clean = df.select(*groups, F.when(~F.isnan(v), v).alias("_x"))
-    moments = clean.groupBy(*groups).agg(
-        F.count("_x").alias("count"), F.avg("_x").alias("mean"), F.stddev_samp("_x").alias("std"),
-        F.min("_x").alias("min"), F.max("_x").alias("max"))
-    quarts = exact_quantiles(clean, groups, "_x", QUARTILES).drop("n")
-    joined = moments.join(quarts, on=[moments[g].eqNullSafe(quarts[g]) for g in groups], how="left")
-    return joined.select(*[moments[g] for g in groups], "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    clean = df.select(*groups, F.when(~F.isnan(v), v).alias("_v"))
+    located = frozen_histogram(clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")), groups)
+    present = located.where(F.col("_v").isNotNull())
+    moments = moments_of_histogram(present.drop("_pid"), groups)
+    quarts = quantiles_of_frozen(present, groups, QUARTILES).drop("n")
+    every = located.select(*groups).distinct()
+    out = join_groups(join_groups(every, moments, groups), quarts, groups)
+    return out.select(*groups, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+                      "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def approx_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[str, float],
