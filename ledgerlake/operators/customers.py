@@ -145,3 +145,57 @@ SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) ||
           AS rfm_cell
 FROM s
 """
+
+
+def basket_size_distribution(silver: DataFrame) -> DataFrame:
+    """Invoices per basket size (distinct stock codes on the invoice), with their revenue.
+
+    Silver already holds one line per (invoice, stock code), so a basket's
+    size is its number of silver lines.
+    """
+    baskets = silver.groupBy("InvoiceNo").agg(F.count(F.lit(1)).alias("basket_size"),
+                                              F.sum(F.col("TotalAmount").cast("decimal(38,18)")).alias("_rev"))
+    return baskets.groupBy("basket_size").agg(F.count(F.lit(1)).alias("invoices"),
+                                              F.sum("_rev").cast("double").alias("revenue"))
+
+
+def country_month_growth(summary: DataFrame) -> DataFrame:
+    """Month-over-month revenue change per country from the monthly sales mart.
+
+    previous_revenue is the revenue of the country's previous calendar month
+    with sales (null for its first month or when the month before is missing
+    from the mart); growth = revenue / previous_revenue - 1.  Months without a
+    known date are left out.  The window per country holds one row per month.
+    """
+    known = summary.where(F.col("Month").isNotNull()).select("Country", "Month", "Revenue")
+    w = Window.partitionBy("Country").orderBy("Month")
+    prev_month = F.lag("Month").over(w)
+    prev_rev = F.lag("Revenue").over(w)
+    adjacent = F.add_months(prev_month, 1) == F.col("Month")
+    out = known.select("Country", "Month", "Revenue", F.when(adjacent, prev_rev).alias("previous_revenue"))
+    return out.select("Country", "Month", "Revenue", "previous_revenue",
+                      F.try_divide(F.col("Revenue"), F.col("previous_revenue")).alias("_ratio")).select(
+        "Country", "Month", "Revenue", "previous_revenue", (F.col("_ratio") - 1).alias("growth"))
+
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT basket_size, count(*) AS invoices, CAST(sum(rev) AS DOUBLE) AS revenue
+FROM (SELECT InvoiceNo, count(*) AS basket_size, sum(CAST(TotalAmount AS DECIMAL(38, 18))) AS rev
+      FROM ({SILVER_SQL}) GROUP BY 1)
+GROUP BY 1
+"""
+
+
+def _country_month_growth_sql() -> str:
+    from ledgerlake.operators.marts import SALES_SUMMARY_SQL
+    return f"""
+SELECT Country, Month, Revenue,
+       CASE WHEN lag(Month) OVER w + INTERVAL 1 MONTH = Month THEN lag(Revenue) OVER w END AS previous_revenue,
+       CASE WHEN lag(Month) OVER w + INTERVAL 1 MONTH = Month AND lag(Revenue) OVER w <> 0
+            THEN Revenue / lag(Revenue) OVER w - 1 END AS growth
+FROM ({SALES_SUMMARY_SQL}) WHERE Month IS NOT NULL
+WINDOW w AS (PARTITION BY Country ORDER BY Month)
+"""
+
+
+COUNTRY_MONTH_GROWTH_SQL = _country_month_growth_sql()

@@ -185,3 +185,15 @@ def product_return_rate_job(spark, tables_dir):
     """Returned over sold units per stock code, from raw lines."""
     from ledgerlake.operators.customers import product_return_rate
     return product_return_rate(_raw(spark, tables_dir))
+
+
+def basket_size_distribution_job(spark, tables_dir):
+    """Invoices and revenue per basket size."""
+    from ledgerlake.operators.customers import basket_size_distribution
+    return basket_size_distribution(silver_of(spark, tables_dir))
+
+
+def country_month_growth_job(spark, tables_dir):
+    """Month-over-month revenue change per country."""
+    from ledgerlake.operators.customers import country_month_growth
+    return country_month_growth(marts.sales_summary(silver_of(spark, tables_dir)))

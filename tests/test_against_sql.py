@@ -41,6 +41,8 @@ CASES = [
     (V.parquet_overwrite_job, VS.PARQUET_OVERWRITE_SQL),
     (R.cohort_retention_job, C.COHORT_RETENTION_SQL), (R.rfm_scores_job, C.RFM_SCORES_SQL),
     (R.product_return_rate_job, C.PRODUCT_RETURN_RATE_SQL),
+    (R.basket_size_distribution_job, C.BASKET_SIZE_DISTRIBUTION_SQL),
+    (R.country_month_growth_job, C.COUNTRY_MONTH_GROWTH_SQL),
 ]
 ODD_CASES = {R.dedup_by_key_job, L.silver_clean_job, L.silver_rejects_job, R.cleaning_funnel_job,
              R.sales_summary_job, R.customer_metrics_job, R.daily_sales_job, R.price_outliers_job,
