@@ -36,31 +36,6 @@ def desc(column: str) -> Order:
     return Order(column, True)
 
 
-def sort_fields(df: DataFrame, order: list[Order]) -> list[Column]:
-    """Struct fields whose ascending struct order equals ``order``."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    fields: list[Column] = []
-    for i, o in enumerate(order):
-        c = F.col(o.column)
-        dtype = types[o.column]
-        fields.append(c.isNull().alias(f"_n{i}"))
-        if not o.descending:
-            fields.append(c.alias(f"_v{i}"))
-        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
-            fields.append((~F.isnan(c)).alias(f"_f{i}"))
-            fields.append(F.negative(c).alias(f"_v{i}"))
-        elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
-            fields.append(F.negative(c.cast("bigint")).alias(f"_v{i}"))
-        elif isinstance(dtype, (T.LongType, T.DecimalType)):
-            fields.append(F.negative(c.cast("decimal(38,0)" if isinstance(dtype, T.LongType) else dtype)).alias(f"_v{i}"))
-        elif isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
-            fields.append(F.negative(F.unix_micros(c.cast("timestamp")) if not isinstance(dtype, T.DateType)
-                                     else F.unix_date(c)).alias(f"_v{i}"))
-        else:
-            raise TypeError(f"descending order is not supported for {o.column} of type {dtype.simpleString()}")
-    return fields
-
-
 def window_order(df: DataFrame, order: list[Order]) -> list[Column]:
     """Window sort expressions of ``order``: nulls last, NaN first when descending."""
     return [F.col(o.column).desc_nulls_last() if o.descending else F.col(o.column).asc_nulls_last() for o in order]

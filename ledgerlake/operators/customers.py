@@ -14,6 +14,7 @@ from ledgerlake.functions.numbers import exact_sum
 from ledgerlake.operators.cleaning import INVOICE_TIME_SQL, SILVER_SQL
 from ledgerlake.operators.marts import MONEY_SUM_SQL
 from ledgerlake.operators.quantiles import exact_quantiles
+from ledgerlake.session import ensure_checkpoint_dir
 
 RFM_CUTS = {"c1": 0.2, "c2": 0.4, "c3": 0.6, "c4": 0.8}
 
@@ -51,12 +52,14 @@ def rfm_scores(silver: DataFrame) -> DataFrame:
     is the exact total spend.  Scores cut at the exact 20/40/60/80%
     quantiles of each measure over all pairs (5 is best: most recent, most
     frequent, highest spend); pairs without a known purchase time get
-    recency score 1.
+    recency score 1.  The per-pair table is stored once by a checkpoint, so
+    silver is computed once for the cut points and the scores.
     """
+    ensure_checkpoint_dir(silver.sparkSession)
     pairs = (silver.groupBy("CustomerID", "Country")
              .agg(F.max("InvoiceDate").alias("_last"), F.count_distinct("InvoiceNo").alias("frequency"),
-                  exact_sum("TotalAmount").alias("monetary")))
-    latest = silver.agg(F.max("InvoiceDate").alias("_latest")).first()["_latest"]
+                  exact_sum("TotalAmount").alias("monetary"))).checkpoint(eager=True)
+    latest = pairs.agg(F.max("_last").alias("_latest")).first()["_latest"]
     recency = F.floor((F.unix_micros(F.lit(latest).cast("timestamp")) - F.unix_micros("_last")) / 86_400_000_000)
     measured = pairs.withColumn("recency_days", recency.cast("int"))
     measures = ["recency_days", "frequency", "monetary"]

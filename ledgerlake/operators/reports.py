@@ -14,6 +14,7 @@ from ledgerlake.operators.cleaning import INVOICE_TIME_SQL, SILVER_SQL
 from ledgerlake.operators.marts import CUSTOMER_METRICS_SQL, MONEY_SUM_SQL, SEGMENT_CASE_SQL, segment
 from ledgerlake.operators.star import DIM_DATE_SQL, DIM_INVOICE_SQL, DIM_PRODUCT_SQL, FACT_SALES_SQL
 from ledgerlake.operators.quantiles import describe, exact_quantiles
+from ledgerlake.session import ensure_checkpoint_dir
 
 
 def _money(c: str) -> F.Column:
@@ -137,14 +138,17 @@ def describe_by_country(silver: DataFrame) -> DataFrame:
 def price_outliers(silver: DataFrame) -> DataFrame:
     """Silver lines priced outside the 1.5-IQR fences of their own stock code.
 
-    The fences are one row per stock code; adaptive execution broadcasts them
-    when their measured size allows and otherwise splits hot codes.
+    The three needed silver columns are stored once by a checkpoint, so the
+    cleaning runs once for both the fences and the lines.  The fences are one
+    row per stock code; adaptive execution broadcasts them when their measured
+    size allows and otherwise splits hot codes.
     """
-    q = exact_quantiles(silver, ["StockCode"], "UnitPrice", {"q1": 0.25, "q3": 0.75})
+    ensure_checkpoint_dir(silver.sparkSession)
+    lines = silver.select("InvoiceNo", "StockCode", "UnitPrice").checkpoint(eager=True)
+    q = exact_quantiles(lines, ["StockCode"], "UnitPrice", {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("StockCode", "q1", "q3", (F.col("q1") - 1.5 * iqr).alias("lower_fence"),
                       (F.col("q3") + 1.5 * iqr).alias("upper_fence"))
-    lines = silver.select("InvoiceNo", "StockCode", "UnitPrice")
     joined = lines.join(fences, "StockCode", "inner")
     return joined.where((F.col("UnitPrice") < F.col("lower_fence")) | (F.col("UnitPrice") > F.col("upper_fence"))
                         ).select("InvoiceNo", "StockCode", "UnitPrice", "q1", "q3", "lower_fence", "upper_fence")

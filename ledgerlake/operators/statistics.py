@@ -1,9 +1,9 @@
 """Distribution statistics of numeric columns: histograms, box plots,
 correlations, normality tests and exact-size samples.
 
-Per-column statistics are a handful of rows (one per column), so they are
-broadcast to the values they describe; the values themselves never leave
-their partitions except as counts.
+Values are reduced to a histogram of distinct values, stored once and shared
+by the quantiles and the binning.  Per-column statistics are a handful of
+rows (one per column), so they are broadcast to the values they describe.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions import shapiro
 from ledgerlake.functions.shapiro import shapiro_wilk
 from ledgerlake.operators.profiling import long_values
-from ledgerlake.operators.quantiles import quantiles_of_histogram, value_histogram
+from ledgerlake.operators.quantiles import quantiles_of_ranked, ranked_histogram, stored_histogram, value_histogram
 from ledgerlake.session import ship_by_value
 
 
@@ -56,8 +56,9 @@ def histogram_auto(df: DataFrame, columns: list[str]) -> DataFrame:
     width = min(max(Freedman-Diaconis, Sturges-free sqrt rule / 2), Sturges);
     a constant column gets one bin of width 1 centred on its value.
     """
-    hist = value_histogram(long_values(df, columns, "double"), ["column_name"], "value")
-    stats = (quantiles_of_histogram(hist, ["column_name"], {"q1": 0.25, "q3": 0.75})
+    hist, rows = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
+    stats = (quantiles_of_ranked(ranked_histogram(hist, rows, ["column_name"]), ["column_name"],
+                                 {"q1": 0.25, "q3": 0.75})
              .join(hist.groupBy("column_name").agg(F.min("_v").alias("mn"), F.max("_v").alias("mx")), "column_name"))
     r = F.col("mx") - F.col("mn")
     n = F.col("n").cast("double")
@@ -85,8 +86,9 @@ def histogram_fixed(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, IQR, whiskers and outlier count per numeric column."""
-    hist = value_histogram(long_values(df, columns, "double"), ["column_name"], "value")
-    q = quantiles_of_histogram(hist, ["column_name"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    hist, rows = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
+    q = quantiles_of_ranked(ranked_histogram(hist, rows, ["column_name"]), ["column_name"],
+                            {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.select("column_name", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
