@@ -18,6 +18,8 @@ its own folders, so it writes the same rows again and never twice.
 The monthly country mart is kept current in the same batch: only the
 (Country, Month) groups touched by the batch's new rows are recomputed from
 silver, and the other groups are carried over from the previous version.
+Silver is stored per batch and invoice month, so that recomputation reads
+only the touched months of every batch.
 """
 
 from __future__ import annotations
@@ -84,7 +86,8 @@ class SilverStream:
             new.select(*LINE_KEY).write.mode("overwrite").parquet(f"{self.keys}/batch_id={batch_id}")
             rows = filter_positive(new.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))
                                    .withColumn("TotalAmount", F.col("Quantity") * F.col("UnitPrice")))
-            rows.select(*SILVER_COLUMNS).write.mode("overwrite").parquet(f"{self.silver}/batch_id={batch_id}")
+            (rows.select(*SILVER_COLUMNS, F.date_format(month_start("InvoiceDate"), "yyyy-MM").alias("month"))
+             .write.mode("overwrite").partitionBy("month").parquet(f"{self.silver}/batch_id={batch_id}"))
         finally:
             new.unpersist()
         if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
@@ -94,9 +97,14 @@ class SilverStream:
 
     def _update_mart(self, batch_id: int) -> None:
         silver = self.spark.read.parquet(self.silver).where(F.col("batch_id") <= batch_id)
-        touched = (silver.where(F.col("batch_id") == batch_id)
-                   .select("Country", month_start("InvoiceDate").alias("Month")).distinct())
-        lines = silver.drop("batch_id").withColumn("_Month", month_start("InvoiceDate"))
+        added = silver.where(F.col("batch_id") == batch_id)
+        months = [r["month"] for r in added.select("month").distinct().collect()]
+        touched = added.select("Country", month_start("InvoiceDate").alias("Month")).distinct()
+        known = [m for m in months if m is not None]
+        in_months = F.col("month").isin(known) if known else F.lit(False)
+        if None in months:
+            in_months = in_months | F.col("month").isNull()
+        lines = silver.where(in_months).drop("batch_id", "month").withColumn("_Month", month_start("InvoiceDate"))
         cond = lines["Country"].eqNullSafe(touched["Country"]) & lines["_Month"].eqNullSafe(touched["Month"])
         fresh = sales_summary(lines.join(F.broadcast(touched), cond, "left_semi").drop("_Month"))
         earlier = [b for b in committed_batches(self.spark, self.mart) if b < batch_id]
@@ -107,7 +115,7 @@ class SilverStream:
         fresh.write.mode("overwrite").parquet(f"{self.mart}/batch_id={batch_id}")
 
     def read_silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver).drop("batch_id").select(*SILVER_COLUMNS)
+        return self.spark.read.parquet(self.silver).drop("batch_id", "month").select(*SILVER_COLUMNS)
 
     def read_mart(self) -> DataFrame:
         last = committed_batches(self.spark, self.mart)[-1]
