@@ -11,12 +11,12 @@ Storage is log-structured, as in merge-on-read table formats:
   ``deltas/landing_month=M``; all pending days are computed by one parallel
   job that rewrites the months they fall in (from the month's first day), so
   a day written again is overwritten with the same rows;
-* a compaction folds the deltas into a base table kept in two slots (read
-  the live slot, write the other);
-* ``_progress.json`` records the last merged day, the live base slot and the
-  day the base is compacted through, and is replaced only after the data it
-  names is complete, so a stop at any point resumes after the last
-  recorded day.
+* a compaction folds the deltas into a new base folder (bases are never
+  rewritten; each is named by the day it is compacted through);
+* numbered files in ``_progress/`` record the last merged day, the current
+  base folder and the day it is compacted through; a record is added only
+  after the data it names is complete, so a stop at any point resumes after
+  the last recorded day.
 
 The table as of any merged day D is the base (when compacted no later than
 D) plus the deltas up to D, reduced per key; it equals silver_clean over all
@@ -46,11 +46,20 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_progress(spark: SparkSession, root: str) -> dict | None:
-    """The last merged day and live slot, or None before the first merge."""
-    p, fs = _fs(spark, f"{root}/_progress.json")
+def _progress_files(spark: SparkSession, root: str) -> list[int]:
+    p, fs = _fs(spark, f"{root}/_progress")
     if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
+
+
+def read_progress(spark: SparkSession, root: str) -> dict | None:
+    """The last merged day and current base, or None before the first merge."""
+    done = _progress_files(spark, root)
+    if not done:
         return None
+    p, fs = _fs(spark, f"{root}/_progress/{done[-1]:08d}.json")
     stream = fs.open(p)
     try:
         reader = spark.sparkContext._jvm.java.io.BufferedReader(
@@ -61,16 +70,22 @@ def read_progress(spark: SparkSession, root: str) -> dict | None:
 
 
 def write_progress(spark: SparkSession, root: str, progress: dict) -> None:
-    """Replaces the progress file (written whole, then renamed into place)."""
-    tmp, fs = _fs(spark, f"{root}/_progress.json.tmp")
-    out = fs.create(tmp, True)
+    """Records progress as the next numbered file; earlier records stay.
+
+    The record is written under a temporary name and renamed into place, so a
+    reader sees either the previous record or the complete new one.
+    """
+    done = _progress_files(spark, root)
+    number = (done[-1] + 1) if done else 0
+    tmp, fs = _fs(spark, f"{root}/_progress/.{number:08d}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(json.dumps(progress).encode("utf-8")))
     finally:
         out.close()
-    final, _ = _fs(spark, f"{root}/_progress.json")
-    fs.delete(final, False)
-    fs.rename(tmp, final)
+    final, _ = _fs(spark, f"{root}/_progress/{number:08d}.json")
+    if not fs.rename(tmp, final):
+        raise RuntimeError(f"could not record progress {progress}")
 
 
 def day_survivors(lines: DataFrame) -> DataFrame:
@@ -116,15 +131,15 @@ def _deltas(spark: SparkSession, root: str, after: str | None, through: str) ->
 
 
 def compact(spark: SparkSession, root: str, progress: dict) -> dict:
-    """Folds the deltas after the base into the other base slot."""
-    base_slot, through = progress.get("slot"), progress.get("compacted_through")
+    """Folds the deltas after the base into a new base folder."""
+    base, through = progress.get("base"), progress.get("compacted_through")
     parts = _deltas(spark, root, through, progress["last_day"])
-    if base_slot is not None:
-        base = spark.read.parquet(f"{root}/slot={base_slot}")
-        parts = base if parts is None else base.unionByName(parts)
-    target = "b" if base_slot == "a" else "a"
-    _reduce(parts).write.mode("overwrite").parquet(f"{root}/slot={target}")
-    return {**progress, "slot": target, "compacted_through": progress["last_day"]}
+    if base is not None:
+        stored = spark.read.parquet(f"{root}/{base}")
+        parts = stored if parts is None else stored.unionByName(parts)
+    target = f"base/through={progress['last_day']}-{uuid.uuid4().hex[:12]}"
+    _reduce(parts).write.mode("errorifexists").parquet(f"{root}/{target}")
+    return {**progress, "base": target, "compacted_through": progress["last_day"]}
 
 
 def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_after: bool = True) -> dict | None:
@@ -148,7 +163,7 @@ def stored_as_of(spark: SparkSession, root: str, day: str | None = None) -> Data
     day = day or progress["last_day"]
     through = progress.get("compacted_through")
     if through is not None and through <= day:
-        base = spark.read.parquet(f"{root}/slot={progress['slot']}")
+        base = spark.read.parquet(f"{root}/{progress['base']}")
         more = _deltas(spark, root, through, day)
         return base if more is None else _reduce(base.unionByName(more))
     return _reduce(_deltas(spark, root, None, day))
