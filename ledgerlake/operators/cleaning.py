@@ -103,25 +103,41 @@ def with_occurrence(df: DataFrame, name: str = "_occurrence") -> DataFrame:
                                         F.col("_metadata.row_index").alias("row")))
 
 
-def silver_rejects(raw: DataFrame, occurrence: str = "_occurrence") -> DataFrame:
+def survivors(raw: DataFrame, occurrence: str = "_occurrence") -> DataFrame:
+    """The surviving occurrence of every key, before the positive filter.
+
+    Rows are filled with defaults; among rows tied under the survivor order
+    the earliest ReceivedAt, then the smallest SourceFile, then the smallest
+    ``occurrence`` wins, so exactly one occurrence survives per key.
+    """
+    keyed = drop_null_keys(raw)
+    order = SURVIVOR_ORDER + [asc("ReceivedAt"), asc("SourceFile"), asc(occurrence)]
+    return first_per_key(fill_defaults(keyed), LINE_KEY, order)
+
+
+def silver_of_survivors(kept: DataFrame) -> DataFrame:
+    """Silver rows of the survivors: parsed times, amounts, positive lines only."""
+    typed = kept.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))
+    return filter_positive(line_amount(typed)).select(*SILVER_COLUMNS)
+
+
+def silver_rejects(raw: DataFrame, occurrence: str = "_occurrence", kept: DataFrame | None = None) -> DataFrame:
     """Every raw line that yields no silver row, with the first reason that applies.
 
     ``raw`` must carry a unique ``occurrence`` column (see ``with_occurrence``);
-    it decides between exact copies and is dropped from the result.  The join
-    that marks survivors is on that identity, so no key is hot in it.
+    it decides between exact copies and is dropped from the result.  ``kept``
+    may pass in ``survivors(raw)`` when it is already stored.  The join that
+    marks survivors is on that identity, so no key is hot in it.
     """
     columns = [c for c in raw.columns if c != occurrence]
     has_keys = F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
     missing = raw.where(~has_keys).select(*columns, F.lit("missing_key").alias("reason"))
 
     keyed = raw.where(has_keys)
-    filled = fill_defaults(keyed)
-    order = SURVIVOR_ORDER + [asc("ReceivedAt"), asc("SourceFile"), asc(occurrence)]
-    survivors = (first_per_key(filled.select(*LINE_KEY, *[o.column for o in order if o.column not in LINE_KEY]),
-                               LINE_KEY, order)
-                 .select(F.col(occurrence).alias("_survivor"), "Quantity", "UnitPrice")
-                 .withColumnsRenamed({"Quantity": "_q", "UnitPrice": "_p"}))
-    marked = keyed.join(survivors, keyed[occurrence] == survivors["_survivor"], "left")
+    kept = survivors(raw, occurrence) if kept is None else kept
+    marks = kept.select(F.col(occurrence).alias("_survivor"), F.col("Quantity").alias("_q"),
+                        F.col("UnitPrice").alias("_p"))
+    marked = keyed.join(marks, keyed[occurrence] == marks["_survivor"], "left")
     reason = (F.when(F.col("_survivor").isNull(), F.lit("duplicate_key"))
               .when(~(F.col("_q") > 0), F.lit("non_positive_quantity"))
               .when(~(F.col("_p") > 0), F.lit("non_positive_price")))

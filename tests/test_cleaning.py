@@ -84,3 +84,14 @@ def test_rejects_keep_every_dropped_occurrence(spark, tmp_path):
     assert reasons.count("duplicate_key") == 2 and reasons.count("missing_key") == 3
     nulls = rejects.where(F.col("InvoiceNo") == "1008").collect()[0]
     assert nulls["UnitPrice"] is None and nulls["reason"] == "non_positive_price"
+
+
+def test_silver_from_survivors_equals_silver(spark, small_dir):
+    from ledgerlake.plans.lake import invoice_lines
+    raw = invoice_lines(spark, small_dir)
+    direct = sorted(map(tuple, cleaning.silver_clean(raw).collect()), key=repr)
+    kept = cleaning.survivors(cleaning.with_occurrence(raw))
+    via = sorted(map(tuple, cleaning.silver_of_survivors(kept).collect()), key=repr)
+    assert via == direct
+    keys = [(r["InvoiceNo"], r["StockCode"]) for r in kept.collect()]
+    assert len(keys) == len(set(keys))
