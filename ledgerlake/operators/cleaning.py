@@ -174,7 +174,7 @@ def _stack(one_row: DataFrame, stages: list[str]) -> DataFrame:
     return one_row.selectExpr(f"stack({len(stages)}, {pairs}) as (stage, rows)")
 
 
-# Reference SQL (DuckDB dialect) over a view ``invoice_lines``, used by the
+# Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``, used by the
 # tests to check the operators above.
 
 RAW_COLUMNS_SQL = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, SourceFile, ReceivedAt"

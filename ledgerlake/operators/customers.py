@@ -94,7 +94,7 @@ def product_return_rate(raw: DataFrame) -> DataFrame:
                            .alias("return_rate"))
 
 
-# Reference SQL (DuckDB dialect) over a view ``invoice_lines``.
+# Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``.
 
 COHORT_RETENTION_SQL = f"""
 WITH active AS (SELECT DISTINCT CustomerID, date_trunc('month', InvoiceDate) AS month FROM ({SILVER_SQL})

@@ -65,7 +65,7 @@ SEGMENT_CASE_SQL = (
 )
 
 
-# Reference SQL (DuckDB dialect) over a view ``invoice_lines``.
+# Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``.
 
 MONEY_SUM_SQL = "CAST(sum(CAST({} AS DECIMAL(38, 18))) AS DOUBLE)"
 SALES_SUMMARY_SQL = f"""

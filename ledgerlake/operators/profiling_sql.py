@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the profiles, imputation and
+"""Equivalent SQL (DuckDB dialect) of the profiles, imputation and
 distribution statistics, over views ``invoice_lines`` and ``sheet_rows``.
 Tests compare the operators with these statements.
 """

@@ -159,7 +159,7 @@ def preview_rows(silver: DataFrame, n: int = 5) -> DataFrame:
     return silver.orderBy(F.col("InvoiceNo").asc_nulls_last(), F.col("StockCode").asc_nulls_last()).limit(n)
 
 
-# Reference SQL (DuckDB dialect) over a view ``invoice_lines``.
+# Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``.
 
 DAILY_SALES_SQL = f"""
 SELECT f.date_id, d.full_date, d.day_name, count(*) AS lines, count(DISTINCT f.invoice_id) AS invoices,

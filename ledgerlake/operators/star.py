@@ -79,7 +79,7 @@ def star_schema(silver: DataFrame, run_ts: _dt.datetime) -> dict[str, DataFrame]
     }
 
 
-# Reference SQL (DuckDB dialect) over a view ``invoice_lines``.
+# Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``.
 
 _DAY = "CAST(InvoiceDate AS DATE)"
 PROJECT_RENAME_SQL = f"""

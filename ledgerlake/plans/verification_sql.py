@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) of the lake checks, publishing and exports,
+"""Equivalent SQL (DuckDB dialect) of the lake checks, publishing and exports,
 over views ``invoice_lines`` and ``column_requirements``.
 """
 

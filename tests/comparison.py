@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference query as multisets."""
+"""Comparing a Spark result with an equivalent DuckDB query as multisets."""
 
 from __future__ import annotations
 

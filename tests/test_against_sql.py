@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement gives the same rows as DuckDB."""
+"""Every job with an equivalent SQL statement gives the same rows as DuckDB."""
 
 import pytest
 
