@@ -8,6 +8,7 @@ rows (one per column), so they are broadcast to the values they describe.
 
 from __future__ import annotations
 
+import math
 import sys
 
 import pandas as pd
@@ -131,30 +132,69 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def occurrence_hash(seed: int, occurrence: str) -> F.Column:
-    """A seeded pseudo-random order key of each row occurrence."""
+    """A seeded pseudo-random order key of each row occurrence (uniform 64-bit)."""
     return F.xxhash64(F.lit(seed), F.col(occurrence))
 
 
+def hash_threshold(fraction: float) -> int:
+    """The signed 64-bit hash below which about ``fraction`` of all rows fall."""
+    if fraction >= 1.0:
+        return 2 ** 63 - 1
+    return int(fraction * 2.0 ** 64) - 2 ** 63
+
+
+def _enough(wanted: int, total: int, widen: int) -> float:
+    """Fraction of rows to keep so that at least ``wanted`` survive with high probability."""
+    return (wanted * 1.1 + 8.0 * math.sqrt(wanted) + 16.0) * (2 ** widen) / max(total, 1)
+
+
 def sample_exact(df: DataFrame, n: int, seed: int, occurrence: str = "_occurrence") -> DataFrame:
     """Exactly min(n, rows) rows without replacement, the same for the same seed.
 
     Rows are ranked by a seeded hash of their occurrence identity, so exact
     copies are drawn independently and each occurrence is equally likely.
+    Only rows below a hash threshold sized for about 1.1 n rows (checked by
+    an exact count, widened if short) reach the final ordering, so no task
+    merges more than about n rows however many partitions the table has.
     """
-    key = occurrence_hash(seed, occurrence)
-    ranked = df.withColumn("_h", key).orderBy("_h", occurrence).limit(n)
-    return ranked.drop("_h", occurrence)
+    keyed = df.withColumn("_h", occurrence_hash(seed, occurrence))
+    total = keyed.count()
+    if n >= total:
+        return df.drop(occurrence)
+    widen = 0
+    while True:
+        fraction = _enough(n, total, widen)
+        candidates = keyed.where(F.col("_h") <= F.lit(hash_threshold(fraction)))
+        if fraction >= 1.0 or candidates.count() >= n:
+            break
+        widen += 1
+    return candidates.orderBy("_h", occurrence).limit(n).drop("_h", occurrence)
 
 
 def sample_per_group(values: DataFrame, group: str, n: int, seed: int, occurrence: str = "_occurrence") -> DataFrame:
     """At most ``n`` rows of each group, drawn by a seeded hash order.
 
-    The rank filter lets Spark keep only the first n rows per group in each
-    task before the shuffle, so a large group never moves whole.
+    Group sizes (one row per group) set a hash threshold per group that keeps
+    about 1.1 n rows of each; a group left short is widened and rechecked.
+    The rank filter then orders only those candidates.
     """
+    keyed = values.withColumn("_h", occurrence_hash(seed, occurrence))
+    sizes = {r[group]: r["n"] for r in keyed.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+    widen = {g: 0 for g in sizes}
+    while True:
+        limits = {g: hash_threshold(_enough(n, size, widen[g])) for g, size in sizes.items()}
+        cut = F.lit(None).cast("bigint")
+        for g, t in limits.items():
+            cut = F.when(F.col(group).eqNullSafe(F.lit(g)), F.lit(t)).otherwise(cut)
+        candidates = keyed.where(F.col("_h") <= cut)
+        got = {r[group]: r["n"] for r in candidates.groupBy(group).agg(F.count(F.lit(1)).alias("n")).collect()}
+        short = [g for g, size in sizes.items() if got.get(g, 0) < min(n, size) and limits[g] < 2 ** 63 - 1]
+        if not short:
+            break
+        for g in short:
+            widen[g] += 1
     w = Window.partitionBy(group).orderBy("_h", occurrence)
-    return (values.withColumn("_h", occurrence_hash(seed, occurrence))
-            .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_h"))
+    return candidates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "_h")
 
 
 NORMALITY_SCHEMA = "column_name string, n bigint, statistic double, p_value double"

@@ -152,3 +152,12 @@ def test_describe_is_the_same_on_both_ranking_paths(spark, monkeypatch, small_di
     monkeypatch.setattr(quantiles, "WINDOW_RANK_LIMIT", 0)
     spread = sorted(map(tuple, quantiles.describe(silver, ["Country"], "TotalAmount").collect()), key=repr)
     assert window == spread
+
+
+def test_threshold_sample_equals_brute_force_order(spark, small_dir):
+    rows = sheet_rows(spark, small_dir, occurrence=True)
+    keyed = rows.withColumn("_h", statistics.occurrence_hash(9, "_occurrence")).collect()
+    brute = sorted(keyed, key=lambda r: (r["_h"], r["_occurrence"]["file"], r["_occurrence"]["row"]))[:40]
+    want = sorted(repr(tuple(r)[:-2]) for r in brute)
+    got = sorted(repr(tuple(r)) for r in statistics.sample_exact(rows, 40, seed=9).collect())
+    assert got == want
