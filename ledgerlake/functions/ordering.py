@@ -29,10 +29,12 @@ class Order:
 
 
 def asc(column: str) -> Order:
+    """Ascending, nulls last."""
     return Order(column, False)
 
 
 def desc(column: str) -> Order:
+    """Descending, nulls last (NaN first for doubles)."""
     return Order(column, True)
 
 

@@ -47,6 +47,7 @@ def row_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> Data
 
 
 def status_of(rows: F.Column) -> F.Column:
+    """'Not Found' for a null row count, 'Invalid (Empty)' for zero, else 'Valid'."""
     return F.when(rows.isNull(), F.lit(NOT_FOUND)).when(rows == 0, F.lit(EMPTY)).otherwise(F.lit(VALID))
 
 

@@ -74,82 +74,101 @@ def impute_and_profile(df: DataFrame, out_dir: str) -> DataFrame:
 # Jobs over a tables folder -------------------------------------------------
 
 def table_profile_job(spark, tables_dir):
+    """Position, name and type of every landed-line column with the row and column counts."""
     from ledgerlake.plans.lake import invoice_lines
     use_lake_settings(spark)
     return profiling.table_profile(invoice_lines(spark, tables_dir))
 
 
 def null_counts_job(spark, tables_dir):
+    """Nulls per landed-line column in one pass (NaN and empty text are not null)."""
     from ledgerlake.plans.lake import invoice_lines
     use_lake_settings(spark)
     return profiling.null_counts(invoice_lines(spark, tables_dir))
 
 
 def duplicate_rows_job(spark, tables_dir):
+    """Workbook rows, distinct rows and repeated rows."""
     return profiling.duplicate_rows(sheet_rows(spark, tables_dir))
 
 
 def duplicate_values_job(spark, tables_dir):
+    """Per workbook column, values that repeat an earlier value (null counted as one value)."""
     return profiling.duplicate_values(sheet_rows(spark, tables_dir))
 
 
 def describe_numeric_job(spark, tables_dir):
+    """Count, mean, std, min, quartiles and max of each numeric workbook column."""
     return profiling.describe_numeric(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def value_counts_job(spark, tables_dir):
+    """Rows holding each value of each text workbook column."""
     return profiling.value_counts(sheet_rows(spark, tables_dir), TEXT)
 
 
 def distinct_counts_job(spark, tables_dir):
+    """Exact distinct non-null values per text workbook column."""
     return profiling.distinct_counts(sheet_rows(spark, tables_dir), TEXT)
 
 
 def approx_distinct_counts_job(spark, tables_dir):
+    """HyperLogLog++ distinct estimates per text workbook column."""
     return profiling.approx_distinct_counts(sheet_rows(spark, tables_dir), TEXT)
 
 
 def approx_quartiles_job(spark, tables_dir):
+    """Sketch quartiles of each numeric workbook column with a bounded rank error."""
     return profiling.approx_quartiles(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def histogram_auto_job(spark, tables_dir):
+    """Equal-width histogram of each numeric workbook column, bin width from the data."""
     return statistics.histogram_auto(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def histogram_fixed_job(spark, tables_dir):
+    """Thirty equal-width bins of workbook quantities."""
     return statistics.histogram_fixed(sheet_rows(spark, tables_dir), "Quantity", 30)
 
 
 def box_stats_job(spark, tables_dir):
+    """Quartiles, whiskers and outlier counts of each numeric workbook column."""
     return statistics.box_stats(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def correlation_matrix_job(spark, tables_dir):
+    """Pearson correlation of every ordered pair of numeric workbook columns."""
     return statistics.correlation_matrix(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def normality_test_job(spark, tables_dir):
+    """Shapiro-Wilk W and p of each numeric workbook column on at most 1,000 sampled values."""
     return statistics.normality_test(sheet_rows(spark, tables_dir, occurrence=True), NUMERIC)
 
 
 def sample_exact_job(spark, tables_dir):
+    """A seeded sample of exactly min(100,000, rows) workbook rows without replacement."""
     return statistics.sample_exact(sheet_rows(spark, tables_dir, occurrence=True), SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def cast_measures_job(spark, tables_dir):
+    """Workbook rows with a 32-bit Quantity and a double UnitPrice."""
     return cast_measures(sheet_rows(spark, tables_dir))
 
 
 def impute_median_job(spark, tables_dir):
+    """Workbook rows with missing numeric values filled by exact column medians."""
     return imputation.impute_median(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def impute_median_approx_job(spark, tables_dir):
+    """Workbook rows with missing numeric values filled by sketch medians."""
     return imputation.impute_median_approx(sheet_rows(spark, tables_dir), NUMERIC)
 
 
 def impute_mode_job(spark, tables_dir):
+    """Workbook rows with missing text filled by each column's most frequent value."""
     return imputation.impute_mode(sheet_rows(spark, tables_dir), TEXT)
 
 

@@ -71,22 +71,27 @@ def preview_rows_job(spark, tables_dir):
 # Star tables.
 
 def dim_customer_job(spark, tables_dir):
+    """Customer dimension: distinct (CustomerID, Country) pairs of silver."""
     return star.dim_customer(silver_of(spark, tables_dir), run_timestamp())
 
 
 def dim_product_job(spark, tables_dir):
+    """Product dimension: distinct (stock_code, description, unit_price) triples of silver."""
     return star.dim_product(silver_of(spark, tables_dir), run_timestamp())
 
 
 def dim_date_job(spark, tables_dir):
+    """Date dimension: the calendar days of silver with their attributes."""
     return star.dim_date(silver_of(spark, tables_dir), run_timestamp())
 
 
 def dim_invoice_job(spark, tables_dir):
+    """Invoice dimension: distinct invoice numbers typed Return or Regular."""
     return star.dim_invoice(silver_of(spark, tables_dir), run_timestamp())
 
 
 def fact_sales_job(spark, tables_dir):
+    """Sales fact: silver lines with a known date, keyed by date_id."""
     return star.fact_sales(silver_of(spark, tables_dir), run_timestamp())
 
 
@@ -107,63 +112,77 @@ def sales_summary_order_basis_job(spark, tables_dir):
 
 
 def customer_metrics_job(spark, tables_dir):
+    """Orders, spend, average line value and last purchase per customer and country."""
     return marts.customer_metrics(silver_of(spark, tables_dir))
 
 
 def customer_segments_job(spark, tables_dir):
+    """Each customer-country pair labelled High, Medium or Low Value."""
     return marts.customer_segments(marts.customer_metrics(silver_of(spark, tables_dir)))
 
 
 # Reports.
 
 def daily_sales_job(spark, tables_dir):
+    """Lines, invoices, units and revenue per sales day of the star schema."""
     s = _star(spark, tables_dir)
     return reports.daily_sales(s["fact_sales"], s["dim_date"])
 
 
 def revenue_by_quarter_and_type_job(spark, tables_dir):
+    """Invoices, lines and revenue per year, quarter and invoice type."""
     s = _star(spark, tables_dir)
     return reports.revenue_by_quarter_and_type(s["fact_sales"], s["dim_date"], s["dim_invoice"])
 
 
 def weekday_revenue_job(spark, tables_dir):
+    """Sales days, lines, revenue and revenue per day for each day of the week."""
     s = _star(spark, tables_dir)
     return reports.weekday_revenue(s["fact_sales"], s["dim_date"])
 
 
 def top_customers_by_spend_job(spark, tables_dir):
+    """The ten customer-country pairs with the highest spend."""
     return reports.top_customers_by_spend(marts.customer_metrics(silver_of(spark, tables_dir)), 10)
 
 
 def top_products_by_revenue_job(spark, tables_dir):
+    """The twenty stock codes with the highest revenue."""
     return reports.top_products_by_revenue(_star(spark, tables_dir)["fact_sales"], 20)
 
 
 def country_segment_mix_job(spark, tables_dir):
+    """Customers and spend per country and value segment."""
     return reports.country_segment_mix(marts.customer_metrics(silver_of(spark, tables_dir)))
 
 
 def product_variants_job(spark, tables_dir):
+    """Stock codes held under more than one description or price."""
     return reports.product_variants(_star(spark, tables_dir)["dim_product"])
 
 
 def customer_country_conflicts_job(spark, tables_dir):
+    """Customers seen under two or more countries in silver."""
     return reports.customer_country_conflicts(silver_of(spark, tables_dir))
 
 
 def describe_by_country_job(spark, tables_dir):
+    """Distribution of silver line amounts per country."""
     return reports.describe_by_country(silver_of(spark, tables_dir))
 
 
 def price_outliers_job(spark, tables_dir):
+    """Silver lines priced outside their stock code's 1.5-IQR fences."""
     return reports.price_outliers(silver_of(spark, tables_dir))
 
 
 def late_arrivals_job(spark, tables_dir):
+    """Per landing day, lines and lines landing over a day after their invoice time."""
     return reports.late_arrivals(_raw(spark, tables_dir))
 
 
 def returns_by_country_month_job(spark, tables_dir):
+    """Returned units and value per country and month from raw credit notes."""
     return reports.returns_by_country_month(_raw(spark, tables_dir))
 
 

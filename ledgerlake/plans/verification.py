@@ -29,6 +29,7 @@ def lake_paths(lake_root: str, names: list[str]) -> dict[str, str]:
 
 
 def requirement_layer(table: str) -> str:
+    """The requirements layer of a lake table: 'silver' or 'gold_<table>'."""
     return "silver" if table == "silver" else f"gold_{table}"
 
 

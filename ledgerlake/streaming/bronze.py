@@ -23,4 +23,5 @@ def bronze_stream(spark: SparkSession, landing: str, bronze: str, checkpoint: st
 
 
 def read_bronze(spark: SparkSession, bronze: str) -> DataFrame:
+    """The committed bronze rows (the sink's metadata log hides unfinished files)."""
     return spark.read.schema(INVOICE_LINES).parquet(bronze)
