@@ -38,6 +38,37 @@ def desc(column: str) -> Order:
     return Order(column, True)
 
 
+def struct_sort_fields(df: DataFrame, order: list[Order]) -> list[Column]:
+    """Struct fields whose ascending struct order equals ``order``.
+
+    Spark orders a struct field by field with nulls first, so each field is
+    preceded by a null flag; descending numbers are negated, with a NaN flag
+    first for doubles.  ``min`` over such a struct is the first row under
+    ``order``, usable where windows are not (streaming aggregations).
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    fields: list[Column] = []
+    for i, o in enumerate(order):
+        c = F.col(o.column)
+        dtype = types[o.column]
+        fields.append(c.isNull().alias(f"_n{i}"))
+        if not o.descending:
+            fields.append(c.alias(f"_v{i}"))
+        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+            fields.append((~F.isnan(c)).alias(f"_f{i}"))
+            fields.append(F.negative(c).alias(f"_v{i}"))
+        elif isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType)):
+            fields.append(F.negative(c.cast("bigint")).alias(f"_v{i}"))
+        else:
+            raise TypeError(f"descending struct order is not supported for {o.column} of type {dtype.simpleString()}")
+    return fields
+
+
+def first_row(df: DataFrame, order: list[Order], payload: list[str]) -> Column:
+    """Aggregate: the ``payload`` columns (as ``_row``) of the first row under ``order``."""
+    return F.min(F.struct(*struct_sort_fields(df, order), F.struct(*payload).alias("_row")))
+
+
 def window_order(df: DataFrame, order: list[Order]) -> list[Column]:
     """Window sort expressions of ``order``: nulls last, NaN first when descending."""
     return [F.col(o.column).desc_nulls_last() if o.descending else F.col(o.column).asc_nulls_last() for o in order]

@@ -6,14 +6,15 @@ the smallest SourceFile), and any later line of that key is dropped however
 late it lands.  A kept line is output only when it is positive, but its key is
 remembered either way.
 
-Each micro-batch is handled in ``foreachBatch``: the batch is reduced to one
-line per key (combined map-side), keys already remembered are removed with an
-anti-join, and the new keys and silver rows are written to folders named by
-the batch id.  Every ``snapshot_every`` batches the remembered keys are
-compacted into one snapshot, so a batch reads the latest snapshot plus the
-few key folders after it rather than one folder per earlier batch.  A batch
-replayed after a failure reads only keys of earlier batches and overwrites
-its own folders, so it writes the same rows again and never twice.
+The memory is Spark's state store: an update-mode aggregation per key keeps
+the first-arrived line (``min`` over an order struct) and the first and last
+micro-batch times the key was seen (``current_timestamp()`` is the batch time
+in a stream and is replayed with its batch).  Each micro-batch's output holds
+the keys it touched, and a key is new exactly when both times equal this
+batch's time, so a batch costs lookups of its own keys only.  The batch
+handler waits until the clock has passed its batch time, so no two batches
+share one.  New keys' silver rows go to a folder per batch id (overwritten if
+the batch is replayed), partitioned by invoice month.
 
 The monthly country mart is kept current in the same batch: only the
 (Country, Month) groups touched by the batch's new rows are recomputed from
@@ -24,16 +25,21 @@ only the touched months of every batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as _dt
+import time
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ledgerlake.functions.dates import month_start, parse_invoice_time
-from ledgerlake.functions.ordering import asc, first_per_key
+from ledgerlake.functions.ordering import asc, first_row
 from ledgerlake.operators.cleaning import LINE_KEY, SURVIVOR_ORDER, drop_null_keys, fill_defaults, filter_positive
 from ledgerlake.operators.marts import sales_summary
 from ledgerlake.schemas import SILVER_COLUMNS
 from ledgerlake.streaming.common import committed_batches, landing_stream, run_to_end
 
 ARRIVAL_ORDER = [asc("ReceivedAt")] + SURVIVOR_ORDER + [asc("SourceFile")]
+SURVIVOR_COLUMNS = SILVER_COLUMNS[:-1]
 
 
 def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
@@ -47,53 +53,26 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
 class SilverStream:
     """Folders of one streaming silver job below ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, with_mart: bool, snapshot_every: int = 20):
+    def __init__(self, spark: SparkSession, root: str, with_mart: bool):
         self.spark = spark
-        self.keys = f"{root}/state/keys"
-        self.snapshots = f"{root}/state/snapshots"
-        self.snapshot_every = snapshot_every
         self.silver = f"{root}/silver"
         self.mart = f"{root}/sales_summary"
         self.with_mart = with_mart
 
-    def _remembered(self, batch_id: int) -> DataFrame | None:
-        """Keys of all batches before ``batch_id``: a snapshot plus later key folders."""
-        snaps = [b for b in committed_batches(self.spark, self.snapshots, "through=") if b < batch_id]
-        base = snaps[-1] if snaps else -1
-        parts = []
-        if snaps:
-            parts.append(self.spark.read.parquet(f"{self.snapshots}/through={base}"))
-        later = [b for b in committed_batches(self.spark, self.keys) if base < b < batch_id]
-        if later:
-            parts.append(self.spark.read.parquet(self.keys)
-                         .where((F.col("batch_id") > base) & (F.col("batch_id") < batch_id)).drop("batch_id"))
-        if not parts:
-            return None
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-    def _snapshot(self, batch_id: int) -> None:
-        keys = self._remembered(batch_id + 1)
-        if keys is not None:
-            keys.write.mode("overwrite").parquet(f"{self.snapshots}/through={batch_id}")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        lines = fill_defaults(drop_null_keys(batch))
-        first = first_per_key(lines, LINE_KEY, ARRIVAL_ORDER)
-        seen = self._remembered(batch_id)
-        new = first if seen is None else first.join(seen, LINE_KEY, "left_anti")
-        new = new.persist()
-        try:
-            new.select(*LINE_KEY).write.mode("overwrite").parquet(f"{self.keys}/batch_id={batch_id}")
-            rows = filter_positive(new.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))
-                                   .withColumn("TotalAmount", F.col("Quantity") * F.col("UnitPrice")))
-            (rows.select(*SILVER_COLUMNS, F.date_format(month_start("InvoiceDate"), "yyyy-MM").alias("month"))
-             .write.mode("overwrite").partitionBy("month").parquet(f"{self.silver}/batch_id={batch_id}"))
-        finally:
-            new.unpersist()
-        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
-            self._snapshot(batch_id)
+    def process(self, touched: DataFrame, batch_id: int) -> None:
+        obs = Observation(f"batch_{batch_id}_{uuid.uuid4().hex[:8]}")
+        observed = touched.observe(obs, F.max("_last_seen").alias("stamp"))
+        new = observed.where(F.col("_first_seen") == F.col("_last_seen")).select(*LINE_KEY, "_best._row.*")
+        rows = filter_positive(new.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))
+                               .withColumn("TotalAmount", F.col("Quantity") * F.col("UnitPrice")))
+        (rows.select(*SILVER_COLUMNS, F.date_format(month_start("InvoiceDate"), "yyyy-MM").alias("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(f"{self.silver}/batch_id={batch_id}"))
+        stamp = obs.get["stamp"]
         if self.with_mart:
             self._update_mart(batch_id)
+        if stamp is not None:
+            while _dt.datetime.now() <= stamp + _dt.timedelta(milliseconds=2):
+                time.sleep(0.002)
 
     def _update_mart(self, batch_id: int) -> None:
         silver = self.spark.read.parquet(self.silver).where(F.col("batch_id") <= batch_id)
@@ -123,11 +102,15 @@ class SilverStream:
 
 
 def silver_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, with_mart: bool = False,
-                  max_files_per_trigger: int | None = None, snapshot_every: int = 20) -> SilverStream:
+                  max_files_per_trigger: int | None = None) -> SilverStream:
     """Runs the streaming silver job until no landed file is left."""
-    job = SilverStream(spark, root, with_mart, snapshot_every)
-    query = (landing_stream(spark, landing, max_files_per_trigger).writeStream
-             .foreachBatch(job.process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    job = SilverStream(spark, root, with_mart)
+    lines = (fill_defaults(drop_null_keys(landing_stream(spark, landing, max_files_per_trigger)))
+             .withColumn("_seen", F.current_timestamp()))
+    per_key = lines.groupBy(*LINE_KEY).agg(
+        first_row(lines, ARRIVAL_ORDER, [c for c in SURVIVOR_COLUMNS if c not in LINE_KEY]).alias("_best"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+    query = (per_key.writeStream.outputMode("update").foreachBatch(job.process)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_to_end(query)
     return job
