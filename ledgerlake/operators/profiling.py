@@ -95,10 +95,16 @@ def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, columns: list[str], relative_sd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimates of the distinct non-null values per column."""
-    one = df.agg(*[F.approx_count_distinct(c, relative_sd).cast("double").alias(f"d_{i}")
-                   for i, c in enumerate(columns)])
-    return _rows_per_column(one, columns, ["d"], "column_name, distinct_estimate")
+    """HyperLogLog++ estimates of the distinct non-null values per column.
+
+    The columns are unpivoted so that one sketch aggregate runs per column
+    group; a wide aggregate holding one large sketch buffer per column
+    generates very large code.  ``relative_sd`` 0.005 (2^16 registers) keeps
+    small cardinalities, where register collisions dominate, within a few
+    tenths of a percent.
+    """
+    return (long_values(df, columns).groupBy("column_name")
+            .agg(F.approx_count_distinct("value", relative_sd).cast("double").alias("distinct_estimate")))
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], relative_error: float = 0.001) -> DataFrame:
