@@ -142,8 +142,13 @@ def compact(spark: SparkSession, root: str, progress: dict) -> dict:
     return {**progress, "base": target, "compacted_through": progress["last_day"]}
 
 
-def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_after: bool = True) -> dict | None:
-    """Merges every landing day after the last recorded one, then compacts."""
+def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_every_days: int = 30) -> dict | None:
+    """Merges every landing day after the last recorded one.
+
+    The deltas are folded into a new base when there is none yet or when at
+    least ``compact_every_days`` merged days lie beyond the current base, so
+    reads see a bounded number of delta days and compaction is amortised.
+    """
     use_lake_settings(spark)
     progress = read_progress(spark, root) or {}
     last = write_deltas(spark, root, raw, progress.get("last_day"))
@@ -151,7 +156,9 @@ def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_a
         return None
     progress = {**progress, "last_day": last}
     write_progress(spark, root, progress)
-    if compact_after:
+    through = progress.get("compacted_through")
+    behind = (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(through)).days if through else None
+    if behind is None or behind >= compact_every_days:
         progress = compact(spark, root, progress)
         write_progress(spark, root, progress)
     return progress

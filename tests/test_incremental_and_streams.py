@@ -25,7 +25,8 @@ def test_incremental_merge_equals_silver_after_each_restart(spark, small_dir, tm
     part = incremental.read_silver(spark, root)
     assert_rows_match(_rows(part), _rows(cleaning.silver_clean(raw.where(F.col("ReceivedAt") < F.lit(cut)))),
                       SILVER_COLUMNS)
-    incremental.merge_landing_days(spark, raw, root)
+    incremental.merge_landing_days(spark, raw.where(F.col("ReceivedAt") < F.lit(dt.datetime(2023, 10, 3))), root)
+    incremental.merge_landing_days(spark, raw, root, compact_every_days=10_000)
     incremental.merge_landing_days(spark, raw, root)
     assert_rows_match(_rows(incremental.read_silver(spark, root)), _rows(cleaning.silver_clean(raw)), SILVER_COLUMNS)
     as_of = incremental.read_silver(spark, root, "2023-09-16")
