@@ -155,14 +155,16 @@ def cleaning_funnel(raw: DataFrame) -> DataFrame:
     business = raw.select(*[c for c in raw.columns if c in SILVER_COLUMNS])
     totals = business.agg(F.count(F.lit(1)).alias("raw"), F.count_if(~has_keys).alias("missing_key"),
                           F.count_if(has_keys).alias("_keyed"))
-    survivors = first_per_key(fill_defaults(business.where(has_keys)), LINE_KEY, SURVIVOR_ORDER)
-    keyed = survivors.agg(
+    winners = first_per_key(fill_defaults(business.where(has_keys)), LINE_KEY, SURVIVOR_ORDER)
+    keyed = winners.agg(
         F.count(F.lit(1)).alias("_keys"),
         F.count_if(~(F.col("Quantity") > 0)).alias("non_positive_quantity"),
         F.count_if((F.col("Quantity") > 0) & ~(F.col("UnitPrice") > 0)).alias("non_positive_price"),
         F.count_if((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)).alias("kept"))
-    dup = totals.select((F.col("_keyed")).alias("_keyed")).unionByName(
-        keyed.select((-F.col("_keys")).alias("_keyed"))).agg(F.sum("_keyed").alias("duplicate_key"))
+    # Duplicates are keyed rows minus keys: the sum of the two one-row counts,
+    # one of them negated, so the two aggregates need no join.
+    dup = totals.select(F.col("_keyed").alias("_n")).unionByName(
+        keyed.select((-F.col("_keys")).alias("_n"))).agg(F.sum("_n").alias("duplicate_key"))
     return (_stack(totals, ["raw", "missing_key"])
             .unionByName(_stack(keyed, ["kept", "non_positive_quantity", "non_positive_price"]))
             .unionByName(_stack(dup, ["duplicate_key"])))
