@@ -12,10 +12,6 @@ import duckdb
 TABLES = ["invoice_lines", "sheet_rows", "column_requirements"]
 
 
-def tables_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
