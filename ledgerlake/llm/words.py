@@ -19,22 +19,37 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 _BYTES = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _SPREAD)
-_PLACES = np.cumprod(np.full(1 << 16, _SPREAD | np.uint64(1)), dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.full(n, base, np.uint64))
+
+
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_UP, _DOWN = _powers(_BASE, 1 << 16), _powers(_INVERSE, 1 << 16)
+
+
 def word_codes(text: str | None) -> np.ndarray:
-    """One code per word, in order; none for a null or blank text."""
+    """One code per word, in order; none for a null or blank text.
+
+    A word's bytes are weighted by powers of their places and summed; running
+    sums over the whole text give all words at once, and the inverse power of a
+    word's first place makes its code independent of where it stands.
+    """
     data = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-    solid = ~_SPACE[data]
-    first = np.flatnonzero(solid & np.concatenate(([True], ~solid[:-1]))) if len(data) else np.zeros(0, np.int64)
-    if not len(first):
+    solid = np.zeros(len(data) + 2, bool)
+    np.logical_not(_SPACE[data], out=solid[1:-1])
+    edges = np.flatnonzero(solid[1:] != solid[:-1])
+    if not len(edges):
         return np.zeros(0, np.uint64)
-    data = data[solid]
-    starts = np.cumsum(solid)[first] - 1
-    lengths = np.diff(np.append(starts, len(data)))
-    place = (np.arange(len(data)) - np.repeat(starts, lengths)) & 0xFFFF
-    return mixed(np.add.reduceat(_BYTES[data] * _PLACES[place], starts))
+    n = len(data)
+    up, down = (_UP, _DOWN) if n <= len(_UP) else (_powers(_BASE, n), _powers(_INVERSE, n))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_BYTES[data] * up[:n], out=sums[1:])
+    starts, ends = edges[::2], edges[1::2]
+    return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
