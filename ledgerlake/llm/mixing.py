@@ -126,10 +126,10 @@ def mixed_copies(documents: DataFrame, key: str, weights: tuple[int, ...] = (1,
 
 
 def document_sizes(documents: DataFrame) -> DataFrame:
-    """(doc_id, source, size in words) of every document, stored once."""
+    """(doc_id, source, size in words, text_key) of every document, stored once."""
     ensure_checkpoint_dir(documents.sparkSession)
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    return documents.select("doc_id", "source", words.alias("size")).checkpoint()
+    return documents.select("doc_id", "source", words.alias("size"), F.xxhash64("text").alias("text_key")).checkpoint()
 
 
 def mix_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,12 +141,13 @@ def compare_batch(batch: pd.DataFrame) -> pd.DataFrame:
 
 
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, group_id, n_links) of every row.
+    """(key, text_key, group_id, n_links, first_of_group) of every row.
 
     Two documents are linked if the Jaccard similarity of their word 5-grams is
     0.8 or more; a text of fewer words is one shingle.  ``group_id`` is the
     smallest key reached by links, ``n_links`` counts linked documents, copies
-    included.  Documents without words link to none.  Rows that repeat a key
+    included.  ``first_of_group`` marks one text of each group, and ``text_key`` is
+    ``xxhash64`` of a row's text.  Documents without words link to none.  Rows that repeat a key
     are one document with several texts; a row without a key goes by a negative
     number made from its text.
     """
@@ -183,15 +184,16 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     roots = components.connected_components(
         found.where("document <> root").select(F.col("document").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("document").agg(F.sum("links").alias("links"))
-    groups = (sets.select("shingle_key", "document", "copies").join(links, "document", "left")
+    groups = (sets.select("shingle_key", "document", F.col("text_key").alias("first_text"), "copies").join(links, "document", "left")
               .join(roots.withColumnRenamed("node", "document"), "document", "left")
-              .select("shingle_key", F.coalesce("root", "document").alias("root"),
+              .select("shingle_key", "first_text", F.coalesce("root", "document").alias("root"),
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links")))
-    return sketched.select("_key", "document", "shingle_key").join(groups, "shingle_key", "left").select(
-        F.col("_key").alias(key), F.coalesce("root", "document").alias("group_id"),
-        F.coalesce("links", F.lit(0)).alias("n_links"), "document")
+    first = (F.col("document") == F.col("root")) & (F.col("text_key") == F.col("first_text"))
+    return sketched.select("_key", "document", "text_key", "shingle_key").join(groups, "shingle_key", "left").select(
+        F.col("_key").alias(key), "text_key", F.coalesce("root", "document").alias("group_id"),
+        F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce(first, F.lit(True)).alias("first_of_group"))
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group and number of links of every document."""
-    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("document")
+    return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text_key")
