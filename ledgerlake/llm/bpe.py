@@ -161,34 +161,38 @@ def groups_of(texts: list[str], characters: int = 1 << 20):
 
 
 def encoder(tokenizer: FragmentTokenizer):
-    """Column function: text to an array of ids; null is encoded as empty text."""
+    """Column function: text to its ids and the text decoded from them; null is encoded as empty text."""
     ship_by_value(sys.modules[__name__])
 
     def encode(texts: pa.Array) -> pa.Array:
         rows = [ids for group in groups_of([text.as_py() or "" for text in texts]) for ids in tokenizer.encode_all(group)]
         offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]))
+        return pa.StructArray.from_arrays(
+            [pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows])),
+             pa.array([tokenizer.decode(ids.tolist()) for ids in rows], pa.string())], ["ids", "decoded"])
 
-    return F.arrow_udf(encode, "array<int>")
+    return F.arrow_udf(encode, "struct<ids:array<int>,decoded:string>")
 
 
 def decoder(tokenizer: FragmentTokenizer):
-    """Column function: array of ids to text; null is decoded as empty."""
+    """Column function: stored array of ids to text; null is decoded as empty."""
     ship_by_value(sys.modules[__name__])
 
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([tokenizer.decode(row.values.to_numpy().tolist() if row.is_valid else []) for row in rows],
-                        pa.string())
+        return pa.array([tokenizer.decode(row.as_py() or []) for row in rows], pa.string())
 
     return F.arrow_udf(decode, "string")
 
 
+def read_tokenizer(tokenizer_dir: str | None = None) -> FragmentTokenizer:
+    """The byte-level tokenizer in a folder, by default the one TOKENIZER_DIR names."""
+    return FragmentTokenizer(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``documents`` with ``ids`` and the text ``decoded`` from them."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    tokenizer = FragmentTokenizer(os.path.join(folder, "byte_bpe_50k.json"))
-    return (documents.withColumn("ids", encoder(tokenizer)("text"))
-            .withColumn("decoded", decoder(tokenizer)("ids")))
+    coded = documents.withColumn("_coded", encoder(read_tokenizer(tokenizer_dir))("text"))
+    return coded.withColumns({"ids": F.col("_coded.ids"), "decoded": F.col("_coded.decoded")}).drop("_coded")
 
 
 def encode_documents_query(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
