@@ -112,18 +112,30 @@ def _linked(texts: pd.Series, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return linked
 
 
-def compare_batch(batch: pd.DataFrame) -> pd.DataFrame:
-    """Links of all documents in some pieces of work: (document, root, links)."""
-    piece = ["bucket", "left", "right"]
-    batch = batch.drop_duplicates([*piece, "document"]).sort_values([*piece, "side"], ignore_index=True)
+PIECE = ["bucket", "left", "right"]
+
+
+def _candidates(batch: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
+    """The documents in order of their piece of work, and the index pairs that survive the comparison."""
+    batch = batch.drop_duplicates([*PIECE, "document"]).sort_values([*PIECE, "side"], ignore_index=True)
     values = np.frombuffer(b"".join(batch["sketch"]), np.uint16).reshape(len(batch), HASHES)
-    n = np.arange(len(batch))
-    number = batch.groupby(piece, sort=False).ngroup().to_numpy()
+    number = batch.groupby(PIECE, sort=False).ngroup().to_numpy()
     end = np.searchsorted(number, number, side="right")
     side, two_sided = batch["side"].to_numpy(), (batch["left"] != batch["right"]).to_numpy()
     second = np.searchsorted(2 * number + side, 2 * number + 1)
-    first = np.where(two_sided, np.where(side == 0, second, end), n + 1)
-    i, j = _surviving_pairs(values, batch["band"].to_numpy(), first, end)
+    first = np.where(two_sided, np.where(side == 0, second, end), np.arange(len(batch)) + 1)
+    return batch, *_surviving_pairs(values, batch["band"].to_numpy(), first, end)
+
+
+def promising(batch: pd.DataFrame) -> pd.DataFrame:
+    """Documents that still have a partner, so that only their texts are fetched."""
+    batch, i, j = _candidates(batch)
+    return batch.iloc[np.unique(np.concatenate([i, j]))]
+
+
+def compare_batch(batch: pd.DataFrame) -> pd.DataFrame:
+    """Links of all documents in some pieces of work: (document, root, links)."""
+    batch, i, j = _candidates(batch)
     document, copies = batch["document"].to_numpy(), batch["copies"].to_numpy()
     if len(i):
         linked = _linked(batch["text"], i, j)
@@ -177,9 +189,10 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
                        .alias("side")))
     batches = max(1, sets.count() // BATCH_DOCUMENTS)
     work = (members.join(sets.select("document", "text_key", "sketch"), ["document", "text_key"])
-            .join(rows.select("document", "text_key", "text"), ["document", "text_key"])
-            .withColumn("batch", F.pmod(F.xxhash64("bucket", "left", "right"), F.lit(batches))))
-    found = work.groupBy("batch").applyInPandas(compare_batch, "document long, root long, links long").checkpoint()
+            .withColumn("batch", F.pmod(F.xxhash64(*PIECE), F.lit(batches))))
+    kept = work.groupBy("batch").applyInPandas(promising, work.schema)
+    found = (kept.join(rows.select("document", "text_key", "text"), ["document", "text_key"])
+             .groupBy("batch").applyInPandas(compare_batch, "document long, root long, links long").checkpoint())
 
     roots = components.connected_components(
         found.where("document <> root").select(F.col("document").alias("a"), F.col("root").alias("b")))
