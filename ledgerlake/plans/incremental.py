@@ -7,20 +7,17 @@ survivors, so re-applying a day changes nothing and row order never matters.
 
 Storage is log-structured, as in merge-on-read table formats:
 
-* each landing day's survivors are stored with their day, in partitions
-  ``deltas/landing_month=M``; all pending days are computed by one parallel
-  job that rewrites the months they fall in (from the month's first day), so
-  a day written again is overwritten with the same rows;
-* a compaction folds the deltas into a new base folder (bases are never
-  rewritten; each is named by the day it is compacted through);
-* numbered files in ``_progress/`` record the last merged day, the current
-  base folder and the day it is compacted through; a record is added only
-  after the data it names is complete, so a stop at any point resumes after
-  the last recorded day.
-
-The table as of any merged day D is the base (when compacted no later than
-D) plus the deltas up to D, reduced per key; it equals silver_clean over all
-lines received up to and including D.
+* every step writes the survivors of its landing days, with their day, to a
+  new folder below ``deltas/``; no folder is ever written again, so lines that
+  are passed once are never lost and lines passed twice change nothing;
+* a compaction folds the deltas into a new base folder;
+* numbered files in ``_progress/`` record the last merged day, all deltas, the
+  current base and the deltas in it.  A record is added only after the data it
+  names is complete, so a stop repeats one step at most.
+
+The table as of any merged day D is the base (when compacted no later than D)
+plus the other deltas' days up to D, reduced per key; it equals silver_clean
+over all lines received up to and including D.
 """
 
 from __future__ import annotations
@@ -29,7 +26,7 @@ import datetime as _dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.functions.dates import parse_invoice_time
 from ledgerlake.functions.ordering import first_per_key
@@ -91,74 +88,64 @@ def write_progress(spark: SparkSession, root: str, progress: dict) -> None:
 def day_survivors(lines: DataFrame) -> DataFrame:
     """One pre-filter survivor per key and landing day of raw lines."""
     business = lines.select(*SURVIVOR_COLUMNS, F.to_date("ReceivedAt").alias("landing_day"))
-    survivors = first_per_key(fill_defaults(drop_null_keys(business)), LINE_KEY + ["landing_day"], SURVIVOR_ORDER)
-    return survivors.withColumn("landing_month", F.trunc("landing_day", "month"))
+    return first_per_key(fill_defaults(drop_null_keys(business)), LINE_KEY + ["landing_day"], SURVIVOR_ORDER)
 
 
 def _reduce(df: DataFrame) -> DataFrame:
     return first_per_key(df.select(*SURVIVOR_COLUMNS), LINE_KEY, SURVIVOR_ORDER)
 
 
-def write_deltas(spark: SparkSession, root: str, raw: DataFrame, after_day: str | None) -> str | None:
-    """Writes the survivors of every landing day after ``after_day``; returns the last day.
-
-    Only the months holding those days are replaced (dynamic overwrite); the
-    first of them is recomputed from its first day, which rewrites any
-    already merged days of that month with the same rows.
-    """
-    pending = raw
-    if after_day is not None:
-        first = _dt.date.fromisoformat(after_day) + _dt.timedelta(days=1)
-        pending = raw.where(F.col("ReceivedAt") >= F.lit(_dt.datetime(first.year, first.month, 1)))
-    deltas = day_survivors(pending).hint("rebalance", "landing_month")
-    obs = Observation(f"days_{uuid.uuid4().hex[:8]}")
-    (deltas.observe(obs, F.max("landing_day").alias("last")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("landing_month").parquet(f"{root}/deltas"))
-    last = obs.get["last"]
-    return last.isoformat() if last is not None else after_day
-
-
-def _deltas(spark: SparkSession, root: str, after: str | None, through: str) -> DataFrame | None:
-    p, fs = _fs(spark, f"{root}/deltas")
-    if not fs.exists(p):
+def _deltas(spark: SparkSession, root: str, names: list[str], through: str) -> DataFrame | None:
+    """Survivors of the named deltas' landing days up to ``through``."""
+    if not names:
         return None
-    d = spark.read.parquet(f"{root}/deltas").where(F.col("landing_day") <= F.lit(through).cast("date"))
-    d = d.where(F.col("landing_month") <= F.trunc(F.lit(through).cast("date"), "month"))
-    if after is not None:
-        d = d.where((F.col("landing_day") > F.lit(after).cast("date"))
-                    & (F.col("landing_month") >= F.trunc(F.lit(after).cast("date"), "month")))
-    return d.drop("landing_day", "landing_month")
+    stored = spark.read.parquet(*[f"{root}/{name}" for name in names])
+    return stored.where(F.col("landing_day") <= F.lit(through).cast("date")).drop("landing_day")
+
+
+def _beyond_base(progress: dict) -> list[str]:
+    return [name for name in progress["deltas"] if name not in set(progress["in_base"])]
 
 
 def compact(spark: SparkSession, root: str, progress: dict) -> dict:
-    """Folds the deltas after the base into a new base folder."""
-    base, through = progress.get("base"), progress.get("compacted_through")
-    parts = _deltas(spark, root, through, progress["last_day"])
-    if base is not None:
-        stored = spark.read.parquet(f"{root}/{base}")
-        parts = stored if parts is None else stored.unionByName(parts)
+    """Folds the deltas that the base lacks into a new base folder."""
+    parts = _deltas(spark, root, _beyond_base(progress), progress["last_day"])
+    if progress["base"] is not None:
+        parts = spark.read.parquet(f"{root}/{progress['base']}").unionByName(parts)
     target = f"base/through={progress['last_day']}-{uuid.uuid4().hex[:12]}"
     _reduce(parts).write.mode("errorifexists").parquet(f"{root}/{target}")
-    return {**progress, "base": target, "compacted_through": progress["last_day"]}
+    return {**progress, "base": target, "compacted_through": progress["last_day"], "in_base": progress["deltas"]}
 
 
-def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_every_days: int = 30) -> dict | None:
-    """Merges every landing day after the last recorded one.
+def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_every_days: int = 30,
+                       step_days: int = 366) -> dict | None:
+    """Merges the landing days from the last recorded one on; returns the progress, None before any line.
 
-    The deltas are folded into a new base when there is none yet or when at
-    least ``compact_every_days`` merged days lie beyond the current base, so
-    reads see a bounded number of delta days and compaction is amortised.
+    ``raw`` may hold the whole history or only what has landed since.  The last
+    recorded day is merged again, as more of it may have landed.  A backlog is
+    merged in steps of ``step_days`` landing days, each recorded when done.  The
+    deltas are folded into a new base when there is none yet or when at least
+    ``compact_every_days`` merged days lie beyond it.
     """
     use_lake_settings(spark)
-    progress = read_progress(spark, root) or {}
-    last = write_deltas(spark, root, raw, progress.get("last_day"))
-    if last is None:
+    progress = read_progress(spark, root) or {
+        "last_day": None, "deltas": [], "base": None, "compacted_through": None, "in_base": []}
+    day = F.to_date("ReceivedAt")
+    pending = raw if progress["last_day"] is None else raw.where(day >= F.lit(progress["last_day"]).cast("date"))
+    first, last = pending.agg(F.min(day), F.max(day)).first()
+    while first is not None and first <= last:
+        until = min(first + _dt.timedelta(days=step_days - 1), last)
+        name = f"deltas/{first.isoformat()}-{uuid.uuid4().hex[:12]}"
+        lines = pending.where(day.between(F.lit(first), F.lit(until)))
+        day_survivors(lines).write.mode("errorifexists").parquet(f"{root}/{name}")
+        progress = {**progress, "last_day": until.isoformat(), "deltas": [*progress["deltas"], name]}
+        write_progress(spark, root, progress)
+        first = until + _dt.timedelta(days=1)
+    if progress["last_day"] is None:
         return None
-    progress = {**progress, "last_day": last}
-    write_progress(spark, root, progress)
-    through = progress.get("compacted_through")
-    behind = (_dt.date.fromisoformat(last) - _dt.date.fromisoformat(through)).days if through else None
-    if behind is None or behind >= compact_every_days:
+    through = progress["compacted_through"]
+    last_day = _dt.date.fromisoformat(progress["last_day"])
+    if through is None or (last_day - _dt.date.fromisoformat(through)).days >= compact_every_days:
         progress = compact(spark, root, progress)
         write_progress(spark, root, progress)
     return progress
@@ -168,12 +155,12 @@ def stored_as_of(spark: SparkSession, root: str, day: str | None = None) -> Data
     """The stored table (pre-filter survivors) as of a merged landing day."""
     progress = read_progress(spark, root)
     day = day or progress["last_day"]
-    through = progress.get("compacted_through")
+    through = progress["compacted_through"]
     if through is not None and through <= day:
         base = spark.read.parquet(f"{root}/{progress['base']}")
-        more = _deltas(spark, root, through, day)
+        more = _deltas(spark, root, _beyond_base(progress), day)
         return base if more is None else _reduce(base.unionByName(more))
-    return _reduce(_deltas(spark, root, None, day))
+    return _reduce(_deltas(spark, root, progress["deltas"], day))
 
 
 def read_silver(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

@@ -50,6 +50,10 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+STORED_SILVER = ("InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp, "
+                 "UnitPrice double, CustomerID long, Country string, TotalAmount double, batch_id long, month string")
+
+
 class SilverStream:
     """Folders of one streaming silver job below ``root``."""
 
@@ -75,7 +79,7 @@ class SilverStream:
                 time.sleep(0.002)
 
     def _update_mart(self, batch_id: int) -> None:
-        silver = self.spark.read.parquet(self.silver).where(F.col("batch_id") <= batch_id)
+        silver = self._stored_silver().where(F.col("batch_id") <= batch_id)
         added = silver.where(F.col("batch_id") == batch_id)
         months = [r["month"] for r in added.select("month").distinct().collect()]
         touched = added.select("Country", month_start("InvoiceDate").alias("Month")).distinct()
@@ -85,16 +89,20 @@ class SilverStream:
             in_months = in_months | F.col("month").isNull()
         lines = silver.where(in_months).drop("batch_id", "month").withColumn("_Month", month_start("InvoiceDate"))
         cond = lines["Country"].eqNullSafe(touched["Country"]) & lines["_Month"].eqNullSafe(touched["Month"])
-        fresh = sales_summary(lines.join(F.broadcast(touched), cond, "left_semi").drop("_Month"))
+        fresh = sales_summary(lines.join(touched, cond, "left_semi").drop("_Month"))
         earlier = [b for b in committed_batches(self.spark, self.mart) if b < batch_id]
         if earlier:
             previous = self.spark.read.parquet(f"{self.mart}/batch_id={earlier[-1]}")
-            kept = previous.join(F.broadcast(touched), _null_safe(previous, touched, ["Country", "Month"]), "left_anti")
+            kept = previous.join(touched, _null_safe(previous, touched, ["Country", "Month"]), "left_anti")
             fresh = kept.unionByName(fresh)
         fresh.write.mode("overwrite").parquet(f"{self.mart}/batch_id={batch_id}")
 
+    def _stored_silver(self) -> DataFrame:
+        """Silver with its partition columns, also when no batch had a surviving line."""
+        return self.spark.read.schema(STORED_SILVER).parquet(self.silver)
+
     def read_silver(self) -> DataFrame:
-        return self.spark.read.parquet(self.silver).drop("batch_id", "month").select(*SILVER_COLUMNS)
+        return self._stored_silver().drop("batch_id", "month").select(*SILVER_COLUMNS)
 
     def read_mart(self) -> DataFrame:
         last = committed_batches(self.spark, self.mart)[-1]

@@ -33,6 +33,31 @@ def test_incremental_merge_equals_silver_after_each_restart(spark, small_dir, tm
     assert_rows_match(_rows(as_of), _rows(part), SILVER_COLUMNS)
 
 
+def test_days_merged_one_at_a_time_lose_nothing(spark, small_dir, tmp_path):
+    raw = invoice_lines(spark, small_dir).where("ReceivedAt < '2022-12-09'")
+    day = F.to_date("ReceivedAt")
+    days = [r[0] for r in raw.select(day).distinct().orderBy(1).collect()]
+    root = str(tmp_path / "daily")
+    for n, one in enumerate(days):
+        for _ in range(2 if n == 2 else 1):
+            incremental.merge_landing_days(spark, raw.where(day == F.lit(one)), root, compact_every_days=4)
+        expected = cleaning.silver_clean(raw.where(day <= F.lit(one)))
+        assert_rows_match(_rows(incremental.read_silver(spark, root)), _rows(expected), SILVER_COLUMNS)
+
+
+def test_stream_starts_with_a_batch_without_survivors(spark, small_dir, tmp_path):
+    raw = invoice_lines(spark, small_dir).where("ReceivedAt < '2022-12-20'")
+    landing = str(tmp_path / "landing")
+    raw.limit(5).withColumn("Quantity", F.lit(-1)).coalesce(1).write.parquet(f"{landing}/month=1")
+    job = silver.silver_stream(spark, f"{landing}/month=*/*.parquet", str(tmp_path / "s"), str(tmp_path / "c"), True)
+    assert job.read_silver().count() == 0 and job.read_mart().count() == 0
+    raw.where("StockCode is not null").coalesce(1).write.parquet(f"{landing}/month=2")
+    job = silver.silver_stream(spark, f"{landing}/month=*/*.parquet", str(tmp_path / "s"), str(tmp_path / "c"), True)
+    mart = marts.sales_summary(job.read_silver())
+    assert mart.count() > 0
+    assert_rows_match(_rows(job.read_mart()), _rows(mart), mart.columns)
+
+
 def _land(spark, raw, folder, months):
     lines = raw.withColumn("_m", F.date_format("ReceivedAt", "yyyy-MM"))
     for m in months:
