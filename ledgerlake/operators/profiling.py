@@ -77,9 +77,16 @@ def long_values(df: DataFrame, columns: list[str], cast: str | None = None) -> D
     return df.select(*values).unpivot([], columns, "column_name", "value")
 
 
+def _for_every_column(found: DataFrame, columns: list[str], count: str) -> DataFrame:
+    """``found`` with a row for columns it lacks (an empty table has no values), their ``count`` 0."""
+    every = found.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    joined = every.join(found, "column_name", "left")
+    return joined.withColumn(count, F.coalesce(count, F.lit(0).cast(found.schema[count].dataType)))
+
+
 def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
     """count, mean, std, min, quartiles, max of each numeric column (NaN as null)."""
-    return describe(long_values(df, columns, "double"), ["column_name"], "value")
+    return _for_every_column(describe(long_values(df, columns, "double"), ["column_name"], "value"), columns, "count")
 
 
 def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -103,11 +110,13 @@ def approx_distinct_counts(df: DataFrame, columns: list[str], relative_sd: float
     small cardinalities, where register collisions dominate, within a few
     tenths of a percent.
     """
-    return (long_values(df, columns).groupBy("column_name")
-            .agg(F.approx_count_distinct("value", relative_sd).cast("double").alias("distinct_estimate")))
+    estimates = (long_values(df, columns).groupBy("column_name")
+                 .agg(F.approx_count_distinct("value", relative_sd).cast("double").alias("distinct_estimate")))
+    return _for_every_column(estimates, columns, "distinct_estimate")
 
 
 def approx_quartiles(df: DataFrame, columns: list[str], relative_error: float = 0.001) -> DataFrame:
     """count and sketch quartiles of each numeric column (NaN and null skipped)."""
     q = approx_quantiles(long_values(df, columns, "double"), ["column_name"], "value", QUARTILES, relative_error)
-    return q.select("column_name", F.col("count").cast("bigint"), "p25", "p50", "p75")
+    return _for_every_column(q.select("column_name", F.col("count").cast("bigint").alias("count"), "p25", "p50", "p75"),
+                             columns, "count")

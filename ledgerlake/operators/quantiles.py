@@ -5,11 +5,8 @@ Exact quantiles use the linear interpolation of pandas and NumPy: the value at
 two neighbouring values.
 
 The values are first reduced to a histogram of distinct values with their
-counts (combined map-side) and stored once by a checkpoint, its row count
-observed while it is written.  When that count is at most
-``WINDOW_RANK_LIMIT``, no group can exceed it, and ranks come from a running
-count over each group's values.  Beyond it, positions are found by
-distributed selection: the stored histogram is range-partitioned on (group,
+counts (combined map-side) and stored once by a checkpoint.  Positions are then
+found by distributed selection: the histogram is range-partitioned on (group,
 value) and frozen by a second checkpoint, so each partition is a fixed slice
 of the global order; the count of every (partition, group) chunk gives each
 chunk's offset, and running counts inside a chunk (never larger than one
@@ -19,15 +16,10 @@ distinct values is thus spread over many tasks instead of being ranked by one.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.session import ensure_checkpoint_dir
 
-# Largest stored histogram (distinct (group, value) rows) ranked by a window per group.
-WINDOW_RANK_LIMIT = 2_000_000
-
 
 def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """(groups, value, count) of the non-null, non-NaN values, as double."""
@@ -36,12 +28,10 @@ def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
             .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
 
 
-def stored_histogram(hist: DataFrame) -> tuple[DataFrame, int]:
-    """The histogram checkpointed once, with its number of rows."""
+def stored_histogram(hist: DataFrame) -> DataFrame:
+    """The histogram checkpointed once."""
     ensure_checkpoint_dir(hist.sparkSession)
-    obs = Observation(f"hist_{uuid.uuid4().hex[:8]}")
-    stored = hist.observe(obs, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
-    return stored, int(obs.get["rows"])
+    return hist.checkpoint(eager=True)
 
 
 def frozen_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
@@ -57,12 +47,8 @@ def frozen_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
     return ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
 
 
-def ranked_histogram(stored: DataFrame, rows: int, groups: list[str]) -> DataFrame:
+def ranked_histogram(stored: DataFrame, groups: list[str]) -> DataFrame:
     """(groups, _v, _c, _cum, _n) of a stored histogram of non-null values."""
-    if rows <= WINDOW_RANK_LIMIT:
-        running = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return stored.select(*groups, "_v", "_c", F.sum("_c").over(running).alias("_cum"),
-                             F.sum("_c").over(Window.partitionBy(*groups)).alias("_n"))
     return _ranked(frozen_histogram(stored, groups), groups)
 
 
@@ -95,8 +81,7 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
 
 def quantiles_of_histogram(hist: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
     """Quantiles from a (groups, ``_v``, ``_c``) histogram of distinct values."""
-    stored, rows = stored_histogram(hist)
-    return quantiles_of_ranked(ranked_histogram(stored, rows, groups), groups, probs)
+    return quantiles_of_ranked(ranked_histogram(stored_histogram(hist), groups), groups, probs)
 
 
 def quantiles_of_ranked(ranked: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
@@ -156,10 +141,10 @@ def describe(df: DataFrame, groups: list[str], value: str) -> DataFrame:
         raise ValueError("describe needs at least one group column")
     v = F.col(value).cast("double")
     clean = df.select(*groups, F.when(~F.isnan(v), v).alias("_v"))
-    stored, rows = stored_histogram(clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    stored = stored_histogram(clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
     present = stored.where(F.col("_v").isNotNull())
     moments = moments_of_histogram(present, groups)
-    quarts = quantiles_of_ranked(ranked_histogram(present, rows, groups), groups, QUARTILES).drop("n")
+    quarts = quantiles_of_ranked(ranked_histogram(present, groups), groups, QUARTILES).drop("n")
     every = stored.select(*groups).distinct()
     out = join_groups(join_groups(every, moments, groups), quarts, groups)
     return out.select(*groups, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

@@ -57,8 +57,8 @@ def histogram_auto(df: DataFrame, columns: list[str]) -> DataFrame:
     width = min(max(Freedman-Diaconis, Sturges-free sqrt rule / 2), Sturges);
     a constant column gets one bin of width 1 centred on its value.
     """
-    hist, rows = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
-    stats = (quantiles_of_ranked(ranked_histogram(hist, rows, ["column_name"]), ["column_name"],
+    hist = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
+    stats = (quantiles_of_ranked(ranked_histogram(hist, ["column_name"]), ["column_name"],
                                  {"q1": 0.25, "q3": 0.75})
              .join(hist.groupBy("column_name").agg(F.min("_v").alias("mn"), F.max("_v").alias("mx")), "column_name"))
     r = F.col("mx") - F.col("mn")
@@ -87,8 +87,8 @@ def histogram_fixed(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, IQR, whiskers and outlier count per numeric column."""
-    hist, rows = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
-    q = quantiles_of_ranked(ranked_histogram(hist, rows, ["column_name"]), ["column_name"],
+    hist = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
+    q = quantiles_of_ranked(ranked_histogram(hist, ["column_name"]), ["column_name"],
                             {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.select("column_name", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     low = F.col("q1") - 1.5 * F.col("iqr")

@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.shapiro import shapiro_wilk
@@ -127,11 +126,8 @@ def test_approximations_stay_within_their_bounds(spark, small_dir):
     assert filled.where(F.col("Quantity").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("window_limit", [0, 2_000_000], ids=["distributed", "window"])
-def test_exact_quantiles_of_a_group_spread_over_partitions(spark, monkeypatch, window_limit):
-    from ledgerlake.operators import quantiles
+def test_exact_quantiles_of_a_group_spread_over_partitions(spark):
     from ledgerlake.operators.quantiles import exact_quantiles
-    monkeypatch.setattr(quantiles, "WINDOW_RANK_LIMIT", window_limit)
     rng = np.random.default_rng(2)
     hot = [("hot", float(v)) for v in np.round(rng.normal(50, 20, 20000), 3)]
     small = [("a", 1.0), ("a", 2.0), ("a", 3.0), ("a", 10.0), (None, 4.0), (None, 4.0)]
@@ -144,14 +140,12 @@ def test_exact_quantiles_of_a_group_spread_over_partitions(spark, monkeypatch, w
     assert got[None]["n"] == 2 and got[None]["p50"] == 4.0
 
 
-def test_describe_is_the_same_on_both_ranking_paths(spark, monkeypatch, small_dir):
-    from ledgerlake.operators import quantiles
-    from ledgerlake.plans.lake import silver_of
-    silver = silver_of(spark, small_dir)
-    window = sorted(map(tuple, quantiles.describe(silver, ["Country"], "TotalAmount").collect()), key=repr)
-    monkeypatch.setattr(quantiles, "WINDOW_RANK_LIMIT", 0)
-    spread = sorted(map(tuple, quantiles.describe(silver, ["Country"], "TotalAmount").collect()), key=repr)
-    assert window == spread
+def test_an_empty_table_still_has_a_row_per_column(spark, small_dir):
+    empty = sheet_rows(spark, small_dir).where("false")
+    for report, count in ((profiling.describe_numeric, "count"), (profiling.approx_quartiles, "count"),
+                          (profiling.approx_distinct_counts, "distinct_estimate")):
+        rows = report(empty, SHEET_NUMERIC_COLUMNS).collect()
+        assert sorted((r["column_name"], r[count]) for r in rows) == sorted((c, 0) for c in SHEET_NUMERIC_COLUMNS)
 
 
 def test_threshold_sample_equals_brute_force_order(spark, small_dir):
