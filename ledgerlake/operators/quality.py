@@ -6,8 +6,11 @@ query (a union of per-table counts), so a whole lake is checked by one job.
 
 from __future__ import annotations
 
+import re
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.utils import AnalysisException
 
 VALID = "Valid"
 EMPTY = "Invalid (Empty)"
@@ -32,6 +35,10 @@ def open_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
             tables[name] = spark.read.parquet(path)
         except AnalysisException:
             tables[name] = None
+        except (PySparkException, Py4JJavaError) as error:
+            if not re.search("CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE|not a Parquet file", str(error)):
+                raise
+            tables[name] = None
     return tables
 
 
@@ -57,27 +64,25 @@ def table_status(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return counts.select("table_name", status_of(F.col("rows")).alias("status"))
 
 
-def layer_table(layer: str) -> str:
-    """The table a requirements layer names: 'silver' or 'gold_<table>'."""
-    return layer[len("gold_"):] if layer.startswith("gold_") else layer
+def table_layer(table: str) -> str:
+    """The requirements layer of a table: 'silver' itself, 'gold_<table>' for the others."""
+    return table if table == "silver" else f"gold_{table}"
 
 
 def present_columns(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
-    """(table_name, column_name) of every readable table's schema."""
-    rows = [(name, c) for name, df in tables.items() if df is not None for c in df.columns]
-    return spark.createDataFrame(rows, "table_name string, column_name string")
+    """(layer, column_name) of every readable table's schema."""
+    rows = [(table_layer(name), c) for name, df in tables.items() if df is not None for c in df.columns]
+    return spark.createDataFrame(rows, "layer string, column_name string")
 
 
 def missing_columns(requirements: DataFrame, present: DataFrame) -> DataFrame:
     """(layer, missing_columns) with missing names in position order; every layer listed."""
-    req = requirements.select("layer", "column_name", "position").withColumn(
-        "table_name", F.when(F.col("layer").startswith("gold_"), F.expr("substring(layer, 6)")).otherwise(F.col("layer")))
-    absent = req.join(present, ["table_name", "column_name"], "left_anti")
+    req = requirements.select("layer", "column_name", "position")
+    absent = req.join(present, ["layer", "column_name"], "left_anti")
     per_layer = absent.groupBy("layer").agg(F.sort_array(F.collect_list(F.struct("position", "column_name"))).alias("_m"))
-    layers = req.select("layer", "table_name").distinct()
+    layers = req.select("layer").distinct()
     return (layers.join(per_layer, "layer", "left")
-            .select("layer", "table_name",
-                    F.coalesce(F.transform("_m", lambda s: s["column_name"]), F.array().cast("array<string>"))
+            .select("layer", F.coalesce(F.transform("_m", lambda s: s["column_name"]), F.array().cast("array<string>"))
                     .alias("missing_columns")))
 
 

@@ -28,11 +28,6 @@ def lake_paths(lake_root: str, names: list[str]) -> dict[str, str]:
     return {n: f"{lake_root}/silver" if n == "silver" else f"{lake_root}/gold/{n}" for n in names}
 
 
-def requirement_layer(table: str) -> str:
-    """The requirements layer of a lake table: 'silver' or 'gold_<table>'."""
-    return "silver" if table == "silver" else f"gold_{table}"
-
-
 def build_checked_lake(spark: SparkSession, tables_dir: str, lake_root: str) -> None:
     """Writes silver, the star schema and the two marts below ``lake_root``."""
     use_lake_settings(spark)
@@ -47,7 +42,7 @@ def verify_lake(spark: SparkSession, lake_root: str, requirements: DataFrame,
                 names: list[str] = CHECKED_TABLES) -> DataFrame:
     """Status, rows and missing columns of each checked table of the lake."""
     tables = quality.open_tables(spark, lake_paths(lake_root, names))
-    return quality.verify_tables(requirements, tables, {n: requirement_layer(n) for n in names})
+    return quality.verify_tables(requirements, tables, {n: quality.table_layer(n) for n in names})
 
 
 def require_valid(report: DataFrame) -> DataFrame:

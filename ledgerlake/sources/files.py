@@ -8,8 +8,8 @@ timestamps keep their microseconds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Text form of timestamps in CSV, with microseconds and the UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -55,9 +55,23 @@ def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if isinstance(f.dataType, StringType) else f"`{f.name}`"
+                       for f in df.schema.fields])
+
+
+def _escaped(text: F.Column) -> F.Column:
+    r"""Text that reads like the null marker, with one more backslash in front."""
+    return F.when(text.rlike(r"^\\+N$"), F.concat(F.lit("\\"), text)).otherwise(text)
+
+
+def _unescaped(text: F.Column) -> F.Column:
+    return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+
+
 def csv_write(df: DataFrame, path: str) -> None:
     """Writes CSV files with a header into ``path``, replacing its content."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+    _each_text(df, _escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
@@ -67,6 +81,6 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType, mode: str = "FA
     task; many landed files still read in parallel.  ``FAILFAST`` raises on a
     malformed record instead of silently nulling its values.
     """
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", mode).option("enforceSchema", "false")
-            .csv(path))
+    return _each_text(spark.read.schema(schema).options(**CSV_OPTIONS)
+                      .option("multiLine", "true").option("mode", mode).option("enforceSchema", "false")
+                      .csv(path), _unescaped)

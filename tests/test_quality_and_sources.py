@@ -39,7 +39,7 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # Awkward text made up for the test: quotes, commas, line breaks, padding, empty text.
     t = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
     rows = [("a,b", '"q"', "line\nbreak", 1, "", float("nan"), 7, "  padded ", "f", t),
-            (None, "", None, None, None, None, None, None, "g", t), ("É", "x", "ÑË", -2, " ", 0.1 + 0.2, 1, "", "h", t)]
+            ("\\N", "\\\\N", "\\n", 3, "N", 1.0, 2, "\\", "i", t), (None, "", None, None, None, None, None, None, "g", t), ("É", "x", "ÑË", -2, " ", 0.1 + 0.2, 1, "", "h", t)]
     df = spark.createDataFrame(rows, INVOICE_LINES)
     path = str(tmp_path / "csv")
     csv_write(df, path)
@@ -48,6 +48,22 @@ def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     assert sorted(map(norm, back), key=repr) == sorted(map(norm, df.collect()), key=repr)
 
 
+def test_unreadable_tables_and_unknown_layers_do_not_pass(spark, tmp_path):
+    good, damaged = str(tmp_path / "good"), tmp_path / "damaged"
+    spark.range(3).write.parquet(good)
+    damaged.mkdir()
+    # A damaged file made up for the test.
+    (damaged / "part-0.parquet").write_bytes(b"PAR1 not a table")
+    paths = {"silver": good, "dim_x": str(damaged), "dim_y": str(tmp_path / "nowhere")}
+    status = {r["table_name"]: r["status"] for r in quality.table_status(spark, paths).collect()}
+    assert status == {"silver": "Valid", "dim_x": "Not Found", "dim_y": "Not Found"}
+    needs = spark.createDataFrame([(layer, "id", 1) for layer in ("silver", "gold_silver", "dim_x")],
+                                  "layer string, column_name string, position int")
+    passed = {r["layer"]: r["passed"] for r in
+              quality.required_columns(needs, quality.open_tables(spark, paths)).collect()}
+    assert passed == {"silver": True, "gold_silver": False, "dim_x": False}
+
+
 def test_parquet_overwrite_replaces_whole_folder(spark, tmp_path):
     path = str(tmp_path / "layer")
     raw = edge_frame(spark)
