@@ -43,4 +43,15 @@ wait 1 minute</pre><table><tr><th>Part</th><th>Age</th></tr><tr><td>Bell</td><td
 <p><b>Snow came late this year.</b> The lake froze in a single night and the children found their skates.<br>
 <p>By March everything was green again, and the boats went back into the water.</article>
 <div class="related"><h4>More stories</h4><p><a href="/1">A loud summer by the sea with friends</a></p></div><footer>Text and pictures by the village school.</footer></body></html>""",
+    """<html data-main="0"><body><header><h2>The Lantern</h2><p>News from the harbour since 1901.</p></header>
+<nav class="breadcrumb"><a href="/">Start</a> <a href="/sea">Sea</a></nav><div class="cookie-banner"><p>This page stores cookies. You can refuse them at any time.</p></div>
+<article data-main="1"><h1>The last lamp keeper</h1><p>She climbs ninety steps every evening, although the lamp has worked by itself for years.</p>
+<p>Somebody has to greet the ships, she says.</p><h2>Visitors</h2><p>On Sundays the door is open.</p></article>
+<div class="comments"><p>My uncle was a keeper too, and he told the same stories at dinner.</p><p>Wonderful.</p><p>When does the boat leave on Sundays?</p></div>
+<div class="sidebar"><p>Most read this week</p><p>Subscribe for less than a coffee.</p></div><footer><p>Printed on the pier.</p></footer></body></html>""",
+    """<html data-main="0"><body><div class="notice"><p>The office is closed on Friday.</p></div><div class="login"><form><p>Name and password</p><input><button>Log in</button></form></div>
+<article data-main="1"><h1>Kites over the dunes</h1><p>More than two hundred kites rose from the beach when the wind finally turned.</p><ul><li>Bring a jacket</li><li>Leave the dog at home</li></ul>
+<p>The smallest was made from a bread bag.</p></article><section class="comments"><div class="comment"><p>We came by train and stayed until it was dark.</p></div>
+<div class="comment"><p>My kite is still in the tree.</p></div></section><aside><p>Try our other pages about the coast and its birds.</p></aside>
+<div class="ad"><p>Strong string, light frames, fair prices.</p></div><div class="promo"><p>Win a weekend by the sea.</p></div><div class="footer"><p>Written by volunteers.</p></div></body></html>""",
 )

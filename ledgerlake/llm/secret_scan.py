@@ -11,8 +11,7 @@ Spans are (kind, start, end) in code points, the end exclusive.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm.ranks import uniform
@@ -30,6 +29,8 @@ WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 # Letters, digits and signs of a token: the alphabet of both models.
 ALPHABET = 67
 CODES = 128
+# Weight of single characters beside pairs, in pairs.
+LEANING = 20.0
 SAMPLED_DOCUMENTS = 20_000
 # Log of the odds against a long token being random before its characters are seen.
 PRIOR_LOG_ODDS = 12.0
@@ -92,18 +93,22 @@ def labelled_tokens(documents: DataFrame, key: str = "doc_id", text: str = "text
 def random_string_model(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random against ordinary) per pair of neighbouring characters.
 
-    Counts get half a pair more each, so without samples both models are
-    uniform and no token is called random.
+    A pair's chance leans on how often its second character occurs at all, the
+    more so the rarer the first one is.  Without samples both models are uniform
+    and no token is called random.
     """
     pairs = samples.select("secret", F.explode(F.sequence(F.lit(1), F.char_length("token") - 1)).alias("i"), "token")
     code = lambda offset: F.ascii(F.substring("token", F.col("i") + offset, F.lit(1)))
     counts = pairs.groupBy("secret", code(0).alias("a"), code(1).alias("b")).count().collect()
-    seen = {(r.secret, r.a, r.b): r["count"] for r in counts}
-    before: dict = {}
-    for (secret, a, _), n in seen.items():
-        before[secret, a] = before.get((secret, a), 0) + n
-    chance = lambda secret, a, b: (seen.get((secret, a, b), 0) + 0.5) / (before.get((secret, a), 0) + 0.5 * ALPHABET)
-    return [math.log(chance(True, a, b) / chance(False, a, b)) for a in range(CODES) for b in range(CODES)]
+    seen = {secret: np.zeros((CODES, CODES)) for secret in (True, False)}
+    for r in counts:
+        seen[r.secret][r.a, r.b] = r["count"]
+
+    def chances(pairs: np.ndarray) -> np.ndarray:
+        alone = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * ALPHABET)
+        return (pairs + LEANING * alone) / (pairs.sum(axis=1, keepdims=True) + LEANING)
+
+    return np.log(chances(seen[True]) / chances(seen[False])).ravel().tolist()
 
 
 def _ratio(token: F.Column, table: F.Column) -> F.Column:
