@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from ledgerlake.llm.ranks import uniform
 from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
 
 SAMPLE = 4096
@@ -107,22 +108,24 @@ def _matrix(column) -> np.ndarray:
 def fit_index(vectors: DataFrame, neighbours: int) -> tuple[VectorIndex, DataFrame] | None:
     """Index of the usable vectors, and those vectors; None if there are none.
 
-    The sample is the ``SAMPLE`` rows that come first by a hash of the id.  The
-    most frequent length in it is taken for the vectors' dimension.
+    The most frequent length is taken for the vectors' dimension.  The sample
+    holds about ``SAMPLE`` ids, chosen by hash, or all if there are fewer, so
+    what the driver gets depends on neither rows nor partitions.
     """
     usable = vectors.where(F.expr(
         "id is not null and size(vector) > 0 and exists(vector, x -> x <> 0) and "
         "forall(vector, x -> x is not null and abs(x) < double('infinity'))"))
-    rows = usable.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    if rows.empty:
-        return None
-    size = int(rows["vector"].map(len).mode().iloc[0])
-    rows = rows[rows["vector"].map(len) == size]
-    usable = usable.where(F.size("vector") == size)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    count, longest = usable.agg(F.count(F.lit(1)), F.max(length)).first()
-    lists = min(max(count // LIST_ROWS, 1), MOST_LISTS, len(rows))
-    return VectorIndex(_matrix(rows["vector"]), rows["id"].to_numpy(), longest, lists, neighbours), usable
+    usual = usable.groupBy(F.size("vector").alias("size")).agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("id").alias("ids"), F.max(length).alias("longest")
+    ).orderBy(F.desc("rows"), "size").first()
+    if usual is None:
+        return None
+    usable = usable.where(F.size("vector") == usual["size"])
+    chosen = uniform(F.lit("sample"), F.col("id")) < (SAMPLE / usual["ids"] if usual["ids"] > SAMPLE else 1.0)
+    sample = usable.where(chosen).groupBy("id").agg(F.min("vector").alias("vector")).toPandas().sort_values("id")
+    lists = min(max(usual["rows"] // LIST_ROWS, 1), MOST_LISTS, len(sample))
+    return VectorIndex(_matrix(sample["vector"]), sample["id"].to_numpy(), usual["longest"], lists, neighbours), usable
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, neighbours: int = 20) -> DataFrame:
