@@ -13,16 +13,17 @@ the number of windows after each round.
 from __future__ import annotations
 
 import sys
-import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm import words
-from ledgerlake.session import ship_by_value
+from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
 
 VOCABULARY = 32_768
+# Steps of word frequency for each doubling.
+STEPS = 32
 CLASSES, OWN_CLASS = 64, 48
 SIDE = 2
 HIDDEN = 16
@@ -36,7 +37,7 @@ BATCH = 256
 class WordClasses:
     """Class and share of the class for each word; the last class holds unknown words."""
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, distinct: int):
         rank = np.arange(len(codes))
         tail = np.cumsum(counts) - counts[:OWN_CLASS].sum()
         shared = OWN_CLASS + (tail - 1) * (CLASSES - 1 - OWN_CLASS) // max(int(tail[-1]) if len(tail) else 1, 1)
@@ -59,7 +60,12 @@ class WordClasses:
 
 
 def word_classes(documents: DataFrame, text: str = "text") -> WordClasses:
-    """Classes from the counts of every word of every document; the driver gets the most frequent words only."""
+    """Classes from the counts of every word of every document.
+
+    The driver gets the most frequent words only, ``VOCABULARY`` at most: those
+    above a frequency that is read from the number of words per step of it.
+    """
+    ensure_checkpoint_dir(documents.sparkSession)
     ship_by_value(sys.modules[__name__], words)
 
     def count(batches):
@@ -68,12 +74,14 @@ def word_classes(documents: DataFrame, text: str = "text") -> WordClasses:
             codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([codes.view(np.int64), counts], ["word", "n"])
 
-    seen = Observation(uuid.uuid4().hex)
+    step = F.floor(F.log2("n") * STEPS).alias("step")
     counted = (documents.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-               .observe(seen, F.coalesce(F.sum("n"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("distinct")))
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).toPandas()
-    return WordClasses(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), seen.get["total"],
-                       seen.get["distinct"])
+               .checkpoint())
+    steps = counted.groupBy(step).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("step", ascending=False)
+    fitting = steps["step"][steps["words"].cumsum() <= VOCABULARY]
+    least = int(fitting.min()) if len(fitting) else sys.maxsize
+    top = counted.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return WordClasses(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), int(steps["words"].sum()))
 
 
 class WindowNetwork:
