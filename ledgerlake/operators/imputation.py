@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from ledgerlake.functions.numbers import nan_to_null
-from ledgerlake.operators.profiling import long_values
+from ledgerlake.operators.profiling import long_values, value_counts
 from ledgerlake.operators.quantiles import exact_quantiles
 
 
@@ -19,7 +19,8 @@ def _as_double(c: str) -> F.Column:
     return nan_to_null(F.col(c).cast("double"))
 
 
-def _apply(df: DataFrame, fills: dict[str, object], numeric: list[str]) -> DataFrame:
+def fill_missing(df: DataFrame, fills: dict[str, object], numeric: list[str]) -> DataFrame:
+    """Missing values replaced by their column's fill; ``numeric`` columns become double."""
     out = {}
     for c in df.columns:
         if c in numeric:
@@ -46,23 +47,26 @@ def approx_median_fills(df: DataFrame, columns: list[str], relative_error: float
 
 def mode_fills(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value of each column, the smallest on ties."""
-    counts = (long_values(df, columns).where(F.col("value").isNotNull())
-              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
-    best = counts.groupBy("column_name").agg(F.min(F.struct(F.negative("n"), F.col("value"))).alias("b"))
+    return modes_of_counts(value_counts(df, columns), columns)
+
+
+def modes_of_counts(counts: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """The same from ``value_counts``."""
+    best = counts.groupBy("column_name").agg(F.min(F.struct(F.negative("count"), F.col("value"))).alias("b"))
     found = {r["column_name"]: r["value"] for r in best.select("column_name", "b.value").collect()}
     return {c: found.get(c) for c in columns}
 
 
 def impute_median(df: DataFrame, columns: list[str]) -> DataFrame:
     """Numeric columns as double, nulls and NaN replaced by the column median."""
-    return _apply(df, median_fills(df, columns), columns)
+    return fill_missing(df, median_fills(df, columns), columns)
 
 
 def impute_median_approx(df: DataFrame, columns: list[str], relative_error: float = 0.001) -> DataFrame:
     """Numeric columns as double, missing values replaced by a sketch median."""
-    return _apply(df, approx_median_fills(df, columns, relative_error), columns)
+    return fill_missing(df, approx_median_fills(df, columns, relative_error), columns)
 
 
 def impute_mode(df: DataFrame, columns: list[str]) -> DataFrame:
     """Text columns with nulls replaced by the column's most frequent value."""
-    return _apply(df, mode_fills(df, columns), [])
+    return fill_missing(df, mode_fills(df, columns), [])

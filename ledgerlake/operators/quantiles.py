@@ -5,10 +5,9 @@ Exact quantiles use the linear interpolation of pandas and NumPy: the value at
 two neighbouring values.
 
 The values are first reduced to a histogram of distinct values with their
-counts (combined map-side) and stored once by a checkpoint.  Positions are then
-found by distributed selection: the histogram is range-partitioned on (group,
-value) and frozen by a second checkpoint, so each partition is a fixed slice
-of the global order; the count of every (partition, group) chunk gives each
+counts (combined map-side).  Positions are then found by distributed selection:
+the histogram is range-partitioned on (group, value) and frozen by a
+checkpoint, so each partition is a fixed slice of the global order; the count of every (partition, group) chunk gives each
 chunk's offset, and running counts inside a chunk (never larger than one
 partition) give every value's global rank.  A group with a huge number of
 distinct values is thus spread over many tasks instead of being ranked by one.
@@ -28,12 +27,6 @@ def value_histogram(df: DataFrame, groups: list[str], value: str) -> DataFrame:
             .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
 
 
-def stored_histogram(hist: DataFrame) -> DataFrame:
-    """The histogram checkpointed once."""
-    ensure_checkpoint_dir(hist.sparkSession)
-    return hist.checkpoint(eager=True)
-
-
 def frozen_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
     """The histogram range-partitioned on (groups, value), sorted, and checkpointed.
 
@@ -47,12 +40,7 @@ def frozen_histogram(hist: DataFrame, groups: list[str]) -> DataFrame:
     return ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
 
 
-def ranked_histogram(stored: DataFrame, groups: list[str]) -> DataFrame:
-    """(groups, _v, _c, _cum, _n) of a stored histogram of non-null values."""
-    return _ranked(frozen_histogram(stored, groups), groups)
-
-
-def _ranked(located: DataFrame, groups: list[str]) -> DataFrame:
+def ranked_histogram(located: DataFrame, groups: list[str]) -> DataFrame:
     """A frozen histogram with each value's cumulative count ``_cum`` and group size ``_n``."""
     inside = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding,
                                                                            Window.currentRow)
@@ -81,11 +69,11 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, probs: dict[st
 
 def quantiles_of_histogram(hist: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
     """Quantiles from a (groups, ``_v``, ``_c``) histogram of distinct values."""
-    return quantiles_of_ranked(ranked_histogram(stored_histogram(hist), groups), groups, probs)
+    return quantiles_of_frozen(frozen_histogram(hist, groups), groups, probs)
 
 
-def quantiles_of_ranked(ranked: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
-    """Interpolated quantiles per group from a ranked histogram."""
+def quantiles_of_frozen(located: DataFrame, groups: list[str], probs: dict[str, float]) -> DataFrame:
+    """Interpolated quantiles per group from a frozen histogram of non-null values."""
     aggs = [F.first("_n").alias("n")]
     for name, p in probs.items():
         pos = (F.col("_n") - 1) * F.lit(p)
@@ -93,7 +81,7 @@ def quantiles_of_ranked(ranked: DataFrame, groups: list[str], probs: dict[str, f
         aggs.append(_at_rank(lo).alias(f"_{name}_lo"))
         aggs.append(_at_rank(F.least(lo + 1, F.col("_n") - 1)).alias(f"_{name}_hi"))
         aggs.append(F.first(pos - lo).alias(f"_{name}_frac"))
-    out = ranked.groupBy(*groups).agg(*aggs)
+    out = ranked_histogram(located, groups).groupBy(*groups).agg(*aggs)
     cols = [F.col(g) for g in groups] + [F.col("n")]
     for name in probs:
         lo, hi, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
@@ -141,10 +129,10 @@ def describe(df: DataFrame, groups: list[str], value: str) -> DataFrame:
         raise ValueError("describe needs at least one group column")
     v = F.col(value).cast("double")
     clean = df.select(*groups, F.when(~F.isnan(v), v).alias("_v"))
-    stored = stored_histogram(clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    stored = frozen_histogram(clean.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")), groups)
     present = stored.where(F.col("_v").isNotNull())
     moments = moments_of_histogram(present, groups)
-    quarts = quantiles_of_ranked(ranked_histogram(present, groups), groups, QUARTILES).drop("n")
+    quarts = quantiles_of_frozen(present, groups, QUARTILES).drop("n")
     every = stored.select(*groups).distinct()
     out = join_groups(join_groups(every, moments, groups), quarts, groups)
     return out.select(*groups, F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),

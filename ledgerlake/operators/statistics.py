@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions import shapiro
 from ledgerlake.functions.shapiro import shapiro_wilk
 from ledgerlake.operators.profiling import long_values
-from ledgerlake.operators.quantiles import quantiles_of_ranked, ranked_histogram, stored_histogram, value_histogram
+from ledgerlake.operators.quantiles import frozen_histogram, quantiles_of_frozen, value_histogram
 from ledgerlake.session import ship_by_value
 
 
@@ -51,15 +51,24 @@ def _histogram(values: DataFrame, edges: DataFrame) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def column_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct values of each numeric column with their counts, in order and stored once."""
+    return frozen_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"),
+                            ["column_name"])
+
+
 def histogram_auto(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Equal-width bins per column with NumPy's automatic width rule.
+    """Equal-width bins per column with NumPy's automatic width rule."""
+    return bins_of_values(column_values(df, columns))
+
+
+def bins_of_values(hist: DataFrame) -> DataFrame:
+    """The bins of ``histogram_auto`` from ``column_values``.
 
     width = min(max(Freedman-Diaconis, Sturges-free sqrt rule / 2), Sturges);
     a constant column gets one bin of width 1 centred on its value.
     """
-    hist = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
-    stats = (quantiles_of_ranked(ranked_histogram(hist, ["column_name"]), ["column_name"],
-                                 {"q1": 0.25, "q3": 0.75})
+    stats = (quantiles_of_frozen(hist, ["column_name"], {"q1": 0.25, "q3": 0.75})
              .join(hist.groupBy("column_name").agg(F.min("_v").alias("mn"), F.max("_v").alias("mx")), "column_name"))
     r = F.col("mx") - F.col("mn")
     n = F.col("n").cast("double")
@@ -87,9 +96,12 @@ def histogram_fixed(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
 
 def box_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Quartiles, IQR, whiskers and outlier count per numeric column."""
-    hist = stored_histogram(value_histogram(long_values(df, columns, "double"), ["column_name"], "value"))
-    q = quantiles_of_ranked(ranked_histogram(hist, ["column_name"]), ["column_name"],
-                            {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    return boxes_of_values(column_values(df, columns), columns)
+
+
+def boxes_of_values(hist: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of ``box_stats`` from ``column_values``."""
+    q = quantiles_of_frozen(hist, ["column_name"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.select("column_name", "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
     low = F.col("q1") - 1.5 * F.col("iqr")
     high = F.col("q3") + 1.5 * F.col("iqr")
@@ -98,7 +110,7 @@ def box_stats(df: DataFrame, columns: list[str]) -> DataFrame:
         F.max(F.when(F.col("_v") <= high, F.col("_v"))).alias("upper_whisker"),
         F.sum(F.when((F.col("_v") < low) | (F.col("_v") > high), F.col("_c")).otherwise(0)).cast("bigint")
         .alias("outliers"))
-    names = F.broadcast(df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string"))
+    names = F.broadcast(hist.sparkSession.createDataFrame([(c,) for c in columns], "column_name string"))
     return names.join(fenced, "column_name", "left").select(
         "column_name", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
         F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))

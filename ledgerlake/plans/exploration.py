@@ -48,9 +48,10 @@ def raw_profiles(df: DataFrame) -> dict[str, DataFrame]:
 def filled_profiles(df: DataFrame) -> dict[str, DataFrame]:
     """Distribution profiles of the filled rows (``df`` carries _occurrence)."""
     plain = df.drop("_occurrence")
+    values = statistics.column_values(plain, NUMERIC)
     return {
-        "histogram_auto": statistics.histogram_auto(plain, NUMERIC),
-        "box_stats": statistics.box_stats(plain, NUMERIC),
+        "histogram_auto": statistics.bins_of_values(values),
+        "box_stats": statistics.boxes_of_values(values, NUMERIC),
         "correlation_matrix": statistics.correlation_matrix(plain, NUMERIC),
         "normality_test": statistics.normality_test(df, NUMERIC),
     }
@@ -59,11 +60,15 @@ def filled_profiles(df: DataFrame) -> dict[str, DataFrame]:
 def impute_and_profile(df: DataFrame, out_dir: str) -> DataFrame:
     """Profiles raw rows, fills them, profiles the filled rows; returns the filled rows.
 
+    The medians and most frequent values for filling come from the stored profiles.
     ``df`` must carry the ``_occurrence`` identity used by the sample.
     """
     plain = df.drop("_occurrence")
     write_all({name: (t, f"{out_dir}/raw_profile/{name}") for name, t in raw_profiles(plain).items()})
-    filled = imputation.impute_mode(imputation.impute_median(df, NUMERIC), TEXT)
+    profile = lambda name: df.sparkSession.read.parquet(f"{out_dir}/raw_profile/{name}")
+    medians = {r["column_name"]: r["p50"] for r in profile("describe_numeric").select("column_name", "p50").collect()}
+    modes = imputation.modes_of_counts(profile("value_counts"), TEXT)
+    filled = imputation.fill_missing(df, medians | modes, NUMERIC)
     filled.write.mode("overwrite").parquet(f"{out_dir}/filled")
     stored = with_occurrence(df.sparkSession.read.parquet(f"{out_dir}/filled").drop("_occurrence"))
     write_all({name: (t, f"{out_dir}/filled_profile/{name}") for name, t in filled_profiles(stored).items()})

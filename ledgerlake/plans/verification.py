@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.operators import marts, quality
 from ledgerlake.operators.star import star_schema
-from ledgerlake.plans.lake import invoice_lines, store_silver, write_all
+from ledgerlake.plans.lake import invoice_lines, silver_of, store_silver, write_all
 from ledgerlake.schemas import COLUMN_REQUIREMENTS, SALES_SUMMARY, STAR_TABLES
-from ledgerlake.session import new_run_dir, run_timestamp, use_lake_settings
+from ledgerlake.session import ensure_checkpoint_dir, new_run_dir, run_timestamp, use_lake_settings
 from ledgerlake.sources import catalog
 from ledgerlake.sources.files import csv_scan, csv_write, parquet_overwrite, parquet_scan, read_table
 
@@ -76,7 +76,6 @@ def lake_verdict_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def required_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing required columns of silver, the star tables and the marts."""
     from ledgerlake.operators import star
-    from ledgerlake.plans.lake import silver_of
     silver = silver_of(spark, tables_dir)
     tables = {"silver": silver, **star.star_schema(silver, run_timestamp()),
               "sales_summary": marts.sales_summary(silver), "customer_metrics": marts.customer_metrics(silver)}
@@ -85,15 +84,16 @@ def required_columns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality report of the silver rows."""
-    from ledgerlake.plans.lake import silver_of
     return quality.quality_report(silver_of(spark, tables_dir))
 
 
 # Publishing ----------------------------------------------------------------
 
 def _marts(spark, tables_dir):
-    from ledgerlake.plans.lake import silver_of
-    silver = silver_of(spark, tables_dir)
+    """Both marts over one stored copy of the silver columns they read."""
+    ensure_checkpoint_dir(spark)
+    silver = silver_of(spark, tables_dir).select(
+        "InvoiceNo", "InvoiceDate", "CustomerID", "Country", "TotalAmount").checkpoint()
     return marts.sales_summary(silver), marts.customer_metrics(silver)
 
 
@@ -115,8 +115,8 @@ def publish_tables_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_view_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publishes the metrics table and the segment view; returns the view's rows."""
-    sales, metrics = _marts(spark, tables_dir)
-    catalog.publish_tables(spark, sales, metrics, location=new_run_dir(spark, "catalog"))
+    metrics = marts.customer_metrics(silver_of(spark, tables_dir))
+    catalog.publish_table(spark, metrics, catalog.METRICS_TABLE, location=new_run_dir(spark, "catalog"))
     return spark.table(catalog.publish_view(spark))
 
 
@@ -130,7 +130,7 @@ def marts_publish_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the monthly sales mart as CSV and reads the export back."""
-    sales, _ = _marts(spark, tables_dir)
+    sales = marts.sales_summary(silver_of(spark, tables_dir))
     folder = f"{new_run_dir(spark, 'csv_export')}/sales_summary"
     csv_write(sales, folder)
     return csv_scan(spark, folder, SALES_SUMMARY)

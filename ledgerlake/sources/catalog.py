@@ -34,15 +34,21 @@ def drop_stale(spark: SparkSession, qualified: str) -> None:
     spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} IF EXISTS {qualified}")
 
 
+def publish_table(spark: SparkSession, df: DataFrame, table: str, namespace: str = NAMESPACE,
+                  location: str | None = None) -> str:
+    """Saves ``df`` as a managed table in place of any older object; returns its qualified name."""
+    ensure_namespace(spark, namespace, location)
+    name = f"{namespace}.{table}"
+    drop_stale(spark, name)
+    df.write.mode("overwrite").saveAsTable(name)
+    return name
+
+
 def publish_tables(spark: SparkSession, sales: DataFrame, metrics: DataFrame, namespace: str = NAMESPACE,
                    location: str | None = None) -> dict[str, str]:
     """Saves the two marts as managed tables; returns their qualified names."""
-    ensure_namespace(spark, namespace, location)
-    names = {"sales": f"{namespace}.{SALES_TABLE}", "metrics": f"{namespace}.{METRICS_TABLE}"}
-    for key, df in (("sales", sales), ("metrics", metrics)):
-        drop_stale(spark, names[key])
-        df.write.mode("overwrite").saveAsTable(names[key])
-    return names
+    return {"sales": publish_table(spark, sales, SALES_TABLE, namespace, location),
+            "metrics": publish_table(spark, metrics, METRICS_TABLE, namespace, location)}
 
 
 def publish_view(spark: SparkSession, namespace: str = NAMESPACE) -> str:
