@@ -7,7 +7,7 @@ so a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm import bpe, language, mixing, near_duplicates, secret_scan
 from ledgerlake.session import new_run_dir
@@ -15,26 +15,30 @@ from ledgerlake.session import new_run_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _identity(text_key: F.Column) -> list[F.Column]:
+    """A row's id and text as two keys without nulls: joining on them and dropping repeats share one shuffle."""
+    return [F.coalesce("doc_id", -1 - F.shiftrightunsigned(text_key, 1)).alias("_document"), text_key.alias("_text")]
+
+
 def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Documents with the decision made for their id and text; repeated rows once."""
-    keys = ["_id", "_text"]
-    keyed = docs.select(*COLUMNS, F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
-    same = keyed["_id"].eqNullSafe(decisions["decided_id"]) & (keyed["_text"] == decisions["text_key"])
-    row = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
-    return keyed.join(decisions, same).withColumn("_row", row).where("_row = 1")
+    keys = ["_document", "_text"]
+    return docs.select(*COLUMNS, *_identity(F.xxhash64("text"))).dropDuplicates(keys).join(decisions, keys)
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents in no language (null, or without letters) and fills in missing labels."""
     names, table = language.train_languages(docs)
-    found = docs.withColumn("_found", language.identify(names, table)("text")["lang"])
+    # Spark would evaluate a deterministic function once for the filter and again for the label
+    identify = language.identify(names, table).asNondeterministic()
+    found = docs.withColumn("_found", identify("text")["lang"])
     return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_found")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each near-duplicate group."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    firsts = groups.where("first_of_group").select(F.col("doc_id").alias("decided_id"), "text_key").distinct()
+    firsts = groups.where("first_of_group").select(*_identity(F.col("text_key"))).distinct()
     return _decided(docs, firsts).select(*COLUMNS)
 
 
@@ -48,7 +52,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that sources meet their token targets."""
     copies = mixing.mixed_copies(mixing.document_sizes(docs), "doc_id").groupBy(
-        F.col("doc_id").alias("decided_id"), "text_key").agg(F.sum("copies").cast("int").alias("copies"))
+        *_identity(F.col("text_key"))).agg(F.sum("copies").cast("int").alias("copies"))
     repeated = F.explode(F.array_repeat(F.lit(1), F.col("copies")))
     return _decided(docs, copies.where("copies > 0")).select(*COLUMNS, repeated.alias("_copy")).select(*COLUMNS)
 
