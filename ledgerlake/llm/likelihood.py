@@ -27,9 +27,8 @@ STEPS = 32
 CLASSES, OWN_CLASS = 64, 48
 SIDE = 2
 HIDDEN = 16
+# A third of the documents trains in each round, so every word is predicted once.
 ROUNDS = 3
-# A third of the documents trains in each round, with every eighth word of a text.
-STRIDE = 8
 SLOTS = 1 << 20
 BATCH = 256
 
@@ -145,8 +144,8 @@ def train_network(documents: DataFrame, vocabulary: WordClasses, text: str = "te
                 windows, targets = [np.zeros((0, 2 * SIDE), np.int32)], [np.zeros(0, np.int32)]
                 for value in batch.column(0)[turn::ROUNDS]:
                     classes = vocabulary.of(value.as_py())[0]
-                    windows.append(local.windows(classes)[::STRIDE])
-                    targets.append(classes[::STRIDE])
+                    windows.append(local.windows(classes))
+                    targets.append(classes)
                 windows, targets = np.concatenate(windows), np.concatenate(targets)
                 for i in range(0, len(targets), BATCH):
                     local.learn(windows[i:i + BATCH], targets[i:i + BATCH], rate)
