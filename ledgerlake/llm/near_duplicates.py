@@ -179,15 +179,17 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     width = 2 * ROWS
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width)) for b in range(BANDS)])
     banded = sets.select("document", "text_key", "copies", F.posexplode(bands).alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1").withColumn(
+        "blocks", F.ceil(F.col("members") / BLOCK).cast("int")).checkpoint()
     own = F.pmod(F.xxhash64("document"), F.col("blocks")).cast("int")
-    members = (banded.join(shared, "bucket").withColumn("blocks", blocks).withColumn("own", own)
+    members = (banded.join(shared, "bucket").withColumn("own", own)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                .select("bucket", "band", "document", "text_key", "copies", F.least("own", "other").alias("left"),
                        F.greatest("own", "other").alias("right"), (F.col("own") > F.col("other")).cast("int")
                        .alias("side")))
-    batches = max(1, sets.count() // BATCH_DOCUMENTS)
+    # a member stands in one piece of work for each block of its band
+    compared = shared.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 0
+    batches = max(1, compared // BATCH_DOCUMENTS)
     work = (members.join(sets.select("document", "text_key", "sketch"), ["document", "text_key"])
             .withColumn("batch", F.pmod(F.xxhash64(*PIECE), F.lit(batches))))
     kept = work.groupBy("batch").applyInPandas(promising, work.schema)
