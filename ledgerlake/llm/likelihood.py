@@ -1,165 +1,260 @@
 """Pseudo-likelihood of documents under a model that sees both sides of a word.
 
-Words fall into classes by their frequency in the corpus.  A small network
-predicts the class of a masked word from the two words before and after it; the
-word's share of its class completes the probability.  The sum of these log
-probabilities over all words scores a document.
-
-Counts come from all documents.  Every part of the corpus trains the network on
-its own windows, starting from common weights, and the weights are averaged by
-the number of windows after each round.
+The distinct words of the corpus lie on a line, the most frequent first, each as
+long as its count.  The line is cut into 64 parts, each part into 64 again, until
+every word is alone: more words make more levels.  A small network predicts each
+step toward a masked word from the two words before and after it; the sum of
+these log probabilities over all words scores a document.  Before the network
+has learned anything, a word's chance is exactly its share of all words.
+
+Texts are stored once as blocks of word numbers, and each block gets the places
+of its own words by a join, so no process holds the whole vocabulary.  Every part
+of the corpus trains the network on its own windows, starting from common
+weights, and the weights are averaged by the number of windows after each round.
 """
 
 from __future__ import annotations
 
 import sys
+import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ledgerlake.llm import words
 from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
 
-VOCABULARY = 32_768
-# Steps of word frequency for each doubling.
-STEPS = 32
-CLASSES, OWN_CLASS = 64, 48
+# Each level of the tree reads so many bits of a word's place.
+BITS = 6
+BRANCHES = 1 << BITS
+# Levels whose shares are kept in a table; deeper ones are computed where needed.
+KEPT_LEVELS = 3
 SIDE = 2
 HIDDEN = 16
 # A third of the documents trains in each round, so every word is predicted once.
 ROUNDS = 3
-SLOTS = 1 << 20
 BATCH = 256
-
-
-class WordClasses:
-    """Class and share of the class for each word; the last class holds unknown words."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, distinct: int):
-        rank = np.arange(len(codes))
-        tail = np.cumsum(counts) - counts[:OWN_CLASS].sum()
-        shared = OWN_CLASS + (tail - 1) * (CLASSES - 1 - OWN_CLASS) // max(int(tail[-1]) if len(tail) else 1, 1)
-        classes = np.where(rank < OWN_CLASS, rank, shared)
-        sizes = np.bincount(classes.astype(int), weights=counts, minlength=CLASSES)
-        share = np.log(counts / sizes[classes.astype(int)])
-        # codes are hashes: their low bits name a slot, which the more frequent of two words keeps
-        self.slots = np.full(SLOTS, len(codes), np.int32)
-        self.slots[codes[::-1] & (SLOTS - 1)] = rank[::-1]
-        self.codes = np.append(codes, 0)
-        self.classes = np.append(classes, CLASSES - 1).astype(np.int32)
-        self.share = np.append(share, -np.log(max(distinct - len(codes), 1)))
-
-    def of(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of the text's words, and the log of each word's share of its class."""
-        found = words.word_codes(text).view(np.int64)
-        at = self.slots[found & (SLOTS - 1)]
-        at = np.where(self.codes[at] == found, at, len(self.codes) - 1)
-        return self.classes[at], self.share[at]
-
-
-def word_classes(documents: DataFrame, text: str = "text") -> WordClasses:
-    """Classes from the counts of every word of every document.
-
-    The driver gets the most frequent words only, ``VOCABULARY`` at most: those
-    above a frequency that is read from the number of words per step of it.
-    """
-    ensure_checkpoint_dir(documents.sparkSession)
-    ship_by_value(sys.modules[__name__], words)
-
-    def count(batches):
-        for batch in batches:
-            found = [words.word_codes(value.as_py()) for value in batch.column(0)]
-            codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([codes.view(np.int64), counts], ["word", "n"])
-
-    step = F.floor(F.log2("n") * STEPS).alias("step")
-    counted = (documents.select(text).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-               .checkpoint())
-    steps = counted.groupBy(step).agg(F.count(F.lit(1)).alias("words")).toPandas().sort_values("step", ascending=False)
-    fitting = steps["step"][steps["words"].cumsum() <= VOCABULARY]
-    least = int(fitting.min()) if len(fitting) else sys.maxsize
-    top = counted.where(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    return WordClasses(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), int(steps["words"].sum()))
+BLOCK_WORDS = 1 << 19
+BLOCKS_PER_TASK = 4
+# Words of one frequency that are numbered together, roughly.
+NUMBERED = 10_000
+
+
+class WordLine:
+    """Shares of all parts of the line, from the number of words that have each count."""
+
+    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
+        order = np.argsort(-counts)
+        self.counts, self.sizes = counts[order], sizes[order]
+        ends = np.cumsum(self.counts * self.sizes)
+        self.starts = ends - self.counts * self.sizes
+        self.distinct = int(sizes.sum())
+        # places are doubled, so that the middle of a word is a whole number
+        length = (2 * int(ends[-1]) if len(ends) else 1).bit_length()
+        self.levels = -(-length // BITS)
+        self.spare = self.levels * BITS - length
+        self.kept = {}
+
+    def before(self, at: np.ndarray) -> np.ndarray:
+        """Occurrences of all words whose middle lies before ``at``."""
+        at = -(-at >> self.spare)
+        group = np.maximum(np.searchsorted(2 * self.starts, at, side="right") - 1, 0)
+        start, count = self.starts[group], self.counts[group]
+        return start + count * np.clip(-((2 * start + count - at) // (2 * count)), 0, self.sizes[group])
+
+    def shift(self, level: int) -> int:
+        return (self.levels - 1 - level) * BITS
+
+    def log_shares(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        """Log of the occurrences in every branch of the nodes; -inf for branches without words."""
+        if level < KEPT_LEVELS:
+            if level not in self.kept:
+                self.kept[level] = self._log_shares(level, np.arange(BRANCHES ** level))
+            return self.kept[level][nodes]
+        return self._log_shares(level, nodes)
+
+    def _log_shares(self, level: int, nodes: np.ndarray) -> np.ndarray:
+        edges = (nodes[:, None] * BRANCHES + np.arange(BRANCHES + 1)) << self.shift(level)
+        with np.errstate(divide="ignore"):
+            return np.log(np.diff(self.before(edges), axis=1)).astype(np.float32)
+
+    def depths(self, places: np.ndarray) -> np.ndarray:
+        """Levels after which each word is alone."""
+        count = self.counts[np.searchsorted(2 * self.starts, places >> self.spare, side="right") - 1]
+        depths = np.ones(len(places), np.int8)
+        for level in range(self.levels - 1):
+            part, shift = places >> self.shift(level), self.shift(level)
+            depths += self.before((part + 1) << shift) - self.before(part << shift) > count
+        return depths
 
 
 class WindowNetwork:
-    """Predicts a word's class from the classes of the words around it."""
-
-    shapes = {"inputs": (2 * SIDE, CLASSES + 1, HIDDEN), "hidden": (HIDDEN,), "outputs": (HIDDEN, CLASSES),
-              "bias": (CLASSES,)}
-
-    def __init__(self, weights: np.ndarray | None = None):
-        sizes = [int(np.prod(shape)) for shape in self.shapes.values()]
+    """Predicts the way to a word from the words around it."""
+
+    def __init__(self, line: WordLine, weights: np.ndarray | None = None):
+        self.line = line
+        # a word is seen by two numbers, which tell as many words apart as there are
+        self.width_bits = max(BITS, -(-line.distinct.bit_length() // 2))
+        self.width = 1 << self.width_bits
+        shapes = [(2 * SIDE * (2 * self.width + 1), HIDDEN), (line.levels * self.width, HIDDEN), (HIDDEN,),
+                  (line.levels, HIDDEN, BRANCHES)]
+        sizes = [int(np.prod(shape)) for shape in shapes]
         if weights is None:
             weights = np.random.default_rng(11).normal(0, 0.1, sum(sizes))
+            weights[-sizes[-1]:] = 0
         self.weights = np.array(weights, np.float32)
-        parts = np.split(self.weights, np.cumsum(sizes)[:-1])
-        self.inputs, self.hidden, self.outputs, self.bias = (
-            part.reshape(shape) for part, shape in zip(parts, self.shapes.values()))
-
-    @staticmethod
-    def windows(classes: np.ndarray) -> np.ndarray:
-        """For every word the classes around it; places beyond the text have a class of their own."""
-        padded = np.pad(classes, SIDE, constant_values=CLASSES)
-        return np.stack([padded[i:i + len(classes)] for i in range(2 * SIDE + 1) if i != SIDE], axis=1)
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        inner = self.hidden + sum(self.inputs[k][windows[:, k]] for k in range(2 * SIDE))
-        inner = np.tanh(inner)
-        scores = inner @ self.outputs + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        return inner, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-    def log_chance(self, classes: np.ndarray, step: int = 2048) -> float:
-        """Sum of the log probabilities of all words' classes."""
-        windows, total = self.windows(classes), 0.0
-        for i in range(0, len(classes), step):
-            chances = self._forward(windows[i:i + step])[1]
-            total += float(chances[np.arange(len(chances)), classes[i:i + step]].sum(dtype=np.float64))
+        self.inputs, self.nodes, self.hidden, self.outputs = (
+            part.reshape(shape) for part, shape in zip(np.split(self.weights, np.cumsum(sizes)[:-1]), shapes))
+
+    def seen_as(self, places: np.ndarray) -> np.ndarray:
+        """Both numbers of each word: its part of the line, and a hash."""
+        part = places >> max(self.line.levels * BITS - self.width_bits, 0)
+        mix = words.mixed(places.astype(np.uint64)) & np.uint64(self.width - 1)
+        return np.stack([part, self.width + mix.astype(np.int64)], axis=1).astype(np.int32)
+
+    def windows(self, seen: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For every word the rows of ``inputs`` for the words around it; places beyond a text have their own row."""
+        gaps = np.repeat(np.arange(1, len(lengths) + 1) * SIDE, lengths) + np.arange(len(ids))
+        padded = np.full((len(ids) + (len(lengths) + 1) * SIDE, 2), 2 * self.width, np.int32)
+        padded[gaps] = seen[ids]
+        offsets = [i for i in range(-SIDE, SIDE + 1) if i]
+        return np.concatenate([padded[gaps + i] + k * (2 * self.width + 1) for k, i in enumerate(offsets)], axis=1)
+
+    def _steps(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray):
+        """Per level: the words not yet alone, their node's row, the hidden values, log chances and the branch taken."""
+        around = self.hidden + self.inputs[windows].sum(axis=1)
+        for level in range(int(depths.max(initial=0))):
+            left = np.flatnonzero(depths > level)
+            branch = places[left] >> self.line.shift(level)
+            node = branch >> BITS
+            row = level * self.width + (node + (node >> self.width_bits) * 7) % self.width
+            inner = np.tanh(around[left] + self.nodes[row])
+            scores = inner @ self.outputs[level] + self.line.log_shares(level, node)
+            scores -= scores.max(axis=1, keepdims=True)
+            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+            yield level, left, row, inner, scores, branch & (BRANCHES - 1)
+
+    def log_chances(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
+        """Log probability of each word."""
+        total = np.zeros(len(places))
+        for _, left, _, _, chances, branch in self._steps(windows, places, depths):
+            total[left] += chances[np.arange(len(left)), branch]
         return total
 
-    def learn(self, windows: np.ndarray, targets: np.ndarray, rate: float) -> None:
+    def learn(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray, rate: float) -> None:
         """One gradient step on the mean loss of the windows."""
-        inner, chances = self._forward(windows)
-        error = np.exp(chances)
-        error[np.arange(len(targets)), targets] -= 1
-        error *= rate / len(targets)
-        back = (error @ self.outputs.T) * (1 - inner ** 2)
-        self.outputs -= inner.T @ error
-        self.bias -= error.sum(axis=0)
-        self.hidden -= back.sum(axis=0)
-        for k in range(2 * SIDE):
-            np.subtract.at(self.inputs[k], windows[:, k], back)
-
-
-def train_network(documents: DataFrame, vocabulary: WordClasses, text: str = "text") -> WindowNetwork:
-    """Network averaged over all parts of the corpus, each trained by its own task."""
+        whole = np.zeros((len(places), HIDDEN), np.float32)
+        for level, left, row, inner, chances, branch in self._steps(windows, places, depths):
+            error = np.exp(chances)
+            error[np.arange(len(left)), branch] -= 1
+            error *= rate / len(places)
+            back = (error @ self.outputs[level].T) * (1 - inner ** 2)
+            self.outputs[level] -= inner.T @ error
+            _subtract(self.nodes, row, back)
+            whole[left] += back
+        self.hidden -= whole.sum(axis=0)
+        _subtract(self.inputs, windows.ravel(), np.repeat(whole, windows.shape[1], axis=0))
+
+
+def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Subtracts from rows that may repeat; flat places are much faster than whole rows."""
+    np.subtract.at(table.reshape(-1), (rows[:, None] * HIDDEN + np.arange(HIDDEN)).ravel(), values.ravel())
+
+
+def word_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Texts in blocks: their keys and lengths, word numbers within the block, and the block's words with counts."""
+    def block(keys, codes):
+        found, ids, counts = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
+        order = np.argsort(-counts, kind="stable")
+        number = np.empty(len(order), np.int32)
+        number[order] = np.arange(len(order))
+        return pa.RecordBatch.from_pylist([{
+            "block": uuid.uuid4().hex, "keys": np.array(keys, np.int64).tobytes(),
+            "lengths": np.array([len(c) for c in codes], np.int64).tobytes(),
+            "ids": pa.compress(number[ids].tobytes(), "zstd", asbytes=True),
+            "words": found[order].view(np.int64), "counts": counts[order]}], schema)
+
+    def encode(batches):
+        keys, codes, size = [], [], 0
+        for batch in batches:
+            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+                keys.append(key)
+                codes.append(words.word_codes(value.as_py()))
+                size += len(codes[-1])
+                if size >= BLOCK_WORDS:
+                    yield block(keys, codes)
+                    keys, codes, size = [], [], 0
+        if keys:
+            yield block(keys, codes)
+
+    schema = pa.schema([("block", pa.string()), ("keys", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary()),
+                        ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+    return documents.select(F.xxhash64(text), text).mapInArrow(
+        encode, "block string, keys binary, lengths binary, ids binary, words array<long>, counts array<long>")
+
+
+def placed_blocks(documents: DataFrame, text: str = "text") -> tuple[DataFrame, WordLine]:
+    """Blocks with the place of each of their words, and the line of all words."""
+    spark = documents.sparkSession
+    ensure_checkpoint_dir(spark)
     ship_by_value(sys.modules[__name__], words)
-    network = WindowNetwork()
+    blocks = word_blocks(documents, text).checkpoint()
+    found = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
+        "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    counted = found.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    sizes = counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas()
+    line = WordLine(sizes["n"].to_numpy(np.int64), sizes["words"].to_numpy(np.int64))
+
+    # words of one count are numbered in parts, as most words occur once
+    parts = counted.withColumn("part", F.pmod("word", F.lit(line.distinct // NUMBERED + 1)))
+    starts = spark.createDataFrame([(int(n), int(s)) for n, s in zip(line.counts, line.starts)], "n long, start long")
+    earlier = Window.partitionBy("n").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    first = parts.groupBy("n", "part").agg(F.count(F.lit(1)).alias("size")).select(
+        "n", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first")).join(F.broadcast(starts), "n")
+    nth = F.col("first") + F.row_number().over(Window.partitionBy("n", "part").orderBy("word")) - 1
+    place = F.shiftleft(2 * F.col("start") + F.col("n") * (2 * nth + 1), line.spare)
+    places = parts.join(first, ["n", "part"]).select("word", place.alias("place"))
+    tables = found.select("block", "at", "word").join(places, "word").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("at", "place")))["place"].alias("places"))
+    placed = blocks.select("block", "keys", "lengths", "ids").join(tables, "block", "left").drop("block")
+    # the blocks are few bytes but much work, which Spark would otherwise put into a few tasks
+    return placed.repartition(blocks.count() // BLOCKS_PER_TASK + 1).checkpoint(), line
+
+
+def _read(batch: pa.RecordBatch):
+    """Per block: text keys, lengths, word numbers and places."""
+    for keys, lengths, ids, places in zip(*batch.columns):
+        lengths = np.frombuffer(lengths.as_py(), np.int64)
+        ids = np.frombuffer(pa.decompress(ids.as_py(), int(lengths.sum()) * 4, "zstd", asbytes=True), np.int32)
+        places = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int64)
+        yield np.frombuffer(keys.as_py(), np.int64), lengths, ids, places
+
+
+def train_network(blocks: DataFrame, line: WordLine) -> WindowNetwork:
+    """Network averaged over all parts of the corpus, each trained by its own task."""
+    network = WindowNetwork(line)
     for turn in range(ROUNDS):
         def train(batches, start=network.weights, turn=turn):
-            local, seen, rate = WindowNetwork(start), 0, 1.0 / (1 + turn)
-            for batch in batches:
-                windows, targets = [np.zeros((0, 2 * SIDE), np.int32)], [np.zeros(0, np.int32)]
-                for value in batch.column(0)[turn::ROUNDS]:
-                    classes = vocabulary.of(value.as_py())[0]
-                    windows.append(local.windows(classes))
-                    targets.append(classes)
-                windows, targets = np.concatenate(windows), np.concatenate(targets)
-                for i in range(0, len(targets), BATCH):
-                    local.learn(windows[i:i + BATCH], targets[i:i + BATCH], rate)
-                seen += len(targets)
-            if seen:
+            local, trained, rate = WindowNetwork(line, start), 0, 1.0 / (1 + turn)
+            for _, lengths, ids, places in (block for batch in batches for block in _read(batch)):
+                chosen = np.arange(len(lengths)) % ROUNDS == turn
+                ids, lengths = ids[np.repeat(chosen, lengths)], lengths[chosen]
+                windows, depths = local.windows(local.seen_as(places), ids, lengths), line.depths(places)
+                for i in range(0, len(ids), BATCH):
+                    part = ids[i:i + BATCH]
+                    local.learn(windows[i:i + BATCH], places[part], depths[part], rate)
+                trained += len(ids)
+            if trained:
                 yield pa.RecordBatch.from_arrays(
-                    [np.arange(len(start)), local.weights.astype(float) * seen, np.full(len(start), seen)],
+                    [np.arange(len(start)), local.weights.astype(float) * trained, np.full(len(start), trained)],
                     ["place", "weight", "seen"])
 
-        parts = documents.select(text).mapInArrow(train, "place long, weight double, seen long")
+        parts = blocks.mapInArrow(train, "place long, weight double, seen long")
         mean = (F.sum("weight") / F.sum("seen")).alias("weight")
         weights = parts.groupBy("place").agg(mean).toPandas().sort_values("place")["weight"].to_numpy()
         if len(weights):
-            network = WindowNetwork(weights)
+            network = WindowNetwork(line, weights)
     return network
 
 
@@ -168,22 +263,25 @@ def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
 
     A text without words, or a null text, has likelihood 0 and a null mean.
     """
-    vocabulary = word_classes(documents, text)
-    network = train_network(documents, vocabulary, text)
-
-    def score(texts: pa.Array) -> pa.Array:
-        counts, sums = [], []
-        for value in texts:
-            classes, share = vocabulary.of(value.as_py())
-            counts.append(len(classes))
-            sums.append(network.log_chance(classes) + float(share.sum()))
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(sums, pa.float64())],
-                                          ["n_words", "log_likelihood"])
-
-    scored = documents.withColumn("_score", F.arrow_udf(score, "struct<n_words:long,log_likelihood:double>")(text))
+    blocks, line = placed_blocks(documents, text)
+    network = train_network(blocks, line)
+
+    def score(batches):
+        for keys, lengths, ids, places in (block for batch in batches for block in _read(batch)):
+            windows, depths = network.windows(network.seen_as(places), ids, lengths), line.depths(places)
+            chances = [network.log_chances(windows[i:i + 2048], places[ids[i:i + 2048]], depths[ids[i:i + 2048]])
+                       for i in range(0, len(ids), 2048)]
+            sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.concatenate([np.zeros(0), *chances]),
+                               len(lengths)).astype(float)
+            yield pa.RecordBatch.from_arrays([keys, lengths, sums], ["_text", "n_words", "log_likelihood"])
+
+    # equal texts have equal scores
+    scores = blocks.mapInArrow(score, "_text long, n_words long, log_likelihood double").groupBy("_text").agg(
+        F.max(F.struct("n_words", "log_likelihood")).alias("_score"))
+    scored = documents.withColumn("_text", F.xxhash64(text)).join(scores, "_text")
     mean = F.when(F.col("_score.n_words") > 0, F.col("_score.log_likelihood") / F.col("_score.n_words"))
     return scored.withColumns({"n_words": F.col("_score.n_words"), "log_likelihood": F.col("_score.log_likelihood"),
-                               "mean_log_likelihood": mean}).drop("_score")
+                               "mean_log_likelihood": mean}).drop("_score", "_text")
 
 
 def score_documents_query(spark: SparkSession, tables_dir: str) -> DataFrame:
