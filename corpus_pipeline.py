@@ -27,8 +27,13 @@ def _decided(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language (null, or without letters) and fills in missing labels."""
+    """Drops documents in no language (null, or without letters) and fills in missing labels.
+
+    Without any label to learn from, the labels stay null.
+    """
     names, table = language.train_languages(docs)
+    if not names:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*COLUMNS)
     # Spark would evaluate a deterministic function once for the filter and again for the label
     identify = language.identify(names, table).asNondeterministic()
     found = docs.withColumn("_found", identify("text")["lang"])
