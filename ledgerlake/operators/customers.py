@@ -181,6 +181,37 @@ def country_month_growth(summary: DataFrame) -> DataFrame:
         "Country", "Month", "Revenue", "previous_revenue", (F.col("_ratio") - 1).alias("growth"))
 
 
+def repeat_purchase_gap(silver: DataFrame) -> DataFrame:
+    """How many days pass between consecutive invoices of a customer: one row per gap length.
+
+    An invoice counts on the day of its first line; its number is compared
+    without padding spaces.  Invoices of one day are 0 days apart.  Customers are
+    reduced to one row per day with purchases before they are ordered in time, so
+    the calendar bounds what one task sees of a customer, and one row per gap
+    length is left for the running share.
+    """
+    invoices = silver.where(F.col("InvoiceDate").isNotNull()).groupBy(
+        "CustomerID", F.trim("InvoiceNo").alias("invoice")).agg(F.to_date(F.min("InvoiceDate")).alias("day"))
+    days = invoices.groupBy("CustomerID", "day").agg(F.count(F.lit(1)).alias("invoices"))
+    since = F.datediff("day", F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day")))
+    found = F.array(F.struct(F.col("since").alias("gap_days"), F.lit(1).cast("bigint").alias("n")),
+                    F.struct(F.lit(0).alias("gap_days"), (F.col("invoices") - 1).alias("n")))
+    gaps = days.withColumn("since", since).select(F.explode(found).alias("g")).where("g.gap_days IS NOT NULL AND g.n > 0").groupBy(
+        F.col("g.gap_days").alias("gap_days")).agg(F.sum("g.n").alias("gaps"))
+    everything = Window.partitionBy(F.lit(0))
+    so_far = everything.orderBy("gap_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return gaps.select("gap_days", "gaps", (F.sum("gaps").over(so_far) / F.sum("gaps").over(everything))
+                       .alias("cumulative_share"))
+
+
+REPEAT_PURCHASE_GAP_SQL = f"""
+WITH invoices AS (SELECT CustomerID, trim(InvoiceNo, ' ') AS invoice, CAST(min(InvoiceDate) AS DATE) AS day
+                  FROM ({SILVER_SQL}) WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2),
+each AS (SELECT day - lag(day) OVER (PARTITION BY CustomerID ORDER BY day) AS gap FROM invoices)
+SELECT CAST(gap AS INTEGER) AS gap_days, count(*) AS gaps,
+       sum(count(*)) OVER (ORDER BY gap) / sum(count(*)) OVER () AS cumulative_share
+FROM each WHERE gap IS NOT NULL GROUP BY gap
+"""
 BASKET_SIZE_DISTRIBUTION_SQL = f"""
 SELECT basket_size, count(*) AS invoices, CAST(sum(rev) AS DOUBLE) AS revenue
 FROM (SELECT InvoiceNo, count(*) AS basket_size, sum(CAST(TotalAmount AS DECIMAL(38, 18))) AS rev
