@@ -1,12 +1,14 @@
 """Data-quality checks of lake tables.
 
 Reports are DataFrames.  Checks that need many tables count them in one
-query (a union of per-table counts), so a whole lake is checked by one job.
+query (a union of per-table counts), so a whole lake is checked by one job;
+only when a table turns out to be damaged are they counted one by one.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
@@ -16,6 +18,8 @@ VALID = "Valid"
 EMPTY = "Invalid (Empty)"
 MISSING_COLUMNS = "Invalid (Columns)"
 NOT_FOUND = "Not Found"
+# Parts of Spark's messages about files that are damaged or no longer there.
+UNREADABLE = "CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE|not a Parquet file|FILE_NOT_EXIST|Could not read footer"
 
 
 def quality_report(df: DataFrame) -> DataFrame:
@@ -36,21 +40,32 @@ def open_tables(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFra
         except AnalysisException:
             tables[name] = None
         except (PySparkException, Py4JJavaError) as error:
-            if not re.search("CANNOT_READ_FILE_FOOTER|FAILED_READ_FILE|not a Parquet file", str(error)):
+            if not re.search(UNREADABLE, str(error)):
                 raise
             tables[name] = None
     return tables
 
 
-def row_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
-    """(table_name, rows) for every table, rows null for unreadable ones; one query."""
+def _counted(tables: dict[str, DataFrame]) -> dict[str, int | None]:
+    """Rows of each table in one query; with a damaged file among them, table by table and None for its table."""
+    if not tables:
+        return {}
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in tables.items() if df is not None]
-    missing = [(name,) for name, df in tables.items() if df is None]
-    out = spark.createDataFrame(missing, "table_name string").select("table_name", F.lit(None).cast("bigint").alias("rows"))
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+             for name, df in tables.items()]
+    try:
+        return {r["table_name"]: r["rows"] for r in reduce(DataFrame.unionByName, parts).collect()}
+    except (PySparkException, Py4JJavaError) as error:
+        if not re.search(UNREADABLE, str(error)):
+            raise
+    if len(tables) == 1:
+        return dict.fromkeys(tables)
+    return {name: rows for table in tables.items() for name, rows in _counted(dict([table])).items()}
+
+
+def row_counts(spark: SparkSession, tables: dict[str, DataFrame | None]) -> DataFrame:
+    """(table_name, rows) for every table, rows null for those missing or with a file that cannot be read."""
+    counts = _counted({name: df for name, df in tables.items() if df is not None})
+    return spark.createDataFrame([(name, counts.get(name)) for name in tables], "table_name string, rows bigint")
 
 
 def status_of(rows: F.Column) -> F.Column:

@@ -27,11 +27,12 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.functions.dates import parse_invoice_time
 from ledgerlake.functions.ordering import first_per_key
 from ledgerlake.operators.cleaning import LINE_KEY, SURVIVOR_ORDER, drop_null_keys, fill_defaults, filter_positive
-from ledgerlake.schemas import SILVER_COLUMNS
+from ledgerlake.schemas import INVOICE_LINES, SILVER_COLUMNS
 from ledgerlake.session import use_lake_settings
 
 SURVIVOR_COLUMNS = SILVER_COLUMNS[:-1]
@@ -118,7 +119,7 @@ def compact(spark: SparkSession, root: str, progress: dict) -> dict:
 
 
 def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_every_days: int = 30,
-                       step_days: int = 366) -> dict | None:
+                       step_days: int = 92) -> dict | None:
     """Merges the landing days from the last recorded one on; returns the progress, None before any line.
 
     ``raw`` may hold the whole history or only what has landed since.  The last
@@ -152,8 +153,10 @@ def merge_landing_days(spark: SparkSession, raw: DataFrame, root: str, compact_e
 
 
 def stored_as_of(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
-    """The stored table (pre-filter survivors) as of a merged landing day."""
+    """The stored table (pre-filter survivors) as of a merged landing day; empty before the first merge."""
     progress = read_progress(spark, root)
+    if progress is None:
+        return spark.createDataFrame([], StructType([f for f in INVOICE_LINES if f.name in SURVIVOR_COLUMNS]))
     day = day or progress["last_day"]
     through = progress["compacted_through"]
     if through is not None and through <= day:

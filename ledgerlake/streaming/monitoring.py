@@ -11,6 +11,9 @@ from ledgerlake.functions.numbers import exact_sum
 from ledgerlake.schemas import INVOICE_LINE_COLUMNS
 from ledgerlake.streaming.common import committed_batches, landing_stream, run_to_end
 
+# Columns of the stored hourly windows.
+HOURLY_REVENUE = "window_start timestamp, window_end timestamp, lines bigint, units bigint, revenue double"
+
 
 def null_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
@@ -32,9 +35,12 @@ def null_counts_stream(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def read_null_counts(spark: SparkSession, out: str) -> DataFrame:
-    """(column_name, null_count, rows) of the latest stored totals."""
-    last = committed_batches(spark, out)[-1]
-    totals = spark.read.parquet(f"{out}/batch_id={last}")
+    """(column_name, null_count, rows) of the latest stored totals; all 0 before any line has landed."""
+    stored = committed_batches(spark, out)
+    if not stored:
+        return spark.createDataFrame([(c, 0, 0) for c in INVOICE_LINE_COLUMNS],
+                                     "column_name string, null_count bigint, rows bigint")
+    totals = spark.read.parquet(f"{out}/batch_id={stored[-1]}")
     pieces = ", ".join(f"'{c}', `{c}`" for c in INVOICE_LINE_COLUMNS)
     return totals.selectExpr(f"stack({len(INVOICE_LINE_COLUMNS)}, {pieces}) as (column_name, null_count)", "rows")
 

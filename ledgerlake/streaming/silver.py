@@ -35,8 +35,8 @@ from ledgerlake.functions.dates import month_start, parse_invoice_time
 from ledgerlake.functions.ordering import asc, first_row
 from ledgerlake.operators.cleaning import LINE_KEY, SURVIVOR_ORDER, drop_null_keys, fill_defaults, filter_positive
 from ledgerlake.operators.marts import sales_summary
-from ledgerlake.schemas import SILVER_COLUMNS
-from ledgerlake.streaming.common import committed_batches, landing_stream, run_to_end
+from ledgerlake.schemas import SALES_SUMMARY, SILVER_COLUMNS
+from ledgerlake.streaming.common import committed_batches, landing_stream, path_exists, run_to_end
 
 ARRIVAL_ORDER = [asc("ReceivedAt")] + SURVIVOR_ORDER + [asc("SourceFile")]
 SURVIVOR_COLUMNS = SILVER_COLUMNS[:-1]
@@ -98,15 +98,19 @@ class SilverStream:
         fresh.write.mode("overwrite").parquet(f"{self.mart}/batch_id={batch_id}")
 
     def _stored_silver(self) -> DataFrame:
-        """Silver with its partition columns, also when no batch had a surviving line."""
+        """Silver with its partition columns, also when no batch had a surviving line or no file has landed."""
+        if not path_exists(self.spark, self.silver):
+            return self.spark.createDataFrame([], STORED_SILVER)
         return self.spark.read.schema(STORED_SILVER).parquet(self.silver)
 
     def read_silver(self) -> DataFrame:
         return self._stored_silver().drop("batch_id", "month").select(*SILVER_COLUMNS)
 
     def read_mart(self) -> DataFrame:
-        last = committed_batches(self.spark, self.mart)[-1]
-        return self.spark.read.parquet(f"{self.mart}/batch_id={last}")
+        stored = committed_batches(self.spark, self.mart)
+        if not stored:
+            return self.spark.createDataFrame([], SALES_SUMMARY)
+        return self.spark.read.parquet(f"{self.mart}/batch_id={stored[-1]}")
 
 
 def silver_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, with_mart: bool = False,

@@ -9,7 +9,7 @@ from edge_rows import edge_frame
 from ledgerlake.operators import cleaning, marts
 from ledgerlake.plans import incremental
 from ledgerlake.plans.lake import invoice_lines
-from ledgerlake.schemas import INVOICE_LINE_COLUMNS, SILVER_COLUMNS
+from ledgerlake.schemas import INVOICE_LINES, INVOICE_LINE_COLUMNS, SILVER_COLUMNS
 from ledgerlake.streaming import bronze, monitoring, silver
 
 
@@ -124,3 +124,18 @@ def test_watermark_drops_lines_older_than_the_allowance(spark, tmp_path):
     monitoring.hourly_revenue(spark, f"{landing}/b=*/*.parquet", out, str(tmp_path / "ck"), "1 day", 1)
     windows = {r["window_start"]: r["revenue"] for r in spark.read.parquet(out).collect()}
     assert windows[dt.datetime(2024, 1, 1, 10)] == 2.0
+
+
+def test_nothing_landed_gives_empty_layers_and_zero_counts(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    spark.createDataFrame([], INVOICE_LINES).write.parquet(landing)
+    assert incremental.merge_landing_days(spark, spark.read.schema(INVOICE_LINES).parquet(landing), str(tmp_path / "i")) is None
+    assert incremental.read_silver(spark, str(tmp_path / "i")).collect() == []
+    job = silver.silver_stream(spark, landing, str(tmp_path / "s"), str(tmp_path / "sc"), True)
+    assert job.read_silver().collect() == [] and job.read_mart().collect() == []
+    never_ran = silver.SilverStream(spark, str(tmp_path / "none"), True)
+    assert never_ran.read_silver().collect() == [] and never_ran.read_mart().collect() == []
+    monitoring.null_counts_stream(spark, landing, str(tmp_path / "n"), str(tmp_path / "nc"))
+    for counts in (str(tmp_path / "n"), str(tmp_path / "never")):
+        assert {tuple(r) for r in monitoring.read_null_counts(spark, counts).collect()} == {
+            (c, 0, 0) for c in INVOICE_LINE_COLUMNS}

@@ -117,3 +117,18 @@ def test_publishing_twice_gives_the_same_objects(spark, tmp_path):
         view = catalog.publish_view(spark, "test_views")
         assert spark.table(view).count() == 5
     assert spark.table("test_views.sales_summary_table_view").count() == marts.sales_summary(silver).count()
+
+
+def test_a_damaged_file_among_good_ones_makes_its_table_not_found(spark, tmp_path):
+    from ledgerlake.operators import quality
+    paths = {name: str(tmp_path / name) for name in ("good", "damaged", "empty", "missing")}
+    spark.range(8).repartition(3).write.parquet(paths["good"])
+    spark.range(8).repartition(3).write.parquet(paths["damaged"])
+    spark.range(0).write.parquet(paths["empty"])
+    (tmp_path / "damaged" / "part-99999.parquet").write_bytes(b"not a table")
+    found = {r["table_name"]: r["status"] for r in quality.table_status(spark, paths).collect()}
+    assert found == {"good": "Valid", "damaged": "Not Found", "empty": "Invalid (Empty)", "missing": "Not Found"}
+    needs = spark.createDataFrame([("gold_good", "id", 1), ("gold_damaged", "id", 1)],
+                                  "layer string, column_name string, position int")
+    report = quality.verify_tables(needs, quality.open_tables(spark, paths), {"good": "gold_good", "damaged": "gold_damaged"})
+    assert {(r["table_name"], r["status"]) for r in report.collect()} == {("good", "Valid"), ("damaged", "Not Found")}
