@@ -13,4 +13,7 @@ function that applies the operator to one whole stored table:
 * ``near_duplicates``  groups of documents that share most word 5-grams
 * ``secret_scan``      passwords, keys and other random strings
 * ``likelihood``       pseudo-likelihood of documents under a two-sided model
+* ``repeats``          long passages that occur more than once
+* ``infilling``        fill-in-the-middle examples
+* ``spelling``         words that are variants of more frequent ones
 """

@@ -61,3 +61,12 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     for i in range(size):
         runs = mixed(runs * _SPREAD + words[i:len(words) - size + 1 + i])
     return np.unique(runs)
+
+
+def span_codes(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One code per run of words from ``firsts`` up to ``ends``, the same wherever the run stands."""
+    n = len(words)
+    up, down = (_UP, _DOWN) if n < len(_UP) else (_powers(_BASE, n + 1), _powers(_INVERSE, n + 1))
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * up[:n], out=sums[1:])
+    return mixed((sums[ends] - sums[firsts]) * down[firsts])
