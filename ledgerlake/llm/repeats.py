@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm import words
-from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
+from ledgerlake.session import ensure_checkpoint_dir, new_run_dir, ship_by_value
 
 WINDOW_WORDS = 35
 SEED_WORDS = 12
@@ -43,18 +43,23 @@ def window_seeds(codes: np.ndarray) -> tuple[np.ndarray, ...]:
 
 
 def _seeds(batches):
+    """Distinct seeds and contexts of each text, with all first windows at which they stand."""
     for batch in batches:
-        keys, found = [], []
+        keys, found, firsts = [], [], []
         for key, text in zip(batch.column("text_key"), batch.column("text")):
-            seeds = window_seeds(words.word_codes(text.as_py()))
-            if len(seeds[0]):
-                keys.append(key.as_py())
-                found.append(seeds)
-        offsets = np.cumsum([0, *(len(f[0]) for f in found)]).astype(np.int32)
-        columns = [pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, kind), *(f[i].astype(kind) for f in found)]))
-                   for i, kind in enumerate((np.int64, np.int64, np.int32, np.int32))]
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *columns],
-                                         ["text_key", "seed", "context", "first", "windows"])
+            seed, context, first, windows = window_seeds(words.word_codes(text.as_py()))
+            if len(seed):
+                # a phrase said over and over has the same context at each turn
+                _, one, same, times = np.unique(context, return_index=True, return_inverse=True, return_counts=True)
+                keys.append(np.full(len(one), key.as_py()))
+                found.append((seed[one], context[one], windows[one], times))
+                firsts.append(first[np.argsort(same, kind="stable")])
+        seed, context, windows, times = (np.concatenate([np.zeros(0, np.uint64), *column]).astype(kind) for column, kind in
+                                         zip(zip(*found) if found else [()] * 4, (np.int64, np.int64, np.int32, np.int32)))
+        placed = pa.ListArray.from_arrays(np.cumsum([0, *times]).astype(np.int32),
+                                          np.concatenate([np.zeros(0, int), *firsts]).astype(np.int32))
+        yield pa.RecordBatch.from_arrays([np.concatenate([np.zeros(0, int), *keys]), seed, context, windows, placed],
+                                         ["text_key", "seed", "context", "windows", "firsts"])
 
 
 def _extended(batches):
@@ -77,17 +82,21 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     ensure_checkpoint_dir(spark)
     ship_by_value(sys.modules[__name__], words)
-    columns = ["seed", "context", "first", "windows"]
-    seeds = texts.select("text_key", "text").mapInArrow(
-        _seeds, "text_key long, seed array<long>, context array<long>, first array<int>, windows array<int>").checkpoint()
-    places = seeds.select("text_key", F.explode(F.arrays_zip(*columns)).alias("s")).select("text_key", "s.*")
-    shared = places.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"),
+    places = texts.select("text_key", "text").mapInArrow(
+        _seeds, "text_key long, seed long, context long, windows int, firsts array<int>")
+    # stored first, so that Spark can split a frequent seed when it is joined
+    shared = places.groupBy("seed").agg(F.sum(F.size("firsts")).alias("n"), F.min("context").alias("a"),
                                         F.max("context").alias("b")).where("n > 1").select(
-        "seed", (F.col("a") != F.col("b")).alias("mixed"))
-    met = places.join(shared, "seed")
-    mixed = met.where("mixed").select("text_key", *columns)
+        "seed", (F.col("a") != F.col("b")).alias("mixed")).checkpoint()
+    # of the seeds that occur again, only those with different contexts are still needed by name
+    folder = new_run_dir(spark, "repeated_windows")
+    places.join(shared, "seed").select("text_key", "firsts", "windows", *[
+        F.when(F.col("mixed"), F.col(c)).alias(c) for c in ("seed", "context")]).write.parquet(folder)
+    met = spark.read.parquet(folder)
+    mixed = met.where("seed IS NOT NULL")
     contexts = mixed.groupBy("seed", "context").agg(
-        (F.count(F.lit(1)) > 1).alias("copied"), F.min(F.struct("text_key", "first", "windows")).alias("at"))
+        (F.sum(F.size("firsts")) > 1).alias("copied"),
+        F.min(F.struct("text_key", F.get("firsts", F.lit(0)).alias("first"), "windows")).alias("at"))
 
     asked = contexts.groupBy(F.col("at.text_key").alias("text_key")).agg(F.collect_list(
         F.struct("at.first", "at.windows", "seed", "context", "copied")).alias("asked"))
@@ -97,9 +106,8 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     repeated = windows.groupBy("seed", "window").agg(
         F.min("context").alias("a"), F.max("context").alias("b"), F.bool_or("copied").alias("c")).where("a <> b OR c")
     alone = windows.where("NOT copied").join(repeated.select("seed", "window"), ["seed", "window"])
-    spans = ["text_key", "first", "windows"]
-    return (met.where("NOT mixed").select(*spans)
-            .unionByName(mixed.join(contexts.where("copied").select("seed", "context"), ["seed", "context"]).select(*spans))
+    copied = mixed.join(contexts.where("copied").select("seed", "context"), ["seed", "context"])
+    return (met.where("seed IS NULL").unionByName(copied).select("text_key", F.explode("firsts").alias("first"), "windows")
             .unionByName(alone.select("text_key", "first", F.lit(1).alias("windows"))))
 
 
