@@ -1,16 +1,18 @@
-"""How monthly sales changed after each month closed, because lines landed late.
+"""What the lake said at earlier times, when fewer lines had landed.
 
 The survivor of an invoice line can change whenever more of its lines land.
 One pass keeps every survivor with the time it stood: lines are first reduced to
-one per (invoice, product, landing month), then a running best over those few
-rows tells which line stood at each month's end.  No month is rebuilt on its own.
+one per (invoice, product, landing period), then a running best over those few
+rows tells which line stood at the end of each period.  No period is rebuilt on
+its own.  Two reports read this history: how months changed after they closed,
+and what each landing day changes in the sales fact table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlake.functions.dates import month_start, parse_invoice_time
+from ledgerlake.functions.dates import date_key, month_start, parse_invoice_time
 from ledgerlake.functions.numbers import EXACT_MONEY
 from ledgerlake.functions.ordering import first_per_key, first_row
 from ledgerlake.operators.cleaning import (FILLED_SQL, HAS_KEYS_SQL, INVOICE_TIME_SQL, LINE_KEY, SURVIVOR_ORDER,
@@ -22,20 +24,21 @@ from ledgerlake.schemas import BUSINESS_COLUMNS
 NEVER = "9999-12-01"
 
 
-def standing_lines(raw: DataFrame) -> DataFrame:
-    """Silver lines with the months in which they stood: from ``landed`` until before ``replaced``.
+def standing_lines(raw: DataFrame, period: str) -> DataFrame:
+    """Surviving lines with the periods in which they stood: from ``landed`` until before ``replaced``.
 
-    ``replaced`` is null for lines that still stand.  Over the lines that stand
-    at one time this is the silver layer as it was then, at month precision.
+    ``period`` is 'day' or 'month'; ``replaced`` is null for lines that still
+    stand.  The positive lines that stand at one time are the silver layer as it
+    was at the end of that period.
     """
-    landed = F.coalesce(month_start("ReceivedAt"), F.lit(NEVER).cast("timestamp"))
+    landed = F.coalesce(F.date_trunc(period, "ReceivedAt"), F.lit(NEVER).cast("timestamp"))
     lines = fill_defaults(drop_null_keys(raw.select(*BUSINESS_COLUMNS, landed.alias("landed"))))
     monthly = first_per_key(lines, [*LINE_KEY, "landed"], SURVIVOR_ORDER)
     so_far = Window.partitionBy(*LINE_KEY).orderBy("landed")
     best = first_row(monthly, SURVIVOR_ORDER, [c for c in BUSINESS_COLUMNS if c not in LINE_KEY])
     standing = monthly.select(*LINE_KEY, "landed", F.lead("landed").over(so_far).alias("replaced"),
                               best.over(so_far).alias("best")).select(*LINE_KEY, "landed", "replaced", "best._row.*")
-    return filter_positive(line_amount(standing.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))))
+    return line_amount(standing.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate")))
 
 
 def month_close_restatement(raw: DataFrame) -> DataFrame:
@@ -48,7 +51,7 @@ def month_close_restatement(raw: DataFrame) -> DataFrame:
     month = month_start("InvoiceDate")
     at_close = (F.col("landed") <= month) & (F.col("replaced").isNull() | (F.col("replaced") > month))
     amount = F.col("TotalAmount").cast(EXACT_MONEY)
-    lines = standing_lines(raw).where(F.col("InvoiceDate").isNotNull()).select(
+    lines = filter_positive(standing_lines(raw, "month")).where(F.col("InvoiceDate").isNotNull()).select(
         "Country", month.alias("Month"), "InvoiceNo", amount.alias("amount"), at_close.alias("closing"),
         F.col("replaced").isNull().alias("final")).where("closing or final")
     invoices = lines.groupBy("Country", "Month", "InvoiceNo").agg(
@@ -60,6 +63,28 @@ def month_close_restatement(raw: DataFrame) -> DataFrame:
     return invoices.groupBy("Country", "Month").agg(*figures)
 
 
+FACT_VALUES = ["customer_id", "date_id", "quantity", "unit_price", "total_amount"]
+
+
+def fact_sales_changes(raw: DataFrame) -> DataFrame:
+    """What each landing day inserts, updates and deletes in the sales fact table.
+
+    One row per day and (invoice_id, stock_code) whose fact row differs from the
+    day before; a delete has null values.  A line that lands again unchanged
+    brings no row.  Applied in day order to an empty table, the changes give the
+    fact table over all lines.
+    """
+    fact = F.when((F.col("Quantity") > 0) & (F.col("UnitPrice") > 0) & F.col("InvoiceDate").isNotNull(), F.struct(
+        F.col("CustomerID").alias("customer_id"), date_key("InvoiceDate").alias("date_id"),
+        F.col("Quantity").alias("quantity"), F.col("UnitPrice").alias("unit_price"), F.col("TotalAmount").alias("total_amount")))
+    in_time = Window.partitionBy(*LINE_KEY).orderBy("landed")
+    states = standing_lines(raw, "day").select(*LINE_KEY, "landed", fact.alias("fact"))
+    changes = states.withColumn("before", F.lag("fact").over(in_time)).where(~F.col("fact").eqNullSafe(F.col("before")))
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("fact").isNull(), "delete").otherwise("update")
+    return changes.select(F.to_date("landed").alias("feed_date"), change.alias("change"), F.col("InvoiceNo").alias("invoice_id"),
+                          F.col("StockCode").alias("stock_code"), *[f"fact.{c}" for c in FACT_VALUES])
+
+
 # Equivalent SQL (DuckDB dialect) over a view ``invoice_lines``: every closing mart is rebuilt on its own.
 
 MONTH_CLOSE_RESTATEMENT_SQL = f"""
@@ -78,3 +103,24 @@ SELECT coalesce(f.Country, c.Country) AS Country, coalesce(f.Month, c.Month) AS
        coalesce(f.TotalOrders, 0) AS final_orders, coalesce(f.Revenue, 0.0) AS final_revenue
 FROM final f FULL JOIN closing c ON f.Country IS NOT DISTINCT FROM c.Country AND f.Month = c.Month
 """
+
+# Every invoice line's survivor is looked up again on each day on which the line landed.
+FACT_SALES_CHANGES_SQL = f"""
+WITH filled AS (SELECT *, CAST(ReceivedAt AS DATE) AS landed FROM ({FILLED_SQL}) WHERE {HAS_KEYS_SQL}),
+days AS (SELECT DISTINCT InvoiceNo, StockCode, landed AS feed_date FROM filled),
+standing AS (
+  SELECT d.feed_date, f.* FROM days d JOIN filled f
+    ON f.InvoiceNo = d.InvoiceNo AND f.StockCode = d.StockCode AND f.landed <= d.feed_date
+  QUALIFY row_number() OVER (PARTITION BY f.InvoiceNo, f.StockCode, d.feed_date ORDER BY {SURVIVOR_ORDER_SQL}) = 1),
+facts AS (
+  SELECT feed_date, InvoiceNo, StockCode,
+         CASE WHEN Quantity > 0 AND UnitPrice > 0 AND {INVOICE_TIME_SQL} IS NOT NULL THEN
+           {{'customer_id': CustomerID, 'date_id': CAST(strftime({INVOICE_TIME_SQL}, '%Y%m%d') AS INTEGER),
+             'quantity': Quantity, 'unit_price': UnitPrice, 'total_amount': Quantity * UnitPrice}} END AS fact
+  FROM standing),
+changes AS (SELECT *, lag(fact) OVER (PARTITION BY InvoiceNo, StockCode ORDER BY feed_date) AS before FROM facts)
+SELECT feed_date, CASE WHEN before IS NULL THEN 'insert' WHEN fact IS NULL THEN 'delete' ELSE 'update' END AS change,
+       InvoiceNo AS invoice_id, StockCode AS stock_code, fact.customer_id, fact.date_id, fact.quantity, fact.unit_price,
+       fact.total_amount
+FROM changes WHERE fact IS DISTINCT FROM before
+"""

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duckdb_rows
-from ledgerlake.operators import (baskets, cleaning, customer_history, customers, forecasting, repurchase, restatement,
-                                  returns)
+from ledgerlake.operators import (baskets, cleaning, customer_history, customers, forecasting, growth, repurchase,
+                                  restatement, returns)
 from ledgerlake.plans import analysis
 from ledgerlake.schemas import INVOICE_LINES
 from ledgerlake.sources.versions import current_table, replace_table
@@ -20,6 +20,9 @@ CASES = [
     (analysis.dim_customer_history_job, customer_history.DIM_CUSTOMER_HISTORY_SQL),
     (analysis.frequently_bought_together_job, baskets.FREQUENTLY_BOUGHT_TOGETHER_SQL),
     (analysis.repeat_purchase_gap_job, customers.REPEAT_PURCHASE_GAP_SQL),
+    (analysis.fact_sales_changes_job, restatement.FACT_SALES_CHANGES_SQL),
+    (analysis.active_customers_job, growth.ACTIVE_CUSTOMERS_SQL),
+    (analysis.revenue_growth_drivers_job, growth.REVENUE_GROWTH_DRIVERS_SQL),
 ]
 JOBS = [job for job, _ in CASES] + [analysis.demand_forecast_job, analysis.repurchase_scores_job]
 
