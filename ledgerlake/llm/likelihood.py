@@ -1,16 +1,17 @@
 """Pseudo-likelihood of documents under a model that sees both sides of a word.
 
-The distinct words of the corpus lie on a line, the most frequent first, each as
-long as its count.  The line is cut into 64 parts, each part into 64 again, until
-every word is alone: more words make more levels.  A small network predicts each
-step toward a masked word from the two words before and after it; the sum of
-these log probabilities over all words scores a document.  Before the network
-has learned anything, a word's chance is exactly its share of all words.
-
-Texts are stored once as blocks of word numbers, and each block gets the places
-of its own words by a join, so no process holds the whole vocabulary.  Every part
-of the corpus trains the network on its own windows, starting from common
-weights, and the weights are averaged by the number of windows after each round.
+A word's hash puts it into one of many groups, which lie in rows and columns of a
+square.  A small network reads the two words before and after a masked word and
+predicts the row of its group, then the column; within its group, a word is as
+likely as its share of the group's occurrences.  The sum of the log probabilities
+over all words scores a document.  Before the network has learned anything, a
+word's chance is exactly its share of all words.
+
+Texts are stored once as blocks of word numbers.  Words meet their other blocks
+in parts by hash, where they are counted, so no process holds the vocabulary.
+Every part of the corpus trains the network on its own windows, starting from
+common weights, and the weights are averaged by the number of windows after each
+round.
 """
 
 from __future__ import annotations
@@ -20,146 +21,111 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlake.llm import words
 from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
 
-# Each level of the tree reads so many bits of a word's place.
-BITS = 6
-BRANCHES = 1 << BITS
-# Levels whose shares are kept in a table; deeper ones are computed where needed.
-KEPT_LEVELS = 3
 SIDE = 2
-HIDDEN = 16
+HIDDEN = 8
 # A third of the documents trains in each round, so every word is predicted once.
 ROUNDS = 3
-BATCH = 256
+BATCH = 4096
+RATE = 0.05
+# Bound of an output weight, which keeps the odds finite.
+LARGEST = 4.0
 BLOCK_WORDS = 1 << 19
-BLOCKS_PER_TASK = 4
-# Words of one frequency that are numbered together, roughly.
-NUMBERED = 10_000
-
-
-class WordLine:
-    """Shares of all parts of the line, from the number of words that have each count."""
-
-    def __init__(self, counts: np.ndarray, sizes: np.ndarray):
-        order = np.argsort(-counts)
-        self.counts, self.sizes = counts[order], sizes[order]
-        ends = np.cumsum(self.counts * self.sizes)
-        self.starts = ends - self.counts * self.sizes
-        self.distinct = int(sizes.sum())
-        # places are doubled, so that the middle of a word is a whole number
-        length = (2 * int(ends[-1]) if len(ends) else 1).bit_length()
-        self.levels = -(-length // BITS)
-        self.spare = self.levels * BITS - length
-        self.kept = {}
-
-    def before(self, at: np.ndarray) -> np.ndarray:
-        """Occurrences of all words whose middle lies before ``at``."""
-        at = -(-at >> self.spare)
-        group = np.maximum(np.searchsorted(2 * self.starts, at, side="right") - 1, 0)
-        start, count = self.starts[group], self.counts[group]
-        return start + count * np.clip(-((2 * start + count - at) // (2 * count)), 0, self.sizes[group])
-
-    def shift(self, level: int) -> int:
-        return (self.levels - 1 - level) * BITS
-
-    def log_shares(self, level: int, nodes: np.ndarray) -> np.ndarray:
-        """Log of the occurrences in every branch of the nodes; -inf for branches without words."""
-        if level < KEPT_LEVELS:
-            if level not in self.kept:
-                self.kept[level] = self._log_shares(level, np.arange(BRANCHES ** level))
-            return self.kept[level][nodes]
-        return self._log_shares(level, nodes)
-
-    def _log_shares(self, level: int, nodes: np.ndarray) -> np.ndarray:
-        edges = (nodes[:, None] * BRANCHES + np.arange(BRANCHES + 1)) << self.shift(level)
-        with np.errstate(divide="ignore"):
-            return np.log(np.diff(self.before(edges), axis=1)).astype(np.float32)
-
-    def depths(self, places: np.ndarray) -> np.ndarray:
-        """Levels after which each word is alone."""
-        count = self.counts[np.searchsorted(2 * self.starts, places >> self.spare, side="right") - 1]
-        depths = np.ones(len(places), np.int8)
-        for level in range(self.levels - 1):
-            part, shift = places >> self.shift(level), self.shift(level)
-            depths += self.before((part + 1) << shift) - self.before(part << shift) > count
-        return depths
+BLOCKS_PER_TASK = 2
+# Distinct words of blocks that are counted together, roughly.
+PART_WORDS = 1 << 20
+# Numbers that travel in one row when tasks add up their arrays.
+SLICE = 1 << 14
+BLOCK = ("keys", "lengths", "ids", "words", "counts")
 
 
 class WindowNetwork:
-    """Predicts the way to a word from the words around it."""
-
-    def __init__(self, line: WordLine, weights: np.ndarray | None = None):
-        self.line = line
-        # a word is seen by two numbers, which tell as many words apart as there are
-        self.width_bits = max(BITS, -(-line.distinct.bit_length() // 2))
-        self.width = 1 << self.width_bits
-        shapes = [(2 * SIDE * (2 * self.width + 1), HIDDEN), (line.levels * self.width, HIDDEN), (HIDDEN,),
-                  (line.levels, HIDDEN, BRANCHES)]
+    """Predicts the group of a word from the words around it."""
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray | None = None):
+        """``counts`` has the occurrences of every group; their number is a power of 4."""
+        self.counts = counts
+        self.bits = (len(counts).bit_length() - 1) // 2
+        self.side = side = 1 << self.bits
+        square = counts.reshape(side, side)
+        down = square.sum(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            self.rows = np.log(down / down.sum()).astype(np.float32)
+            self.columns = np.log(square / down[:, None]).astype(np.float32)
+        # what one batch holds of a word's group, and of places beyond a text
+        held = BATCH * np.append(counts / counts.sum(), 0.01)
+        self.pace = np.tile(1 / np.sqrt(1 + held), 2 * SIDE).astype(np.float32)
+        shapes = [(2 * SIDE * (len(counts) + 1), HIDDEN), (HIDDEN,), (HIDDEN, side), (side, HIDDEN, side)]
         sizes = [int(np.prod(shape)) for shape in shapes]
         if weights is None:
             weights = np.random.default_rng(11).normal(0, 0.1, sum(sizes))
-            weights[-sizes[-1]:] = 0
+            weights[sizes[0]:] = 0
         self.weights = np.array(weights, np.float32)
-        self.inputs, self.nodes, self.hidden, self.outputs = (
+        self.inputs, self.hidden, self.to_row, self.to_column = (
             part.reshape(shape) for part, shape in zip(np.split(self.weights, np.cumsum(sizes)[:-1]), shapes))
 
-    def seen_as(self, places: np.ndarray) -> np.ndarray:
-        """Both numbers of each word: its part of the line, and a hash."""
-        part = places >> max(self.line.levels * BITS - self.width_bits, 0)
-        mix = words.mixed(places.astype(np.uint64)) & np.uint64(self.width - 1)
-        return np.stack([part, self.width + mix.astype(np.int64)], axis=1).astype(np.int32)
-
-    def windows(self, seen: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def windows(self, groups: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For every word the rows of ``inputs`` for the words around it; places beyond a text have their own row."""
-        gaps = np.repeat(np.arange(1, len(lengths) + 1) * SIDE, lengths) + np.arange(len(ids))
-        padded = np.full((len(ids) + (len(lengths) + 1) * SIDE, 2), 2 * self.width, np.int32)
-        padded[gaps] = seen[ids]
+        gaps = np.repeat(np.arange(1, len(lengths) + 1) * SIDE, lengths) + np.arange(len(groups))
+        padded = np.full(len(groups) + (len(lengths) + 1) * SIDE, len(self.counts), np.int32)
+        padded[gaps] = groups
         offsets = [i for i in range(-SIDE, SIDE + 1) if i]
-        return np.concatenate([padded[gaps + i] + k * (2 * self.width + 1) for k, i in enumerate(offsets)], axis=1)
-
-    def _steps(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray):
-        """Per level: the words not yet alone, their node's row, the hidden values, log chances and the branch taken."""
-        around = self.hidden + self.inputs[windows].sum(axis=1)
-        for level in range(int(depths.max(initial=0))):
-            left = np.flatnonzero(depths > level)
-            branch = places[left] >> self.line.shift(level)
-            node = branch >> BITS
-            row = level * self.width + (node + (node >> self.width_bits) * 7) % self.width
-            inner = np.tanh(around[left] + self.nodes[row])
-            scores = inner @ self.outputs[level] + self.line.log_shares(level, node)
-            scores -= scores.max(axis=1, keepdims=True)
-            scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-            yield level, left, row, inner, scores, branch & (BRANCHES - 1)
-
-    def log_chances(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """Log probability of each word."""
-        total = np.zeros(len(places))
-        for _, left, _, _, chances, branch in self._steps(windows, places, depths):
-            total[left] += chances[np.arange(len(left)), branch]
-        return total
-
-    def learn(self, windows: np.ndarray, places: np.ndarray, depths: np.ndarray, rate: float) -> None:
-        """One gradient step on the mean loss of the windows."""
-        whole = np.zeros((len(places), HIDDEN), np.float32)
-        for level, left, row, inner, chances, branch in self._steps(windows, places, depths):
-            error = np.exp(chances)
-            error[np.arange(len(left)), branch] -= 1
-            error *= rate / len(places)
-            back = (error @ self.outputs[level].T) * (1 - inner ** 2)
-            self.outputs[level] -= inner.T @ error
-            _subtract(self.nodes, row, back)
-            whole[left] += back
-        self.hidden -= whole.sum(axis=0)
-        _subtract(self.inputs, windows.ravel(), np.repeat(whole, windows.shape[1], axis=0))
-
-
-def _subtract(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Subtracts from rows that may repeat; flat places are much faster than whole rows."""
-    np.subtract.at(table.reshape(-1), (rows[:, None] * HIDDEN + np.arange(HIDDEN)).ravel(), values.ravel())
+        return np.stack([padded[gaps + i] + k * (len(self.counts) + 1) for k, i in enumerate(offsets)], axis=1)
+
+    def _odds(self, windows: np.ndarray, groups: np.ndarray):
+        """Hidden values, odds of all rows and of the columns of the word's row, and the words of each row.
+
+        ``groups`` must ascend.
+        """
+        seen = self.inputs.take(windows.ravel(), axis=0).reshape(len(windows), -1, HIDDEN)
+        inner = np.tanh(self.hidden + sum(seen[:, i] for i in range(2 * SIDE)))
+        row = groups >> self.bits
+        edges = np.append(np.flatnonzero(np.diff(row, prepend=-1)), len(row))
+        runs = [(row[a], slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
+        down, across = inner @ self.to_row, np.empty((len(row), self.side), np.float32)
+        down += self.rows
+        for r, run in runs:
+            np.matmul(inner[run], self.to_column[r], out=across[run])
+            across[run] += self.columns[r]
+        return inner, np.exp(down, out=down), np.exp(across, out=across), runs
+
+    def log_chances(self, windows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """Log probability of each word's group."""
+        order = np.argsort(groups)
+        groups, every, ones = groups[order], np.arange(len(groups)), np.ones(self.side, np.float32)
+        _, down, across, _ = self._odds(windows[order], groups)
+        found = np.empty(len(groups))
+        found[order] = (np.log(down[every, groups >> self.bits] / (down @ ones))
+                        + np.log(across[every, groups & (self.side - 1)] / (across @ ones)))
+        return found
+
+    def learn(self, windows: np.ndarray, groups: np.ndarray, rate: float) -> None:
+        """One gradient step on the windows; what occurs often in them moves less each time."""
+        order = np.argsort(groups)
+        windows, groups, every = windows[order], groups[order], np.arange(len(groups))
+        inner, down, across, runs = self._odds(windows, groups)
+        ones = np.ones(self.side, np.float32)
+        down /= (down @ ones)[:, None]
+        across /= (across @ ones)[:, None]
+        down[every, groups >> self.bits] -= 1
+        across[every, groups & (self.side - 1)] -= 1
+        back = down @ self.to_row.T
+        for r, run in runs:
+            error = across[run]
+            back[run] += error @ self.to_column[r].T
+            self.to_column[r] -= rate / (1 + run.stop - run.start) ** 0.5 * (inner[run].T @ error)
+        back *= 1 - inner ** 2
+        self.to_row -= rate / len(groups) ** 0.5 * (inner.T @ down)
+        np.clip(self.to_row, -LARGEST, LARGEST, out=self.to_row)
+        np.clip(self.to_column, -LARGEST, LARGEST, out=self.to_column)
+        self.hidden -= rate / len(groups) ** 0.5 * back.sum(axis=0)
+        steps = (rate * self.pace).take(windows)[:, :, None] * back[:, None]
+        places = (windows[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
+        np.subtract.at(self.inputs.reshape(-1), places, steps.ravel())
 
 
 def word_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -170,10 +136,10 @@ def word_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
         number = np.empty(len(order), np.int32)
         number[order] = np.arange(len(order))
         return pa.RecordBatch.from_pylist([{
-            "block": uuid.uuid4().hex, "keys": np.array(keys, np.int64).tobytes(),
+            "block": uuid.uuid4().int >> 65, "keys": np.array(keys, np.int64).tobytes(),
             "lengths": np.array([len(c) for c in codes], np.int64).tobytes(),
-            "ids": pa.compress(number[ids].tobytes(), "zstd", asbytes=True),
-            "words": found[order].view(np.int64), "counts": counts[order]}], schema)
+            "ids": pa.compress(number[ids].tobytes(), "zstd", asbytes=True), "words": found[order].tobytes(),
+            "counts": pa.compress(counts[order].tobytes(), "zstd", asbytes=True)}], schema)
 
     def encode(batches):
         keys, codes, size = [], [], 0
@@ -188,95 +154,148 @@ def word_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
         if keys:
             yield block(keys, codes)
 
-    schema = pa.schema([("block", pa.string()), ("keys", pa.binary()), ("lengths", pa.binary()), ("ids", pa.binary()),
-                        ("words", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64()))])
+    schema = pa.schema([("block", pa.int64()), *((name, pa.binary()) for name in BLOCK)])
     return documents.select(F.xxhash64(text), text).mapInArrow(
-        encode, "block string, keys binary, lengths binary, ids binary, words array<long>, counts array<long>")
-
-
-def placed_blocks(documents: DataFrame, text: str = "text") -> tuple[DataFrame, WordLine]:
-    """Blocks with the place of each of their words, and the line of all words."""
-    spark = documents.sparkSession
-    ensure_checkpoint_dir(spark)
-    ship_by_value(sys.modules[__name__], words)
-    blocks = word_blocks(documents, text).checkpoint()
-    found = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select(
-        "block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    counted = found.groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    sizes = counted.groupBy("n").agg(F.count(F.lit(1)).alias("words")).toPandas()
-    line = WordLine(sizes["n"].to_numpy(np.int64), sizes["words"].to_numpy(np.int64))
-
-    # words of one count are numbered in parts, as most words occur once
-    parts = counted.withColumn("part", F.pmod("word", F.lit(line.distinct // NUMBERED + 1)))
-    starts = spark.createDataFrame([(int(n), int(s)) for n, s in zip(line.counts, line.starts)], "n long, start long")
-    earlier = Window.partitionBy("n").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    first = parts.groupBy("n", "part").agg(F.count(F.lit(1)).alias("size")).select(
-        "n", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("first")).join(F.broadcast(starts), "n")
-    nth = F.col("first") + F.row_number().over(Window.partitionBy("n", "part").orderBy("word")) - 1
-    place = F.shiftleft(2 * F.col("start") + F.col("n") * (2 * nth + 1), line.spare)
-    places = parts.join(first, ["n", "part"]).select("word", place.alias("place"))
-    tables = found.select("block", "at", "word").join(places, "word").groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("at", "place")))["place"].alias("places"))
-    placed = blocks.select("block", "keys", "lengths", "ids").join(tables, "block", "left").drop("block")
-    # the blocks are few bytes but much work, which Spark would otherwise put into a few tasks
-    return placed.repartition(blocks.count() // BLOCKS_PER_TASK + 1).checkpoint(), line
+        encode, "block long, " + ", ".join(f"{name} binary" for name in BLOCK))
 
 
 def _read(batch: pa.RecordBatch):
-    """Per block: text keys, lengths, word numbers and places."""
-    for keys, lengths, ids, places in zip(*batch.columns):
-        lengths = np.frombuffer(lengths.as_py(), np.int64)
+    """Per block: text keys, lengths, word numbers, and the block's words with their counts."""
+    for keys, lengths, ids, found, counts in zip(*(batch.column(name) for name in BLOCK)):
+        lengths, found = np.frombuffer(lengths.as_py(), np.int64), np.frombuffer(found.as_py(), np.uint64)
         ids = np.frombuffer(pa.decompress(ids.as_py(), int(lengths.sum()) * 4, "zstd", asbytes=True), np.int32)
-        places = places.values.to_numpy() if places.is_valid else np.zeros(0, np.int64)
-        yield np.frombuffer(keys.as_py(), np.int64), lengths, ids, places
+        counts = np.frombuffer(pa.decompress(counts.as_py(), len(found) * 8, "zstd", asbytes=True), np.int64)
+        yield np.frombuffer(keys.as_py(), np.int64), lengths, ids, found, counts
+
+
+def _groups(found: np.ndarray, bits: int) -> np.ndarray:
+    """Group of each word: the first bits of its code."""
+    return (found >> np.uint64(64 - 2 * bits)).astype(np.int64)
+
+
+def _total(blocks: DataFrame, task) -> np.ndarray | None:
+    """Sum of the arrays that ``task`` returns for the blocks of every partition; None stands for no array."""
+    def slices(batches):
+        values = task(block for batch in batches for block in _read(batch))
+        for i in range(0, 0 if values is None else len(values), SLICE):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([i], pa.int64()), pa.array([values[i:i + SLICE].astype(np.float64).tobytes()])], ["at", "part"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        whole = sum(np.frombuffer(part.as_py(), np.float64) for part in parts["part"])
+        return pa.table({"at": parts["at"][:1], "part": [whole.tobytes()]})
+
+    found = blocks.mapInArrow(slices, "at long, part binary").groupBy("at").applyInArrow(
+        add, "at long, part binary").collect()
+    return np.concatenate([np.frombuffer(r["part"], np.float64) for r in sorted(found)]) if found else None
 
 
-def train_network(blocks: DataFrame, line: WordLine) -> WindowNetwork:
-    """Network averaged over all parts of the corpus, each trained by its own task."""
-    network = WindowNetwork(line)
+def train_network(blocks: DataFrame) -> WindowNetwork | None:
+    """Network averaged over all parts of the corpus, each trained by its own task; None without any word.
+
+    The number of groups grows with the number of words.
+    """
+    size = _total(blocks, lambda found: np.array([sum(len(ids) for _, _, ids, _, _ in found)]))
+    if size is None or not size[0]:
+        return None
+    bits = int(size[0]).bit_length() // 5 + 1
+    network = WindowNetwork(_total(blocks, lambda found: sum(
+        (np.bincount(_groups(codes, bits), counts, 1 << 2 * bits) for _, _, _, codes, counts in found),
+        np.zeros(1 << 2 * bits))))
     for turn in range(ROUNDS):
-        def train(batches, start=network.weights, turn=turn):
-            local, trained, rate = WindowNetwork(line, start), 0, 1.0 / (1 + turn)
-            for _, lengths, ids, places in (block for batch in batches for block in _read(batch)):
+        def train(found, start=network, turn=turn):
+            local, trained = WindowNetwork(start.counts, start.weights), 0
+            for _, lengths, ids, codes, _ in found:
                 chosen = np.arange(len(lengths)) % ROUNDS == turn
-                ids, lengths = ids[np.repeat(chosen, lengths)], lengths[chosen]
-                windows, depths = local.windows(local.seen_as(places), ids, lengths), line.depths(places)
-                for i in range(0, len(ids), BATCH):
-                    part = ids[i:i + BATCH]
-                    local.learn(windows[i:i + BATCH], places[part], depths[part], rate)
-                trained += len(ids)
-            if trained:
-                yield pa.RecordBatch.from_arrays(
-                    [np.arange(len(start)), local.weights.astype(float) * trained, np.full(len(start), trained)],
-                    ["place", "weight", "seen"])
-
-        parts = blocks.mapInArrow(train, "place long, weight double, seen long")
-        mean = (F.sum("weight") / F.sum("seen")).alias("weight")
-        weights = parts.groupBy("place").agg(mean).toPandas().sort_values("place")["weight"].to_numpy()
-        if len(weights):
-            network = WindowNetwork(line, weights)
+                groups, lengths = _groups(codes, bits)[ids[np.repeat(chosen, lengths)]], lengths[chosen]
+                windows = local.windows(groups, lengths)
+                for i in range(0, len(groups), BATCH):
+                    local.learn(windows[i:i + BATCH], groups[i:i + BATCH], RATE / (1 + turn))
+                trained += len(groups)
+            return np.append(local.weights.astype(np.float64) * trained, trained) if trained else None
+
+        sums = _total(blocks, train)
+        if sums is not None:
+            network = WindowNetwork(network.counts, sums[:-1] / sums[-1])
     return network
 
 
+def counted_words(blocks: DataFrame, partitions: int) -> DataFrame:
+    """(block, totals): for the words of each block how often the whole corpus has them, in parts by hash.
+
+    A part holds all blocks' words of one range of hashes, so each is counted
+    once and the totals return to the blocks that asked.
+    """
+    entries = blocks.agg(F.sum(F.length("words"))).first()[0] or 0
+    parts = entries // 8 // PART_WORDS + 1
+
+    def split(batches):
+        for batch in batches:
+            for name, (_, _, _, found, counts) in zip(batch.column("block"), _read(batch)):
+                part = (found % np.uint64(parts)).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=parts))
+                pieces = [order[a:b] for a, b in zip(edges[:-1], edges[1:])]
+                if pieces:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(part[piece[0]]) for piece in pieces], pa.int64()),
+                         pa.array([name.as_py()] * len(pieces), pa.int64()),
+                         pa.array([found[piece].tobytes() for piece in pieces]),
+                         pa.array([counts[piece].tobytes() for piece in pieces])], ["part", "block", "words", "counts"])
+
+    def count(asked: pa.Table) -> pa.Table:
+        codes = [np.frombuffer(piece.as_py(), np.uint64) for piece in asked["words"]]
+        counts = np.concatenate([np.frombuffer(piece.as_py(), np.int64) for piece in asked["counts"]])
+        _, places = np.unique(np.concatenate(codes), return_inverse=True)
+        totals = np.bincount(places, counts)[places].astype(np.int64)
+        pieces = np.split(totals, np.cumsum([len(piece) for piece in codes])[:-1])
+        return pa.table({"block": asked["block"], "part": asked["part"],
+                         "totals": [pa.compress(piece.tobytes(), "zstd", asbytes=True) for piece in pieces],
+                         "size": pa.array([len(piece) for piece in pieces], pa.int64())})
+
+    returned = blocks.select("block", *BLOCK).mapInArrow(
+        split, "part long, block long, words binary, counts binary").groupBy("part").applyInArrow(
+        count, "block long, part long, totals binary, size long")
+    return returned.repartition(partitions, "block").groupBy("block").agg(
+        F.sort_array(F.collect_list(F.struct("part", "totals", "size"))).alias("totals"), F.lit(parts).alias("parts"))
+
+
 def score_documents(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``n_words``, ``log_likelihood`` and its mean per word.
 
     A text without words, or a null text, has likelihood 0 and a null mean.
+    Repeated texts train the network as often as they occur and have equal
+    scores.  Columns with the names of the results are replaced.
     """
-    blocks, line = placed_blocks(documents, text)
-    network = train_network(blocks, line)
+    ensure_checkpoint_dir(documents.sparkSession)
+    ship_by_value(sys.modules[__name__], words)
+    blocks = word_blocks(documents, text).checkpoint()
+    network = train_network(blocks)
 
     def score(batches):
-        for keys, lengths, ids, places in (block for batch in batches for block in _read(batch)):
-            windows, depths = network.windows(network.seen_as(places), ids, lengths), line.depths(places)
-            chances = [network.log_chances(windows[i:i + 2048], places[ids[i:i + 2048]], depths[ids[i:i + 2048]])
-                       for i in range(0, len(ids), 2048)]
-            sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), np.concatenate([np.zeros(0), *chances]),
-                               len(lengths)).astype(float)
-            yield pa.RecordBatch.from_arrays([keys, lengths, sums], ["_text", "n_words", "log_likelihood"])
+        for batch in batches:
+            for totals, parts, (keys, lengths, ids, found, _) in zip(
+                    batch.column("totals"), batch.column("parts"), _read(batch)):
+                chances = np.zeros(0)
+                if len(ids):
+                    # the totals come in the order of the parts
+                    share, groups = np.empty(len(found)), _groups(found, network.bits)
+                    share[np.argsort(found % np.uint64(parts.as_py()), kind="stable")] = np.concatenate([np.frombuffer(
+                        pa.decompress(piece["totals"], piece["size"] * 8, "zstd", asbytes=True), np.int64)
+                        for piece in totals.as_py()])
+                    share = np.log(share / network.counts[groups])
+                    groups = groups[ids]
+                    windows = network.windows(groups, lengths)
+                    chances = share[ids] + np.concatenate([
+                        network.log_chances(windows[i:i + BATCH], groups[i:i + BATCH]) for i in range(0, len(ids), BATCH)])
+                sums = np.bincount(np.repeat(np.arange(len(lengths)), lengths), chances, len(lengths)).astype(float)
+                yield pa.RecordBatch.from_arrays([keys, lengths, sums], ["_text", "n_words", "log_likelihood"])
 
+    # the blocks are few bytes but much work, which Spark would otherwise put into a few tasks
+    partitions = blocks.count() // BLOCKS_PER_TASK + 1
+    placed = blocks.repartition(partitions, "block").join(counted_words(blocks, partitions), "block", "left")
     # equal texts have equal scores
-    scores = blocks.mapInArrow(score, "_text long, n_words long, log_likelihood double").groupBy("_text").agg(
+    scores = placed.mapInArrow(score, "_text long, n_words long, log_likelihood double").groupBy("_text").agg(
         F.max(F.struct("n_words", "log_likelihood")).alias("_score"))
     scored = documents.withColumn("_text", F.xxhash64(text)).join(scores, "_text")
     mean = F.when(F.col("_score.n_words") > 0, F.col("_score.log_likelihood") / F.col("_score.n_words"))
