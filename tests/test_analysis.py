@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duckdb_rows
-from ledgerlake.operators import (baskets, cleaning, customer_history, customers, forecasting, growth, repurchase,
-                                  restatement, returns)
+from ledgerlake.operators import (anonymisation, baskets, cleaning, customer_history, customers, drift, forecasting,
+                                  growth, repurchase, restatement, returns)
 from ledgerlake.plans import analysis
-from ledgerlake.schemas import INVOICE_LINES
+from ledgerlake.schemas import INVOICE_LINES, SHEET_ROWS
 from ledgerlake.sources.versions import current_table, replace_table
 
 CASES = [
@@ -23,8 +23,10 @@ CASES = [
     (analysis.fact_sales_changes_job, restatement.FACT_SALES_CHANGES_SQL),
     (analysis.active_customers_job, growth.ACTIVE_CUSTOMERS_SQL),
     (analysis.revenue_growth_drivers_job, growth.REVENUE_GROWTH_DRIVERS_SQL),
+    (analysis.workbook_drift_job, drift.WORKBOOK_DRIFT_SQL),
 ]
-JOBS = [job for job, _ in CASES] + [analysis.demand_forecast_job, analysis.repurchase_scores_job]
+JOBS = [job for job, _ in CASES] + [analysis.demand_forecast_job, analysis.repurchase_scores_job,
+                                     analysis.inactive_customer_anonymisation_job]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -38,6 +40,7 @@ def test_job_equals_sql(spark, request, folder, job, sql):
 def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     spark.createDataFrame([], INVOICE_LINES).write.parquet(f"{folder}/invoice_lines.parquet")
+    spark.createDataFrame([], SHEET_ROWS).write.parquet(f"{folder}/sheet_rows.parquet")
     return str(folder)
 
 
@@ -164,3 +167,32 @@ def test_current_table_is_the_last_complete_version(spark, tmp_path):
     with pytest.raises(Exception):  # a write that fails leaves the table as it is
         replace_table(spark.range(9).select(F.raise_error(F.lit("stop")).alias("id")), folder)
     assert current_table(spark, folder).count() == 5
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_inactive_customers_get_new_numbers(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    lines = analysis.invoice_lines(spark, tables)
+    rows = lambda df: Counter(tuple(r) for r in df.drop("CustomerID").na.fill(-1.5).collect())
+    sizes = lambda df: sorted(r["count"] for r in df.where("CustomerID is not null").groupBy("CustomerID").count().collect())
+    new = analysis.inactive_customer_anonymisation_job(spark, tables)
+    assert rows(new) == rows(lines) and sizes(new) == sizes(lines)
+    numbers = lambda df: {r[0] for r in df.select("CustomerID").distinct().collect()}
+    latest = "try_to_timestamp(InvoiceDate, 'd/M/yyyy H:mm')"
+    inactive = {r[0] for r in lines.groupBy("CustomerID").agg(F.expr(f"max({latest})").alias("last")).join(
+        lines.agg(F.expr(f"max({latest})").alias("latest"))).where(
+        "CustomerID is not null and last < latest - interval 365 days").collect()}
+    assert numbers(lines) - numbers(new) == inactive
+    assert all(n < 0 for n in numbers(new) - numbers(lines))
+
+
+def test_new_numbers_follow_no_order_and_use_none_of_the_input(spark, monkeypatch):
+    monkeypatch.setattr(anonymisation, "NUMBERED", 7)
+    rows = [("A", "1/1/2020 8:00", i) for i in range(-3, 60)] + [("B", "1/1/2022 8:00", 99), ("C", None, 98), ("D", "x", None)]
+    lines = spark.createDataFrame(rows, "InvoiceNo string, InvoiceDate string, CustomerID long")
+    numbers = [sorted(r["CustomerID"] for r in anonymisation.anonymise_inactive(lines).where("InvoiceNo = 'A'").collect())
+               for _ in range(2)]
+    assert numbers[0] == numbers[1] == list(range(-66, -3))
+    new = anonymisation.anonymise_inactive(lines)
+    assert {r["CustomerID"] for r in new.where("InvoiceNo <> 'A'").collect()} == {99, 98, None}
+    assert anonymisation.anonymise_inactive(lines.where("CustomerID > 99")).count() == 0
