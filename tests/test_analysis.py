@@ -2,7 +2,8 @@
 
 import datetime as dt
 import itertools
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ CASES = [
     (analysis.workbook_drift_job, drift.WORKBOOK_DRIFT_SQL),
 ]
 JOBS = [job for job, _ in CASES] + [analysis.demand_forecast_job, analysis.repurchase_scores_job,
-                                     analysis.inactive_customer_anonymisation_job]
+                                     analysis.inactive_customer_anonymisation_job, analysis.product_recommendations_job]
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
@@ -196,3 +197,24 @@ def test_new_numbers_follow_no_order_and_use_none_of_the_input(spark, monkeypatc
     new = anonymisation.anonymise_inactive(lines)
     assert {r["CustomerID"] for r in new.where("InvoiceNo <> 'A'").collect()} == {99, 98, None}
     assert anonymisation.anonymise_inactive(lines.where("CustomerID > 99")).count() == 0
+
+
+def test_recommended_products_are_new_to_the_customer_and_as_wanted_as_popular_ones(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    found = analysis.product_recommendations_job(spark, tables).collect()
+    bought = [(r[0], r[1], r[2]) for r in analysis.silver_of(spark, tables).where("InvoiceDate is not null").select(
+        "CustomerID", F.trim("StockCode"), "InvoiceDate").collect()]
+    cutoff = max(t for _, _, t in bought) - dt.timedelta(days=90)
+    past, later = {(c, s) for c, s, t in bought if t <= cutoff}, {(c, s) for c, s, t in bought if t > cutoff}
+    owned = defaultdict(set)
+    for customer, code in past:
+        owned[customer].add(code)
+    codes = [code for code, _ in sorted(Counter(s for _, s in past).items(), key=lambda x: (-x[1], x[0]))]
+    popular = {c: list(itertools.islice((s for s in codes if s not in own), 10)) for c, own in owned.items()}
+    assert Counter(r["CustomerID"] for r in found) == {c: len(p) for c, p in popular.items() if p}
+    assert len({(r["CustomerID"], r["stock_code"]) for r in found}) == len(found)
+    assert all((r["CustomerID"], r["stock_code"]) not in past for r in found)
+    assert {r["stock_code"] for r in found} <= set(codes)
+    assert all(r["bought"] == ((r["CustomerID"], r["stock_code"]) in later) for r in found)
+    hits, expected = sum(r["bought"] for r in found), sum((c, s) in later for c, p in popular.items() for s in p)
+    assert hits >= 0.8 * expected
