@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerlake.llm.labelled_pages import PAGES
 from ledgerlake.session import ship_by_value
 
+# As in browsers, a quote opens a value only after "=", and a tag that never ends runs to the end of the page.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
-ATTRIBUTE = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?+)*+)(?:>|\Z)""", re.S | re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])([\w-]++)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
 NAME_PART = re.compile(r"[a-z]+")
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr br".split())
@@ -51,6 +52,8 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
     """
     elements, blocks = [Element("page", frozenset(), -1, None)], []
     stack, links, pending = [(0, "page")], 0, []
+    # depths of the open elements of each tag; 0, the page itself, stands for none
+    open_at = defaultdict(lambda: [0])
 
     def flush():
         text = " ".join("".join(pending).split())
@@ -59,12 +62,11 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
             blocks.append((stack[-1][0], text))
 
     def close(tags, within=()):
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth][1] in tags:
-                del stack[depth:]
-                return
-            if stack[depth][1] in within:
-                return
+        depth = max(open_at[tag][-1] for tag in tags)
+        if depth > max((open_at[tag][-1] for tag in within), default=0):
+            for _, tag in stack[depth:]:
+                open_at[tag].pop()
+            del stack[depth:]
 
     def add_text(raw: str):
         if raw:
@@ -101,6 +103,7 @@ def parse(page: str) -> tuple[list[Element], list[tuple[int, str]]]:
         label = given["data-main"] == "1" if "data-main" in given else elements[parent].label
         elements.append(Element(tag, names, parent, label))
         if tag not in VOID:
+            open_at[tag].append(len(stack))
             stack.append((len(elements) - 1, tag))
     add_text(page[at:])
     flush()

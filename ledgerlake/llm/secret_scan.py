@@ -21,10 +21,16 @@ ASSIGN = r"""(?=[pstaPSTA])(?i)(password|passwd|secret|token|api_?key)["']?\x20*
 ACCESS = r"AKIA[A-Z0-9]+"
 # A run of 24 or more is a run of any length that passes the length test, found sooner.
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+# Strings long enough to be judged by their characters, and to stand for ordinary identifiers in training.
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
+# Every access key and every hexadecimal string is or lies in one of these.
+LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20}"
 KINDS = ("assign", "access", "hex", "random")
-# Words long enough to stand for ordinary identifiers in training.
-WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
+# Matches that one inner pass over an array takes together.
+BLOCK = 64
+# Characters that are passed over at most to reach a place in a text.
+CHUNK = 1 << 15
+SPAN = "struct<start:int,order:int,end:int,kind:string>"
 
 # Letters, digits and signs of a token: the alphabet of both models.
 ALPHABET = 67
@@ -36,6 +42,32 @@ SAMPLED_DOCUMENTS = 20_000
 PRIOR_LOG_ODDS = 12.0
 
 
+def _once(value: F.Column, use) -> F.Column:
+    """``use(value)`` with the value computed once, however often and in whatever lambda it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _scan(items: F.Column, start: F.Column, kind: str, step) -> F.Column:
+    """What ``step(state, item)``, a struct of the next ``state`` and an ``out`` of type ``kind``, makes of each item in turn.
+
+    Appending copies an array, so outputs are gathered in blocks first: the
+    copies then stay small beside one long array's.
+    """
+    state_of = lambda state, out: F.struct(state.alias("state"), out.alias("out"))
+    none = lambda kind: F.array().cast(f"array<{kind}>")
+    inner = lambda state, item: _once(step(state["state"], item), lambda made: state_of(
+        made["state"], F.array_append(state["out"], made["out"])))
+
+    def all_of(items):
+        outer = lambda state, block: _once(
+            F.aggregate(F.slice(items, block * BLOCK + 1, BLOCK), state_of(state["state"], none(kind)), inner),
+            lambda made: state_of(made["state"], F.array_append(state["out"], made["out"])))
+        blocks = F.sequence(F.lit(0), F.floor(F.size(items) / BLOCK).cast("int"))
+        return F.aggregate(blocks, state_of(start, none(f"array<{kind}>")), outer, lambda state: F.flatten(state["out"]))
+
+    return _once(items, all_of)
+
+
 def _matches(text: F.Column, pattern: str, possible: F.Column) -> F.Column:
     """Every match of ``pattern`` with its start, from the lengths of the pieces between matches.
 
@@ -43,28 +75,24 @@ def _matches(text: F.Column, pattern: str, possible: F.Column) -> F.Column:
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pieces = F.transform(F.split(text, pattern, -1), lambda p: F.char_length(p))
-    steps = F.arrays_zip(pieces.alias("gap"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,found:string>>").alias("out"))
-    step = lambda state, s: F.struct(
-        (state["at"] + s["gap"] + F.char_length(s["found"])).alias("at"),
-        F.array_append(state["out"], F.struct((state["at"] + s["gap"]).alias("start"), s["found"].alias("found")))
-        .alias("out"))
-    placed = F.aggregate(F.filter(steps, lambda s: s["found"].isNotNull()), start, step, lambda state: state["out"])
-    return F.when(possible & text.rlike(pattern), placed)
+    steps = F.filter(F.arrays_zip(pieces.alias("gap"), found.alias("found")), lambda s: s["found"].isNotNull())
+    step = lambda at, s: F.struct(
+        (at + s["gap"] + F.char_length(s["found"])).alias("state"),
+        F.struct((at + s["gap"]).alias("start"), s["found"].alias("found")).alias("out"))
+    return F.when(possible & text.rlike(pattern), _scan(steps, F.lit(0), "struct<start:int,found:string>", step))
 
 
 def _spans(text: F.Column, kind: str, pattern: str, possible: F.Column, passes) -> F.Column:
     span = lambda m: F.struct(m["start"].alias("start"), F.lit(KINDS.index(kind)).alias("order"),
                               (m["start"] + F.char_length(m["found"])).alias("end"), F.lit(kind).alias("kind"))
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    none = F.array().cast(f"array<{SPAN}>")
     return F.coalesce(F.transform(F.filter(_matches(text, pattern, possible), lambda m: passes(m["found"])), span), none)
 
 
 def announced_secrets(text: F.Column, long_tokens: F.Column) -> F.Column:
     """Spans of the three patterns, by start, then by the order of ``KINDS``.
 
-    ``long_tokens`` says whether the text has a token of 20 characters: every
-    access key and every hexadecimal string is or lies in one.
+    ``long_tokens`` says whether the text matches ``LONG_TOKEN``.
     """
     assigned = lambda found: F.char_length(F.regexp_extract(found, ASSIGN, 2)) >= 6
     return F.sort_array(F.concat(
@@ -84,7 +112,7 @@ def labelled_tokens(documents: DataFrame, key: str = "doc_id", text: str = "text
     announced = F.col(text).rlike("|".join((ASSIGN, f"(?-i:{ACCESS})", f"(?-i:{HEX})")))
     values = F.concat(F.regexp_extract_all(text, F.lit(ASSIGN), F.lit(2)),
                       F.regexp_extract_all(text, F.lit(ACCESS), F.lit(0)))
-    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))
     return (sample.where(F.col(text).isNotNull()).select(text, announced.alias("secret"))
             .select("secret", F.explode(F.when(F.col("secret"), values).otherwise(words)).alias("token"))
             .where("char_length(token) >= 12").distinct())
@@ -117,32 +145,63 @@ def _ratio(token: F.Column, table: F.Column) -> F.Column:
                        lambda total, i: total + F.get(table, code(i) * CODES + code(i + 1)))
 
 
+def _apart(spans: F.Column) -> F.Column:
+    """``spans`` without the random strings that an announced secret overlaps; sorted by start before and after."""
+    guessed = lambda s: s["kind"] == "random"
+
+    def free(spans, start, seen, clear):
+        step = lambda state, s: F.struct(
+            F.when(guessed(s), state).otherwise(seen(state, s)).alias("state"),
+            F.struct(s.alias("span"), (~guessed(s) | clear(state, s)).alias("stays")).alias("out"))
+        judged = _scan(spans, F.lit(start), f"struct<span:{SPAN},stays:boolean>", step)
+        return F.transform(F.filter(judged, lambda j: j["stays"]), lambda j: j["span"])
+
+    behind = free(spans, 0, lambda reach, s: F.greatest(reach, s["end"]), lambda reach, s: reach <= s["start"])
+    return F.reverse(free(F.reverse(behind), 2 ** 31 - 1, lambda _, s: s["start"], lambda first, s: first >= s["end"]))
+
+
 def find_secrets(documents: DataFrame, model: list[float], text: str = "text") -> DataFrame:
     """``documents`` with ``announced`` and ``secrets``: the patterns' spans, and all spans.
 
-    A random token is added where no announced span overlaps it.  A null text
-    has no spans.  Time grows with the square of one text's number of matches,
-    which copies short arrays only.
+    A random string is added where no announced span overlaps it.  A null text
+    has no spans.  Columns of these two names are replaced.
     """
     whole = F.coalesce(text, F.lit(""))
     table = F.split(F.lit(",".join(f"{x:.5f}" for x in model)), ",").cast("array<double>")
-    found = documents.withColumn("_long", whole.rlike(TOKEN)).withColumn(
-        "announced", announced_secrets(whole, F.col("_long"))).withColumn(
-        "_random", _spans(whole, "random", TOKEN, F.col("_long"), lambda token: _ratio(token, table) > PRIOR_LOG_ODDS))
-    apart = F.filter("_random", lambda r: ~F.exists(
-        "announced", lambda a: (a["start"] < r["end"]) & (r["start"] < a["end"])))
-    return found.withColumn("secrets", F.sort_array(F.concat("announced", apart))).drop("_random", "_long")
+    announced = announced_secrets(whole, whole.rlike(LONG_TOKEN))
+    guessed = _spans(whole, "random", TOKEN, F.lit(True), lambda token: _ratio(token, table) > PRIOR_LOG_ODDS)
+    found = documents.withColumn("announced", announced).withColumn("secrets", guessed)
+    mixed = (F.size("announced") > 0) & (F.size("secrets") > 0)
+    every = F.sort_array(F.concat("announced", "secrets"))
+    return found.withColumn("secrets", F.when(mixed, _apart(every)).otherwise(every))
+
+
+def _part(chunks: F.Column, start: F.Column, end: F.Column) -> F.Column:
+    """Characters from ``start`` to ``end`` of a text that is cut into chunks."""
+    first = F.floor(start / CHUNK).cast("int")
+
+    def inside(chunk, i):
+        skipped = F.greatest(start - (first + i) * CHUNK, F.lit(0))
+        return F.substring(chunk, skipped + 1, end - (first + i) * CHUNK - skipped)
+
+    return F.array_join(F.transform(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), inside), "")
 
 
 def redacted(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
-    """``text`` with every span, or chain of overlapping spans, replaced by ``mark``."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    step = lambda state, s: F.struct(
-        F.greatest(state["at"], s["end"]).alias("at"),
-        F.when(s["start"] < state["at"], state["out"]).otherwise(F.concat(
-            state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit(mark))).alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    """``text`` with every span, or chain of overlapping spans, replaced by ``mark``; spans are sorted by start."""
+    length = F.char_length(text)
+    chunks = F.transform(F.sequence(F.lit(0), F.floor(length / CHUNK).cast("int")),
+                         lambda i: F.substring(text, i * CHUNK + 1, F.lit(CHUNK)))
+    end = F.struct(length.alias("start"), F.lit(0).alias("order"), length.alias("end"), F.lit("rest").alias("kind"))
+
+    def pieces(chunks):
+        step = lambda reach, s: F.struct(
+            F.greatest(reach, s["end"]).alias("state"),
+            F.when(s["kind"] == "rest", _part(chunks, reach, s["end"])).when(s["start"] < reach, F.lit("")).otherwise(
+                F.concat(_part(chunks, reach, s["start"]), F.lit(mark))).alias("out"))
+        return F.array_join(_scan(F.concat(spans, F.array(end)), F.lit(0), "string", step), "")
+
+    return F.when(F.size(spans) > 0, _once(chunks, pieces)).otherwise(text)
 
 
 def secret_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
