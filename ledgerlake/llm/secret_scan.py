@@ -24,7 +24,7 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 # Strings long enough to be judged by their characters, and to stand for ordinary identifiers in training.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{12,}"
 # Every access key and every hexadecimal string is or lies in one of these.
-LONG_TOKEN = r"[A-Za-z0-9+/_=-]{20}"
+LONG_TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}"
 KINDS = ("assign", "access", "hex", "random")
 # Matches that one inner pass over an array takes together.
 BLOCK = 64
