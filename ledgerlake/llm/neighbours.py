@@ -20,11 +20,13 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from ledgerlake.llm.ranks import uniform
 from ledgerlake.session import ensure_checkpoint_dir, ship_by_value
 
-SAMPLE = 4096
+# The index is fitted on this many vectors, or on SAMPLED_PER_LIST for each list if those are more.
+SAMPLE, SAMPLED_PER_LIST = 4096, 4
 LIST_ROWS = 800
-MOST_LISTS = 1024
 # Rows of a list, and queries, that one task compares.
-BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
+BLOCK_ROWS, BLOCK_QUERIES = 8192, 8192
+# Vectors that are compared with all centres at once.
+BATCH = 1024
 COLUMNS = 16
 # Spread of the test: a candidate is wrongly abandoned with a chance that falls with exp(-SPREAD ** 2).
 SPREAD = 2.1
@@ -43,7 +45,7 @@ class VectorIndex:
         points = self.lifted(sample)
         centres = points[random.permutation(len(points))[:lists]]
         for _ in range(12):
-            near = self._distances(points, centres).argmin(axis=1)
+            near = self._nearest(points, centres)[:, 0]
             centres = np.stack([points[near == k].mean(axis=0) if (near == k).any() else c
                                 for k, c in enumerate(centres)])
         self.centres = centres
@@ -55,8 +57,7 @@ class VectorIndex:
         scores = sample[asked] @ sample.T
         scores[asked, asked] = -np.inf
         near = np.argsort(-scores, axis=1)[:, :min(self.neighbours, len(sample) - 1)]
-        place = np.argsort(np.argsort(self._distances(self.lifted(sample[asked], query=True), self.centres), axis=1),
-                           axis=1)
+        place = np.argsort(self._nearest(self.lifted(sample[asked], query=True), self.centres, len(self.centres)), axis=1)
         places = np.take_along_axis(place, home[near], axis=1).ravel()
         return int(np.quantile(places, COVERED)) + 1 if len(places) else len(self.centres)
 
@@ -70,12 +71,21 @@ class VectorIndex:
     def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a ** 2).sum(axis=1)[:, None] - 2 * a @ b.T + (b ** 2).sum(axis=1)
 
+    @classmethod
+    def _nearest(cls, points: np.ndarray, centres: np.ndarray, most: int = 1) -> np.ndarray:
+        """Numbers of the ``most`` centres nearest to each point, nearest first."""
+        found = np.zeros((len(points), most), np.int32)
+        for at in range(0, len(points), BATCH):
+            distances = cls._distances(points[at:at + BATCH], centres)
+            found[at:at + BATCH] = (distances.argmin(axis=1)[:, None] if most == 1
+                                    else np.argsort(distances, axis=1)[:, :most])
+        return found
+
     def home(self, vectors: np.ndarray) -> np.ndarray:
-        return self._distances(self.lifted(vectors), self.centres).argmin(axis=1)
+        return self._nearest(self.lifted(vectors), self.centres)[:, 0]
 
     def visits(self, queries: np.ndarray) -> np.ndarray:
-        distances = self._distances(self.lifted(queries, query=True), self.centres)
-        return np.argsort(distances, axis=1)[:, :self.probes]
+        return self._nearest(self.lifted(queries, query=True), self.centres, self.probes)
 
     def best(self, query: np.ndarray, query_id: int, vectors: np.ndarray, ids: np.ndarray):
         """(ids, scores) of the best vectors by exact inner product, then id; never the query's own id."""
@@ -108,9 +118,10 @@ def _matrix(column) -> np.ndarray:
 def fit_index(vectors: DataFrame, neighbours: int) -> tuple[VectorIndex, DataFrame] | None:
     """Index of the usable vectors, and those vectors; None if there are none.
 
-    The most frequent length is taken for the vectors' dimension.  The sample
-    holds about ``SAMPLE`` ids, chosen by hash, or all if there are fewer, so
-    what the driver gets depends on neither rows nor partitions.
+    The most frequent length is taken for the vectors' dimension.  There is a
+    list for every ``LIST_ROWS`` vectors, until lists would outnumber their own
+    vectors; from then on both grow with the square root of the table.  The
+    sample is chosen by hash and holds all vectors if they are few.
     """
     usable = vectors.where(F.expr(
         "id is not null and size(vector) > 0 and exists(vector, x -> x <> 0) and "
@@ -122,10 +133,12 @@ def fit_index(vectors: DataFrame, neighbours: int) -> tuple[VectorIndex, DataFra
     if usual is None:
         return None
     usable = usable.where(F.size("vector") == usual["size"])
-    chosen = uniform(F.lit("sample"), F.col("id")) < (SAMPLE / usual["ids"] if usual["ids"] > SAMPLE else 1.0)
+    lists = max(min(usual["rows"] // LIST_ROWS, int(usual["rows"] ** 0.5)), 1)
+    sampled = max(SAMPLE, SAMPLED_PER_LIST * lists)
+    chosen = uniform(F.lit("sample"), F.col("id")) < (sampled / usual["ids"] if usual["ids"] > sampled else 1.0)
     sample = usable.where(chosen).groupBy("id").agg(F.min("vector").alias("vector")).toPandas().sort_values("id")
-    lists = min(max(usual["rows"] // LIST_ROWS, 1), MOST_LISTS, len(sample))
-    return VectorIndex(_matrix(sample["vector"]), sample["id"].to_numpy(), usual["longest"], lists, neighbours), usable
+    return VectorIndex(_matrix(sample["vector"]), sample["id"].to_numpy(), usual["longest"], min(lists, len(sample)),
+                       neighbours), usable
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, neighbours: int = 20) -> DataFrame:
@@ -156,22 +169,22 @@ def nearest(vectors: DataFrame, is_query: F.Column, neighbours: int = 20) -> Dat
              pa.array([scores for _, scores in known], pa.list_(pa.float64()))], ["lists", "ids", "scores"])
 
     indexed = usable.withColumn("list", F.arrow_udf(home, "int")("vector")).checkpoint()
-    sizes = indexed.groupBy("list").count().select("list", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
     queries = indexed.where(is_query).select(F.col("id").alias("query_id"), F.col("vector").alias("query"))
-    query_blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
-
-    kept = (indexed.join(F.broadcast(sizes), "list")  # one row a list, MOST_LISTS at most
-            .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))))
-            .select("list", "block", "part", "id", "vector"))
     # the sample's best are found already; their last score bounds the search
     started = queries.withColumn("v", F.arrow_udf(visits, "struct<lists:array<int>,ids:array<long>,scores:array<double>>")(
         "query_id", "query")).select("query_id", "query", "v.*").checkpoint()
     bound = F.coalesce(F.get("scores", F.lit(neighbours - 1)), F.lit(float("-inf")))
-    asked = (started.select("query_id", "query", bound.alias("bound"), F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)).cast("int").alias("part"),
-                     F.explode("lists").alias("list"))
-             .join(F.broadcast(sizes), "list")
-             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    asked = started.select("query_id", "query", bound.alias("bound"), F.explode("lists").alias("list"))
+
+    # a list's vectors are copied for every part of its own queries, and not at all without any
+    pieces = lambda rows, most, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias(name))
+    sizes = pieces(indexed, BLOCK_ROWS, "blocks").join(pieces(asked, BLOCK_QUERIES, "parts"), "list")
+    sizes = F.broadcast(sizes)  # one row a list: the square root of the vectors at most
+    dealt = lambda key, count: F.pmod(F.xxhash64(key), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    kept = (indexed.join(sizes, "list").withColumn("block", dealt("id", "blocks")).withColumn("part", every("parts"))
+            .select("list", "block", "part", "id", "vector"))
+    asked = (asked.join(sizes, "list").withColumn("part", dealt("query_id", "parts")).withColumn("block", every("blocks"))
              .select("list", "block", "part", "query_id", "query", "bound"))
 
     def compare(asked: pd.DataFrame, kept: pd.DataFrame) -> pd.DataFrame:

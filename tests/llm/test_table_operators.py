@@ -1,12 +1,17 @@
 """Vector search, sharding, mixing and components on small made-up tables."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import components, mixing, neighbours, sharding
 
 
-def test_nearest_vectors_against_all_pairs(spark):
+@pytest.mark.parametrize("rows_a_list, block", [(800, 8192), (20, 16)])
+def test_nearest_vectors_against_all_pairs(spark, monkeypatch, rows_a_list, block):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", rows_a_list)
+    for name in ("BLOCK_ROWS", "BLOCK_QUERIES", "BATCH"):
+        monkeypatch.setattr(neighbours, name, block)
     random = np.random.default_rng(1)
     vectors = random.normal(size=(1500, 12)) * random.uniform(0.5, 2, (1500, 1))
     vectors[100:160] = vectors[0]
