@@ -13,8 +13,9 @@ in a stream and is replayed with its batch).  Each micro-batch's output holds
 the keys it touched, and a key is new exactly when both times equal this
 batch's time, so a batch costs lookups of its own keys only.  The batch
 handler waits until the clock has passed its batch time, so no two batches
-share one.  New keys' silver rows go to a folder per batch id (overwritten if
-the batch is replayed), partitioned by invoice month.
+share one.  The store is kept by RocksDB on the executors' disks, so the number
+of keys is not bounded by their memory.  New keys' silver rows go to a folder
+per batch id (overwritten if the batch is replayed), partitioned by invoice month.
 
 The monthly country mart is kept current in the same batch: only the
 (Country, Month) groups touched by the batch's new rows are recomputed from
@@ -36,6 +37,7 @@ from ledgerlake.functions.ordering import asc, first_row
 from ledgerlake.operators.cleaning import LINE_KEY, SURVIVOR_ORDER, drop_null_keys, fill_defaults, filter_positive
 from ledgerlake.operators.marts import sales_summary
 from ledgerlake.schemas import SALES_SUMMARY, SILVER_COLUMNS
+from ledgerlake.session import settings
 from ledgerlake.streaming.common import committed_batches, landing_stream, path_exists, run_to_end
 
 ARRIVAL_ORDER = [asc("ReceivedAt")] + SURVIVOR_ORDER + [asc("SourceFile")]
@@ -52,6 +54,12 @@ def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
 
 STORED_SILVER = ("InvoiceNo string, StockCode string, Description string, Quantity int, InvoiceDate timestamp, "
                  "UnitPrice double, CustomerID long, Country string, TotalAmount double, batch_id long, month string")
+# Keys are kept on disk, and each batch saves only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class SilverStream:
@@ -122,7 +130,9 @@ def silver_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
     per_key = lines.groupBy(*LINE_KEY).agg(
         first_row(lines, ARRIVAL_ORDER, [c for c in SURVIVOR_COLUMNS if c not in LINE_KEY]).alias("_best"),
         F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
-    query = (per_key.writeStream.outputMode("update").foreachBatch(job.process)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (per_key.writeStream.outputMode("update").foreachBatch(job.process)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    with settings(spark, STATE_SETTINGS):  # a stream keeps the settings that it starts with
+        query = writer.start()
     run_to_end(query)
     return job

@@ -139,3 +139,13 @@ def test_nothing_landed_gives_empty_layers_and_zero_counts(spark, tmp_path):
     for counts in (str(tmp_path / "n"), str(tmp_path / "never")):
         assert {tuple(r) for r in monitoring.read_null_counts(spark, counts).collect()} == {
             (c, 0, 0) for c in INVOICE_LINE_COLUMNS}
+
+
+def test_stream_keeps_its_keys_on_disk(spark, small_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    invoice_lines(spark, small_dir).limit(50).coalesce(1).write.parquet(landing)
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    silver.silver_stream(spark, landing, str(tmp_path / "s"), str(tmp_path / "c"))
+    stored = {os.path.splitext(f)[1] for f in globs.glob(f"{tmp_path}/c/state/0/*/*")}
+    assert ".changelog" in stored and ".delta" not in stored
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
