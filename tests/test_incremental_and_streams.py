@@ -149,3 +149,15 @@ def test_stream_keeps_its_keys_on_disk(spark, small_dir, tmp_path):
     stored = {os.path.splitext(f)[1] for f in globs.glob(f"{tmp_path}/c/state/0/*/*")}
     assert ".changelog" in stored and ".delta" not in stored
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
+
+
+def test_mart_that_is_kept_later_covers_earlier_batches(spark, small_dir, tmp_path):
+    raw = invoice_lines(spark, small_dir)
+    months = _months(raw)
+    landing, root, ckpt = str(tmp_path / "landing"), str(tmp_path / "s"), str(tmp_path / "c")
+    _land(spark, raw, landing, months[:4])
+    silver.silver_stream(spark, f"{landing}/month=*/*.parquet", root, ckpt, False, 2)
+    _land(spark, raw, landing, months[4:5])
+    job = silver.silver_stream(spark, f"{landing}/month=*/*.parquet", root, ckpt, True, 2)
+    mart = marts.sales_summary(job.read_silver())
+    assert_rows_match(_rows(job.read_mart()), _rows(mart), mart.columns)
