@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Records of one CSV file: some 20 to 40 MB of invoice lines.
+CSV_RECORDS = 200_000
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named input table below a tables folder."""
@@ -69,16 +72,21 @@ def _unescaped(text: F.Column) -> F.Column:
     return F.when(text.rlike(r"^\\{2,}N$"), F.substring(text, F.lit(2), F.length(text))).otherwise(text)
 
 
-def csv_write(df: DataFrame, path: str) -> None:
-    """Writes CSV files with a header into ``path``, replacing its content."""
-    _each_text(df, _escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)
+def csv_write(df: DataFrame, path: str, most_records: int = CSV_RECORDS) -> None:
+    """Writes CSV files with a header into ``path``, replacing its content.
+
+    No file holds over ``most_records`` records, since a file with quoted line
+    breaks can only be read as a whole.
+    """
+    (_each_text(df, _escaped).write.mode("overwrite").options(**CSV_OPTIONS).option("emptyValue", '""')
+     .option("maxRecordsPerFile", str(most_records)).csv(path))
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType, mode: str = "FAILFAST") -> DataFrame:
     """Reads header CSV files with a declared schema (no inference pass).
 
     Records may contain quoted line breaks, so each file is parsed whole by one
-    task; many landed files still read in parallel.  ``FAILFAST`` raises on a
+    task; files as ``csv_write`` makes them are read in parallel.  ``FAILFAST`` raises on a
     malformed record instead of silently nulling its values.
     """
     return _each_text(spark.read.schema(schema).options(**CSV_OPTIONS)

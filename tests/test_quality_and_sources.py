@@ -35,6 +35,15 @@ def test_missing_required_columns_and_verdict(spark):
     assert verdict["passed"] is False and verdict["failing_tables"] == ["silver", "x"]
 
 
+def test_large_tables_become_csv_files_that_are_read_apart(spark, tmp_path):
+    df = edge_frame(spark).coalesce(1)
+    path = tmp_path / "csv"
+    csv_write(df, str(path), most_records=3)
+    assert len(list(path.glob("part-*"))) == -(-df.count() // 3)
+    back = csv_scan(spark, str(path), INVOICE_LINES)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
+
+
 def test_csv_round_trip_keeps_every_value(spark, tmp_path):
     # Awkward text made up for the test: quotes, commas, line breaks, padding, empty text.
     t = dt.datetime(2024, 1, 2, 3, 4, 5, 678901)
