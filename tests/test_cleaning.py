@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from edge_rows import edge_frame
 from ledgerlake.functions.dates import parse_invoice_time
 from ledgerlake.operators import cleaning, marts, star
-from ledgerlake.session import run_timestamp
+from ledgerlake.plans import reporting
+from ledgerlake.session import run_timestamp, settings
 
 
 def test_silver_of_edge_rows(spark):
@@ -95,3 +96,15 @@ def test_silver_from_survivors_equals_silver(spark, small_dir):
     assert via == direct
     keys = [(r["InvoiceNo"], r["StockCode"]) for r in kept.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_a_task_reads_a_small_piece_of_the_lines(spark, tmp_path):
+    # made-up invoice numbers that hardly compress, so that few rows fill a large file
+    numbers = spark.range(0, 600_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("InvoiceNo"))
+    path = tmp_path / "invoice_lines.parquet"
+    numbers.write.parquet(str(path))
+    size = sum(f.stat().st_size for f in path.glob("*.parquet"))
+    assert size > 20_000_000
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.minPartitionNum": "1"}):
+        pieces = reporting.drop_null_keys_job(spark, str(tmp_path)).rdd.getNumPartitions()
+    assert pieces >= size / 2 ** 24
