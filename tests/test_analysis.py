@@ -218,3 +218,12 @@ def test_recommended_products_are_new_to_the_customer_and_as_wanted_as_popular_o
     assert all(r["bought"] == ((r["CustomerID"], r["stock_code"]) in later) for r in found)
     hits, expected = sum(r["bought"] for r in found), sum((c, s) in later for c, p in popular.items() for s in p)
     assert hits >= 0.8 * expected
+
+
+def test_closest_companions_share_the_most_invoices_and_ties_go_to_the_smaller_code(spark):
+    bought = {"1": ["b", "B", "É"], "2": ["b", "É"], "3": ["B", "b"], "4": ["a"], "5": ["É", "10", "9"]}
+    products = spark.createDataFrame([(i, c) for i, codes in bought.items() for c in codes], "invoice string, stock_code string")
+    found = {(r["stock_code"], r["rank"]): (r["companion"], r["joint_invoices"])
+             for r in baskets.closest_companions(products, 2).collect()}
+    assert found == {("b", 1): ("B", 2), ("b", 2): ("É", 2), ("B", 1): ("b", 2), ("B", 2): ("É", 1), ("É", 1): ("b", 2),
+                     ("É", 2): ("10", 1), ("10", 1): ("9", 1), ("10", 2): ("É", 1), ("9", 1): ("10", 1), ("9", 2): ("É", 1)}
