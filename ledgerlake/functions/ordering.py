@@ -69,9 +69,13 @@ def first_row(df: DataFrame, order: list[Order], payload: list[str]) -> Column:
     return F.min(F.struct(*struct_sort_fields(df, order), F.struct(*payload).alias("_row")))
 
 
-def window_order(df: DataFrame, order: list[Order]) -> list[Column]:
-    """Window sort expressions of ``order``: nulls last, NaN first when descending."""
-    return [F.col(o.column).desc_nulls_last() if o.descending else F.col(o.column).asc_nulls_last() for o in order]
+def window_order(df: DataFrame, order: list[Order], values: dict[str, Column] | None = None) -> list[Column]:
+    """Window sort expressions of ``order``: nulls last, NaN first when descending.
+
+    ``values`` stand in for the columns of their names.
+    """
+    columns = [(values or {}).get(o.column, F.col(o.column)) for o in order]
+    return [c.desc_nulls_last() if o.descending else c.asc_nulls_last() for c, o in zip(columns, order)]
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[Order], tie_break: list[str] | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ padding spaces make different keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlake.functions.dates import parse_invoice_time
-from ledgerlake.functions.ordering import Order, asc, desc, first_per_key
+from ledgerlake.functions.ordering import Order, asc, desc, first_per_key, window_order
 from ledgerlake.schemas import SILVER_COLUMNS
 
 REQUIRED_KEYS = ["InvoiceNo", "StockCode", "CustomerID"]
@@ -39,14 +39,19 @@ def drop_null_keys(df: DataFrame, keys: list[str] = REQUIRED_KEYS) -> DataFrame:
     return df.where(cond)
 
 
-def fill_defaults(df: DataFrame) -> DataFrame:
-    """Null Description, Quantity and UnitPrice (NaN included) take defaults."""
-    return df.withColumns({
+def _filled(df: DataFrame) -> dict[str, F.Column]:
+    """The columns that take defaults, filled."""
+    return {
         "Description": F.coalesce(F.col("Description"), F.lit(DEFAULT_DESCRIPTION)),
         "Quantity": F.coalesce(F.col("Quantity"), F.lit(DEFAULT_QUANTITY).cast(df.schema["Quantity"].dataType)),
         "UnitPrice": F.when(F.col("UnitPrice").isNull() | F.isnan("UnitPrice"), F.lit(DEFAULT_UNIT_PRICE))
                       .otherwise(F.col("UnitPrice")),
-    })
+    }
+
+
+def fill_defaults(df: DataFrame) -> DataFrame:
+    """Null Description, Quantity and UnitPrice (NaN included) take defaults."""
+    return df.withColumns(_filled(df))
 
 
 def dedup_by_key(df: DataFrame, keys: list[str] = LINE_KEY, order: list[Order] | None = None) -> DataFrame:
@@ -86,12 +91,14 @@ def silver_clean(raw: DataFrame) -> DataFrame:
     a line re-sent in a later file collapses with its first copy.
     """
     business = raw.select(*[c for c in raw.columns if c in SILVER_COLUMNS])
-    kept = dedup_by_key(fill_defaults(drop_null_keys(business)), order=SURVIVOR_ORDER)
-    typed = kept.withColumn("InvoiceDate", parse_invoice_time("InvoiceDate"))
-    return filter_positive(line_amount(typed)).select(*SILVER_COLUMNS)
+    return silver_of_survivors(dedup_by_key(fill_defaults(drop_null_keys(business)), order=SURVIVOR_ORDER))
 
 
 REJECT_REASONS = ["missing_key", "duplicate_key", "non_positive_quantity", "non_positive_price"]
+# Keys are counted in this many groups by hash; the lines of a group with more than
+# CROWDED lines are not ranked in one task.
+KEY_GROUPS = 1 << 16
+CROWDED = 1_000_000
 
 
 def with_occurrence(df: DataFrame, name: str = "_occurrence") -> DataFrame:
@@ -121,28 +128,53 @@ def silver_of_survivors(kept: DataFrame) -> DataFrame:
     return filter_positive(line_amount(typed)).select(*SILVER_COLUMNS)
 
 
-def silver_rejects(raw: DataFrame, occurrence: str = "_occurrence", kept: DataFrame | None = None) -> DataFrame:
+def silver_rejects(raw: DataFrame, occurrence: str = "_occurrence") -> DataFrame:
     """Every raw line that yields no silver row, with the first reason that applies.
 
-    ``raw`` must carry a unique ``occurrence`` column (see ``with_occurrence``);
-    it decides between exact copies and is dropped from the result.  ``kept``
-    may pass in ``survivors(raw)`` when it is already stored.  The join that
-    marks survivors is on that identity, so no key is hot in it.
+    Lines are shuffled once and ranked within their key.  Where one key may hold
+    very many lines, its survivor is found first and marked by a join on the unique
+    ``occurrence`` column (see ``with_occurrence``), so no task gets all its lines.
+    ``occurrence`` is dropped from the result.
     """
     columns = [c for c in raw.columns if c != occurrence]
     has_keys = F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull() & F.col("CustomerID").isNotNull()
     missing = raw.where(~has_keys).select(*columns, F.lit("missing_key").alias("reason"))
 
     keyed = raw.where(has_keys)
-    kept = survivors(raw, occurrence) if kept is None else kept
-    marks = kept.select(F.col(occurrence).alias("_survivor"), F.col("Quantity").alias("_q"),
-                        F.col("UnitPrice").alias("_p"))
+    group = F.pmod(F.xxhash64(*LINE_KEY), F.lit(KEY_GROUPS))
+    crowded = [r["group"] for r in keyed.groupBy(group.alias("group")).count().where(F.col("count") > CROWDED).collect()]
+    if not crowded:
+        return missing.unionByName(_ranked_rejects(keyed.select(*columns)))
+    return (missing.unionByName(_ranked_rejects(keyed.where(~group.isin(crowded)).select(*columns)))
+            .unionByName(_marked_rejects(keyed.where(group.isin(crowded)), occurrence)))
+
+
+def _reason(duplicate: F.Column, quantity: F.Column, price: F.Column) -> F.Column:
+    """Why a line with keys yields no silver row; null if it yields one."""
+    return (F.when(duplicate, F.lit("duplicate_key"))
+            .when(~(quantity > 0), F.lit("non_positive_quantity"))
+            .when(~(price > 0), F.lit("non_positive_price")))
+
+
+def _ranked_rejects(keyed: DataFrame) -> DataFrame:
+    """Rejects among lines with keys, by their rank within the key."""
+    filled = _filled(keyed)
+    # filled within the order, so that only the columns as they are get shuffled
+    order = window_order(keyed, SURVIVOR_ORDER + [asc("ReceivedAt"), asc("SourceFile")], filled)
+    nth = F.row_number().over(Window.partitionBy(*LINE_KEY).orderBy(*order))
+    ranked = keyed.withColumn("_nth", nth)
+    reason = _reason(F.col("_nth") > 1, filled["Quantity"], filled["UnitPrice"])
+    return ranked.withColumn("reason", reason).where(F.col("reason").isNotNull()).drop("_nth")
+
+
+def _marked_rejects(keyed: DataFrame, occurrence: str) -> DataFrame:
+    """Rejects among lines with keys, by a join with the survivors."""
+    marks = survivors(keyed, occurrence).select(F.col(occurrence).alias("_survivor"), F.col("Quantity").alias("_q"),
+                                                F.col("UnitPrice").alias("_p"))
     marked = keyed.join(marks, keyed[occurrence] == marks["_survivor"], "left")
-    reason = (F.when(F.col("_survivor").isNull(), F.lit("duplicate_key"))
-              .when(~(F.col("_q") > 0), F.lit("non_positive_quantity"))
-              .when(~(F.col("_p") > 0), F.lit("non_positive_price")))
-    dropped = marked.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
-    return missing.unionByName(dropped)
+    reason = _reason(F.col("_survivor").isNull(), F.col("_q"), F.col("_p"))
+    return marked.select(*[c for c in keyed.columns if c != occurrence], reason.alias("reason")).where(
+        F.col("reason").isNotNull())
 
 
 def cleaning_funnel(raw: DataFrame) -> DataFrame:

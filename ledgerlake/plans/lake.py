@@ -14,10 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
-from ledgerlake.operators.cleaning import silver_clean, silver_of_survivors, silver_rejects, survivors, with_occurrence
+from ledgerlake.operators.cleaning import silver_clean, silver_rejects, with_occurrence
 from ledgerlake.operators.star import star_schema
 from ledgerlake.schemas import INVOICE_LINES, STAR_TABLES
-from ledgerlake.session import ensure_checkpoint_dir, new_run_dir, run_timestamp, use_lake_settings
+from ledgerlake.session import new_run_dir, run_timestamp, use_lake_settings
 from ledgerlake.sources.files import parquet_overwrite, parquet_scan, read_table
 
 log = logging.getLogger(__name__)
@@ -78,17 +78,12 @@ def bronze_ingest(raw: DataFrame, bronze_path: str) -> dict:
 def store_silver(bronze: DataFrame, silver_path: str, rejects_path: str | None = None) -> int:
     """Writes the silver layer (and optionally its quarantine) and returns its rows.
 
-    With a quarantine, the survivors of every key are stored once by a
-    checkpoint and both tables are derived from them, so the dedup shuffle
-    runs once.
+    The quarantine is ranked from the stored lines by itself, which moves less data
+    than storing the survivors for both tables.
     """
-    if rejects_path is None:
-        return write_counted(silver_clean(bronze), silver_path)
-    ensure_checkpoint_dir(bronze.sparkSession)
-    lines = with_occurrence(bronze)
-    kept = survivors(lines).checkpoint(eager=True)
-    rows = write_counted(silver_of_survivors(kept), silver_path)
-    write_counted(silver_rejects(lines, kept=kept), rejects_path)
+    rows = write_counted(silver_clean(bronze), silver_path)
+    if rejects_path is not None:
+        write_counted(silver_rejects(with_occurrence(bronze)), rejects_path)
     return rows
 
 

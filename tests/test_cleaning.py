@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from edge_rows import edge_frame
 from ledgerlake.functions.dates import parse_invoice_time
 from ledgerlake.operators import cleaning, marts, star
-from ledgerlake.plans import reporting
+from ledgerlake.plans import lake, reporting
 from ledgerlake.session import run_timestamp, settings
 
 
@@ -87,6 +87,20 @@ def test_rejects_keep_every_dropped_occurrence(spark, tmp_path):
     assert nulls["UnitPrice"] is None and nulls["reason"] == "non_positive_price"
 
 
+def test_rejects_of_crowded_keys_are_the_same(spark, small_dir, monkeypatch):
+    raw = cleaning.with_occurrence(lake.invoice_lines(spark, small_dir))
+    ranked = sorted(map(repr, cleaning.silver_rejects(raw).collect()))
+    monkeypatch.setattr(cleaning, "KEY_GROUPS", 50)
+    monkeypatch.setattr(cleaning, "CROWDED", raw.count() // 60)
+    assert sorted(map(repr, cleaning.silver_rejects(raw).collect())) == ranked
+
+
+def test_quarantine_shuffles_each_line_once(spark, small_dir):
+    rejects = cleaning.silver_rejects(cleaning.with_occurrence(lake.invoice_lines(spark, small_dir)))
+    plan = rejects._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+
+
 def test_silver_from_survivors_equals_silver(spark, small_dir):
     from ledgerlake.plans.lake import invoice_lines
     raw = invoice_lines(spark, small_dir)
