@@ -20,6 +20,9 @@ LAKE_TIME_ZONE = "UTC"
 # Input that one task reads.  The cleaning rules sort each task's lines before they
 # are shuffled, and lines take some twenty times their Parquet size in memory.
 SPLIT_SIZE = "16m"
+# Parts into which a shuffle is dealt before small ones are read together.  With few
+# parts, the lines that one task sorts would grow with the table.
+SHUFFLE_PARTS = 2000
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerlake", shuffle_partitions: int = 8,
@@ -46,6 +49,8 @@ def use_lake_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", LAKE_TIME_ZONE)
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_SIZE)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(SHUFFLE_PARTS))
 
 
 @contextmanager

@@ -122,3 +122,10 @@ def test_a_task_reads_a_small_piece_of_the_lines(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "128m", "spark.sql.files.minPartitionNum": "1"}):
         pieces = reporting.drop_null_keys_job(spark, str(tmp_path)).rdd.getNumPartitions()
     assert pieces >= size / 2 ** 24
+
+
+def test_a_task_sorts_a_small_part_of_the_lines(spark, small_dir):
+    # small parts stand in for a large table
+    with settings(spark, {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                          "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        assert lake.silver_of(spark, small_dir).rdd.getNumPartitions() > 2
