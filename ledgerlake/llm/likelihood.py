@@ -86,11 +86,12 @@ class WindowNetwork:
         row = groups >> self.bits
         edges = np.append(np.flatnonzero(np.diff(row, prepend=-1)), len(row))
         runs = [(row[a], slice(a, b)) for a, b in zip(edges[:-1], edges[1:])]
-        down, across = inner @ self.to_row, np.empty((len(row), self.side), np.float32)
-        down += self.rows
+        # a last hidden value of 1 brings in what is known without the network
+        known = np.append(inner, np.ones((len(row), 1), np.float32), axis=1)
+        down, across = known @ np.vstack([self.to_row, self.rows]), np.empty((len(row), self.side), np.float32)
+        to_column = np.append(self.to_column, self.columns[:, None], axis=1)
         for r, run in runs:
-            np.matmul(inner[run], self.to_column[r], out=across[run])
-            across[run] += self.columns[r]
+            np.matmul(known[run], to_column[r], out=across[run])
         return inner, np.exp(down, out=down), np.exp(across, out=across), runs
 
     def log_chances(self, windows: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -109,23 +110,25 @@ class WindowNetwork:
         windows, groups, every = windows[order], groups[order], np.arange(len(groups))
         inner, down, across, runs = self._odds(windows, groups)
         ones = np.ones(self.side, np.float32)
-        down /= (down @ ones)[:, None]
-        across /= (across @ ones)[:, None]
-        down[every, groups >> self.bits] -= 1
-        across[every, groups & (self.side - 1)] -= 1
-        back = down @ self.to_row.T
+        # errors stay multiplied by the sum of their odds; the few hidden values are divided instead
+        of_row, of_column = down @ ones, across @ ones
+        down[every, groups >> self.bits] -= of_row
+        across[every, groups & (self.side - 1)] -= of_column
+        back, found = np.empty_like(inner), inner / of_column[:, None]
         for r, run in runs:
             error = across[run]
-            back[run] += error @ self.to_column[r].T
-            self.to_column[r] -= rate / (1 + run.stop - run.start) ** 0.5 * (inner[run].T @ error)
+            np.matmul(error, self.to_column[r].T, out=back[run])
+            self.to_column[r] -= rate / (1 + run.stop - run.start) ** 0.5 * (found[run].T @ error)
+        back /= of_column[:, None]
+        back += down @ self.to_row.T / of_row[:, None]
         back *= 1 - inner ** 2
-        self.to_row -= rate / len(groups) ** 0.5 * (inner.T @ down)
+        self.to_row -= rate / len(groups) ** 0.5 * ((inner / of_row[:, None]).T @ down)
         np.clip(self.to_row, -LARGEST, LARGEST, out=self.to_row)
         np.clip(self.to_column, -LARGEST, LARGEST, out=self.to_column)
         self.hidden -= rate / len(groups) ** 0.5 * back.sum(axis=0)
-        steps = (rate * self.pace).take(windows)[:, :, None] * back[:, None]
-        places = (windows[:, :, None] * HIDDEN + np.arange(HIDDEN)).ravel()
-        np.subtract.at(self.inputs.reshape(-1), places, steps.ravel())
+        steps, places = (rate * self.pace).take(windows), windows.ravel()
+        for i in range(HIDDEN):
+            np.subtract.at(self.inputs[:, i], places, (steps * back[:, i, None]).ravel())
 
 
 def word_blocks(documents: DataFrame, text: str = "text") -> DataFrame:
