@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerlake.functions.dates import parse_invoice_time
 
 INACTIVE_DAYS = 365
-# Customers that one task numbers, roughly.
+# Customers that one task numbers, roughly, and the most whose new numbers are sent to every task.
 NUMBERED = 1_000_000
 
 
@@ -54,5 +54,8 @@ def anonymise_inactive(lines: DataFrame, days: int = INACTIVE_DAYS) -> DataFrame
     nth = F.row_number().over(Window.partitionBy("_part").orderBy("_order"))
     numbers = placed.join(spark.createDataFrame(list(enumerate(firsts)), "_part long, _first long"), "_part").select(
         "_old", (F.col("_first") - nth).alias("_new"))
+    if parts == 1:
+        # few enough to send to every task, so that the lines stay where they are
+        numbers = F.broadcast(numbers)
     known = lines.join(numbers, F.col("CustomerID") == F.col("_old"), "left")
     return known.withColumn("CustomerID", F.coalesce("_new", "CustomerID")).select(*lines.columns)

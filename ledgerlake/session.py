@@ -23,6 +23,8 @@ SPLIT_SIZE = "16m"
 # Parts into which a shuffle is dealt before small ones are read together.  With few
 # parts, the lines that one task sorts would grow with the table.
 SHUFFLE_PARTS = 2000
+# Size from which one key's part of a join is split between tasks.
+SKEWED_PART = "64m"
 
 
 def build_session(master: str = "local[*]", app_name: str = "ledgerlake", shuffle_partitions: int = 8,
@@ -51,6 +53,8 @@ def use_lake_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.files.maxPartitionBytes", SPLIT_SIZE)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(SHUFFLE_PARTS))
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", SKEWED_PART)
 
 
 @contextmanager

@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Size of a Parquet row group.  One task reads a row group whole, so large ones would
+# give it more lines than its piece of the input should hold.
+ROW_GROUP_BYTES = 8 * 2 ** 20
 # Records of one CSV file: some 20 to 40 MB of invoice lines.
 CSV_RECORDS = 200_000
 
@@ -52,7 +55,7 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def parquet_overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces the folder's content with ``df``'s rows."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("parquet.block.size", str(ROW_GROUP_BYTES))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

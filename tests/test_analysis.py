@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparison import assert_same_rows, duckdb_rows
+from ledgerlake import session
 from ledgerlake.operators import (anonymisation, baskets, cleaning, customer_history, customers, drift, forecasting,
                                   growth, repurchase, restatement, returns)
 from ledgerlake.plans import analysis
@@ -199,6 +200,24 @@ def test_new_numbers_follow_no_order_and_use_none_of_the_input(spark, monkeypatc
     assert anonymisation.anonymise_inactive(lines.where("CustomerID > 99")).count() == 0
 
 
+@pytest.mark.parametrize("numbered", [1_000_000, 7], ids=["few", "many"])
+def test_lines_without_a_customer_do_not_meet_in_one_task(spark, monkeypatch, numbered):
+    monkeypatch.setattr(anonymisation, "NUMBERED", numbered)
+    monkeypatch.setattr(session, "SKEWED_PART", "1k")  # small parts stand in for a large table
+    number = F.when(F.col("id") % 10 == 0, F.col("id") % 700)
+    lines = spark.range(0, 40_000, 1, 4).select(
+        F.sha2(F.col("id").cast("string"), 256).alias("InvoiceNo"), number.alias("CustomerID"),
+        F.when(number > 0, "1/1/2020 8:00").otherwise("1/1/2022 8:00").alias("InvoiceDate"))
+    threshold = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", threshold: "256m",
+                                  "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        session.use_lake_settings(spark)
+        new = anonymisation.anonymise_inactive(lines)
+        tasks = [r["nulls"] for r in new.groupBy(F.spark_partition_id()).agg(
+            F.expr("count_if(CustomerID is null)").alias("nulls"), F.max("InvoiceNo")).collect()]
+    assert sum(tasks) == 36_000 and max(tasks) <= 9_000
+
+
 def test_recommended_products_are_new_to_the_customer_and_as_wanted_as_popular_ones(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     found = analysis.product_recommendations_job(spark, tables).collect()

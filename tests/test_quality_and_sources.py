@@ -2,6 +2,7 @@ import datetime as dt
 import io
 import zipfile
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from edge_rows import edge_frame
@@ -73,6 +74,16 @@ def test_unreadable_tables_and_unknown_layers_do_not_pass(spark, tmp_path):
     assert passed == {"silver": True, "gold_silver": False, "dim_x": False}
 
 
+def test_parquet_files_can_be_read_in_small_pieces(spark, tmp_path):
+    # numbers made up for the test that hardly compress, so that few rows fill a large file
+    numbers = spark.range(0, 600_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("InvoiceNo"))
+    parquet_overwrite(numbers, str(tmp_path / "lines"))
+    [file] = (tmp_path / "lines").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert stored.num_rows == 600_000
+    assert max(stored.row_group(i).total_byte_size for i in range(stored.num_row_groups)) <= 2 ** 24
+
+
 def test_parquet_overwrite_replaces_whole_folder(spark, tmp_path):
     path = str(tmp_path / "layer")
     raw = edge_frame(spark)
